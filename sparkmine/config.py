@@ -79,5 +79,19 @@ def digest(*parts: str) -> str:
 
 
 def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for the output of ``job`` run over ``inputs``."""
-    return f"{output_root(spark)}/{job}-{digest(*inputs)}"
+    """Folder for the output of ``job`` run over ``inputs``.
+
+    The library version is part of the name, so a job whose code changed never
+    resumes from, or reads, state written by an older version.
+    """
+    from sparkmine import __version__
+
+    return f"{output_root(spark)}/{job}-{digest(__version__, *inputs)}"
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lives on."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
