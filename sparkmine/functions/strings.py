@@ -15,8 +15,9 @@ TWEET_DELIMITERS = '[ .,?!:"]'
 ABSTRACT_DELIMITERS = "[ ,.;()]"
 
 # One field of a comma-separated line in which double quotes pair up from the
-# left: runs of characters other than comma and quote, or whole quoted spans.
-_FIELD = r'(?:^|,)((?:[^,"]|"[^"]*")*+)'
+# left (runs of characters other than comma and quote, or whole quoted spans),
+# with the comma or the line end after it.
+_FIELD = r'((?:[^,"]|"[^"]*")*+)(?:,|$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -48,7 +49,10 @@ def split_quoted(line) -> Column:
     stripped = strip_trailing_commas(line)
     odd = (quote_count(stripped) % 2) == 1
     padded = F.when(odd, F.concat(F.lit('"'), stripped)).otherwise(stripped)
-    raw = F.regexp_extract_all(padded, F.lit(_FIELD), 1)
+    # Every field match ends at a comma or at the line end; the scan then finds
+    # one more, empty match at the line end, which is not a field.
+    matches = F.regexp_extract_all(padded, F.lit(_FIELD), 1)
+    raw = F.slice(matches, 1, F.size(matches) - 1)
     fixed = F.transform(
         raw, lambda f, i: F.when(odd & (i == 0), F.substring(f, 2, 1 << 30)).otherwise(f))
     return F.when(stripped == "", F.array(F.lit(""))).otherwise(fixed)
