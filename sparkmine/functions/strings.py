@@ -34,27 +34,41 @@ def quote_count(s) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit('"'), F.lit("")))
 
 
+# Comma followed by an even number of double quotes up to the end of the line.
+_SPLITTING_COMMA = r',(?=([^"]*"[^"]*")*[^"]*$)'
+# Lines up to this length are split with the look-ahead pattern; its cost grows
+# with commas x length, so longer lines take the linear scan.
+_LOOKAHEAD_MAX_LENGTH = 2048
+
+
 def split_quoted(line) -> Column:
     """Split at every comma followed by an even number of double quotes.
 
     Trailing commas are removed first, quotes stay inside the fields, doubled
     quotes are kept as they are and empty inner fields are kept.
 
-    A comma is followed by an even number of quotes exactly when the number of
-    quotes before it has the parity of the line's total.  With an even total
-    that means outside a left-to-right quoted span, which one linear regex scan
-    finds.  With an odd total a quote is put in front, which flips the parity
-    of every prefix, and is taken off the first field again.
+    Short lines use the look-ahead split directly.  Long lines use a linear
+    scan: a comma is followed by an even number of quotes exactly when the
+    number of quotes before it has the parity of the line's total.  With an
+    even total that means outside a left-to-right quoted span, which one regex
+    scan finds.  With an odd total a quote is put in front, which flips the
+    parity of every prefix, and is taken off the first field again.
     """
     stripped = strip_trailing_commas(line)
+    short = F.split(stripped, _SPLITTING_COMMA, -1)
+    return F.when(F.length(stripped) <= _LOOKAHEAD_MAX_LENGTH, short) \
+        .otherwise(_split_quoted_linear(stripped))
+
+
+def _split_quoted_linear(stripped: Column) -> Column:
     odd = (quote_count(stripped) % 2) == 1
     padded = F.when(odd, F.concat(F.lit('"'), stripped)).otherwise(stripped)
     # Every field match ends at a comma or at the line end; the scan then finds
     # one more, empty match at the line end, which is not a field.
     matches = F.regexp_extract_all(padded, F.lit(_FIELD), 1)
-    raw = F.slice(matches, 1, F.size(matches) - 1)
-    fixed = F.transform(
-        raw, lambda f, i: F.when(odd & (i == 0), F.substring(f, 2, 1 << 30)).otherwise(f))
+    n = F.size(matches) - 1
+    first = F.array(F.substring(F.get(matches, 0), 2, 1 << 30))
+    fixed = F.when(odd, F.concat(first, F.slice(matches, 2, n - 1))).otherwise(F.slice(matches, 1, n))
     return F.when(stripped == "", F.array(F.lit(""))).otherwise(fixed)
 
 

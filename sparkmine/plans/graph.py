@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.config import output_path
+from sparkmine.config import ensure_checkpoint_dir, output_path
 from sparkmine.operators import graph, sketches
 from sparkmine.operators.relational import top_k
 from sparkmine.sources.edges import quarantined_edges
@@ -31,6 +31,18 @@ def _simple(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.distinct_edges(_edges(spark, data_dir))
 
 
+def _simple_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simple graph written once to the checkpoint folder.
+
+    Triangle jobs read it five times over (degrees, both ends of the ranking
+    join, the pair join and the closing join); the checkpoint parses and
+    deduplicates the link lines once and cuts the lineage, so a lost executor
+    re-reads the checkpoint instead of re-parsing the input.
+    """
+    ensure_checkpoint_dir(spark)
+    return _simple(spark, data_dir).checkpoint()
+
+
 def scan_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid link lines as ``line_id, src, dst``; self-loops and repeats kept."""
     return _edges(spark, data_dir)
@@ -74,15 +86,15 @@ def wedges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.triangles(_simple(spark, data_dir))
+    return graph.triangles(_simple_once(spark, data_dir))
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.triangle_counts(graph.triangles(_simple(spark, data_dir)))
+    return graph.triangle_counts(graph.triangles(_simple_once(spark, data_dir)))
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    simple = _simple(spark, data_dir)
+    simple = _simple_once(spark, data_dir)
     deg = graph.degrees(simple)
     return graph.node_stats(graph.triangle_counts(graph.triangles(simple, deg)), deg)
 
@@ -119,7 +131,7 @@ def clustering_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_triangle_count(spark: SparkSession, data_dir: str, seed: int = 42,
                           budget: int = 20_000_000) -> DataFrame:
-    return graph.approx_triangle_count(_simple(spark, data_dir), seed=seed, budget=budget)
+    return graph.approx_triangle_count(_simple_once(spark, data_dir), seed=seed, budget=budget)
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

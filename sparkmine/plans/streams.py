@@ -18,11 +18,14 @@ from sparkmine.plans import tweets
 
 
 def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+    """The feed as a stream.  A folder of landed files is read as it is; a single
+    file makes a single input split, so its rows are dealt over the cores."""
     path = table_path(data_dir, "tweet_feed")
     if is_directory(spark, path):
         return path, streams.read_feed_stream(spark, path, None, max_files_per_trigger)
     folder, name = path.rsplit("/", 1)
-    return path, streams.read_feed_stream(spark, folder, name, max_files_per_trigger)
+    feed = streams.read_feed_stream(spark, folder, name, max_files_per_trigger)
+    return path, feed.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

@@ -47,9 +47,13 @@ def scan_quoted_feed(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> Da
 
 
 def feed_user_text(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """``keep`` columns plus ``user`` and ``text`` of each feed line."""
-    fields = split_quoted("line")
-    return feed.select(*keep, feed_user(fields).alias("user"), feed_text(fields).alias("text"))
+    """``keep`` columns plus ``user`` and ``text`` of each feed line.
+
+    The fields are split once in their own projection; user and text are then
+    picked from them, so the split is not evaluated twice per line.
+    """
+    split = feed.select(*keep, split_quoted("line").alias("_fields"))
+    return split.select(*keep, feed_user("_fields").alias("user"), feed_text("_fields").alias("text"))
 
 
 def parse_delimited(df: DataFrame, schema: T.StructType, line: str = "line",

@@ -53,11 +53,13 @@ def _parsed(feed: DataFrame) -> DataFrame:
 
 
 def created_at(fields) -> F.Column:
-    """Field 1 as a UTC timestamp when it is a valid ``YYYY-MM-DD HH:MM:SS``, else null."""
+    """Field 1 as a UTC timestamp when it is a valid ``YYYY-MM-DD HH:MM:SS``, else null.
+
+    The value is parsed with an explicit zero offset, so the result does not
+    depend on the session time zone; impossible dates give null.
+    """
     raw = F.get(F.col(fields) if isinstance(fields, str) else fields, CREATED_FIELD)
-    part = [F.regexp_extract(raw, _CREATED, i).cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(16,6)"),
-                              F.lit("UTC"))
+    ts = F.try_to_timestamp(F.concat(raw, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     return F.when(raw.rlike(_CREATED), ts)
 
 
@@ -89,16 +91,20 @@ def hourly_hashtags(feed: DataFrame, lateness: str = "7 days") -> DataFrame:
                 .select(F.col("window.start").alias("window_start"), "hashtag", "n"))
 
 
-def dedupe_feed(feed: DataFrame) -> DataFrame:
+def dedupe_feed(feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """First deliveries: ``msg_id, landed_at, line`` of every line not seen before.
 
     Lines are keyed by their SHA-256, so the state per distinct line is a
-    32-byte key and a flag, not the line.  Within every Arrow batch the copies
-    of a line are first reduced to the one with the smallest ``msg_id``, so a
-    line repeated in a large share of rows reaches the state shuffle as one row
-    per batch.  The stateful step keeps the smallest ``msg_id`` of a line's
-    first micro-batch and drops every later copy.
+    32-byte key, not the line.  Within a micro-batch the copies of a line are
+    first reduced to the one with the smallest ``msg_id`` in every Arrow batch
+    (so a line repeated in a large share of rows reaches the shuffle as one row
+    per batch), then exactly per key after hash-partitioning by the key.  Each
+    key therefore reaches Spark's streaming deduplication at most once per
+    micro-batch, and that copy is its earliest; the deduplication state drops
+    every copy of a key seen in an earlier micro-batch.
     """
+    spark = feed.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = feed.select(F.unhex(F.sha2("line", 256)).alias("key"), "msg_id", "landed_at", "line")
     schema = keyed.schema
 
@@ -106,30 +112,19 @@ def dedupe_feed(feed: DataFrame) -> DataFrame:
         for pdf in batches:
             yield pdf.sort_values("msg_id", kind="stable").drop_duplicates("key", keep="first")
 
-    out_schema = T.StructType([T.StructField("msg_id", T.LongType()),
-                               T.StructField("landed_at", T.TimestampType()),
-                               T.StructField("line", T.StringType())])
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-
-    def first_delivery(key, batches, state):
+    def first_per_partition(batches):
         import pandas as pd
 
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            row = pdf.loc[pdf["msg_id"].idxmin()]
-            if best is None or row["msg_id"] < best["msg_id"]:
-                best = row
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield pd.DataFrame({"msg_id": [int(best["msg_id"])], "landed_at": [best["landed_at"]],
-                            "line": [best["line"]]})
-
-    reduced = keyed.mapInPandas(first_per_batch, schema)
-    return reduced.groupBy("key").applyInPandasWithState(
-        first_delivery, out_schema, state_schema, "append", "NoTimeout")
+        kept = [pdf.sort_values("msg_id", kind="stable").drop_duplicates("key", keep="first")
+                for pdf in batches]
+        if kept:
+            merged = pd.concat(kept, ignore_index=True)
+            yield merged.sort_values("msg_id", kind="stable").drop_duplicates("key", keep="first")
+
+    clustered = (keyed.mapInPandas(first_per_batch, schema)
+                      .repartition(parts, "key")
+                      .mapInPandas(first_per_partition, schema))
+    return clustered.dropDuplicates(["key"]).select("msg_id", "landed_at", "line")
 
 
 # ---------------------------------------------------------------- running the jobs

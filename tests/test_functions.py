@@ -84,3 +84,13 @@ def test_java_hash_bucket_fixed(spark):
         assert got == [java_hash(w, buckets) for w in words]
     assert _eval(spark, ["cell", "gene"], lambda c: java_string_hash_bucket(c, 1 << 20)) == \
         [952674, 23317]
+
+
+def test_long_lines_take_the_linear_split(spark):
+    from sparkmine.functions.strings import _split_quoted_linear, strip_trailing_commas
+
+    long_lines = ['a,"b,' * 700, ',x' * 1500 + '"', '"' + "y," * 1200 + '",z', "q" * 3000]
+    got = _eval(spark, long_lines, split_quoted)
+    assert got == [quoted_split_by_rule(s) for s in long_lines]
+    short = _eval(spark, ODD_LINES, lambda c: _split_quoted_linear(strip_trailing_commas(c)))
+    assert short == [quoted_split_by_rule(s) for s in ODD_LINES]
