@@ -16,15 +16,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.operators.relational import sample_rows
+from sparkmine.operators.relational import cache_compact, sample_rows
 
 # Largest centroid set inlined as literals (clusters x dimensions).
 MAX_INLINE_VALUES = 100_000
+# Samples per task while iterating; the NumPy step handles this many in tens of milliseconds.
+SAMPLES_PER_TASK = 250_000
 # Per-task Lloyd summaries (partitions x clusters) merged on the driver rather
 # than with a shuffle; beyond this a grouped sum merges them on the executors.
 MAX_DRIVER_PARTIALS = 20_000
@@ -298,7 +299,7 @@ def run_lloyd(samples: DataFrame, runs: list[Run], max_iter: int = 100) -> list[
     if len(dims) != 1:
         raise ValueError("runs have different dimensions")
     dim = dims.pop()
-    cached = samples.select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    cached, held, _ = cache_compact(samples.select("id", "features"), SAMPLES_PER_TASK)
     try:
         while True:
             active = [r for r in runs if not r.done and r.steps < max_iter]
@@ -319,7 +320,7 @@ def run_lloyd(samples: DataFrame, runs: list[Run], max_iter: int = 100) -> list[
                 if stable and (r.on_empty == "drop" or not empties):
                     r.done = True
     finally:
-        cached.unpersist()
+        held.unpersist()
     return runs
 
 

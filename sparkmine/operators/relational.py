@@ -53,6 +53,23 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int, salt: str = "") -> D
               .orderBy("_rank", key).limit(n).drop("_rank"))
 
 
+def cache_compact(df: DataFrame, rows_per_partition: int) -> tuple[DataFrame, DataFrame, int]:
+    """Cache ``df`` for repeated passes, with about ``rows_per_partition`` rows per task.
+
+    Iterative jobs pay a scheduling cost per task on every pass, so a small
+    input is packed into fewer partitions; a large input keeps its own.
+    Returns the DataFrame to iterate over, the cached one to release
+    afterwards, and the row count.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    parts = cached.rdd.getNumPartitions()
+    wanted = max(1, -(-rows // rows_per_partition))
+    return (cached.coalesce(wanted) if wanted < parts else cached), cached, rows
+
+
 def with_row_index(df: DataFrame, order_by: str, out: str = "row_index",
                    num_partitions: int | None = None) -> DataFrame:
     """Add a dense 0-based number in ``order_by`` order, without a single-partition window.

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from sparkmine.config import output_path
 from sparkmine.operators import social, sketches
 from sparkmine.operators.relational import top_k
-from sparkmine.sources.sinks import read_tsv, write_table, write_tsv
+from sparkmine.sources.sinks import read_lines, read_tsv, write_table, write_tsv
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.sources.tweets import feed_user_text, scan_quoted_feed, scan_retweets
 
@@ -117,7 +117,7 @@ def export_hashtag_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = social.hashtag_counts(_texts(spark, data_dir, keep=()))
     path = output_path(spark, "hashtag_counts_tsv", table_path(data_dir, "tweet_feed"))
     write_tsv(counts, path, ["hashtag", "n"])
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return read_lines(spark, path).withColumnRenamed("value", "line")
 
 
 # ---------------------------------------------------------------- re-deliveries

@@ -42,7 +42,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
     struct = schema
     n = len(struct.fields)
     pattern = "(?s)^(.*)" + r"\t([^\t]*)" * (n - 1) + "$"
-    lines = spark.read.text(path)
+    lines = read_lines(spark, path)
     cols = []
     for i, f in enumerate(struct.fields, start=1):
         raw = F.regexp_extract("value", pattern, i)
@@ -54,6 +54,11 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
     return lines.select(*cols)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a written text folder; only ``\\n`` ends a line, as the writer wrote them."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -111,3 +111,18 @@ def test_reports_round_trip(spark, sf0001):
     # A rerun overwrites the folder instead of adding to it.
     again = tweets.export_hashtag_counts_tsv(spark, sf0001)
     assert again.count() == len(exported)
+
+
+def test_report_values_with_tabs_and_carriage_returns(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from sparkmine.sources.sinks import read_tsv, write_tsv
+
+    # Made-up values holding a tab, a carriage return, a leading '#' and an empty name.
+    rows = [("#a\tb", 3), ("x\ry", 2), ("", 1), (None, None)]
+    df = spark.createDataFrame(rows, "user string, n long")
+    path = str(tmp_path / "report")
+    write_tsv(df, path, ["user", "n"])
+    schema = T.StructType([T.StructField("user", T.StringType()), T.StructField("n", T.LongType())])
+    back = sorted(read_tsv(spark, path, schema).collect(), key=lambda r: (r[0], r[1] or 0))
+    assert [tuple(r) for r in back] == [("", None), ("", 1), ("#a\tb", 3), ("x\ry", 2)]
