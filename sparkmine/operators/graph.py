@@ -23,9 +23,15 @@ def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
 
 
 def orient_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
-                 keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns plus ``lo`` and ``hi`` (BIGINT), the smaller and larger end."""
+                 keep: tuple[str, ...] = (), descending: bool = False) -> DataFrame:
+    """``keep`` columns plus ``lo`` and ``hi`` (BIGINT), the smaller and larger end.
+
+    With ``descending`` the link points the other way: ``src`` is the larger
+    end and ``dst`` the smaller.
+    """
     s, d = F.col(src).cast("long"), F.col(dst).cast("long")
+    if descending:
+        return edges.select(*keep, F.greatest(s, d).alias("src"), F.least(s, d).alias("dst"))
     return edges.select(*keep, F.least(s, d).alias("lo"), F.greatest(s, d).alias("hi"))
 
 
@@ -41,10 +47,21 @@ def symmetric_edges(simple: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def adjacency_lists(simple: DataFrame) -> DataFrame:
-    """``(node, neighbors)`` with the neighbours in ascending order."""
-    return (symmetric_edges(simple).groupBy("node")
-            .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors")))
+def adjacency_lists(simple: DataFrame, side: str = "both") -> DataFrame:
+    """``(node, neighbors)`` with the neighbours in ascending order.
+
+    ``side`` picks all neighbours (``'both'``), only those with a higher id
+    (``'higher'``) or only those with a lower id (``'lower'``).
+    """
+    if side == "both":
+        pairs = symmetric_edges(simple)
+    elif side == "higher":
+        pairs = simple.select(F.col("lo").alias("node"), F.col("hi").alias("neighbor"))
+    elif side == "lower":
+        pairs = simple.select(F.col("hi").alias("node"), F.col("lo").alias("neighbor"))
+    else:
+        raise ValueError(f"side must be 'both', 'higher' or 'lower', not {side!r}")
+    return pairs.groupBy("node").agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
 
 
 def degrees(simple: DataFrame) -> DataFrame:

@@ -138,9 +138,62 @@ def draw_samples(samples: DataFrame, n: int, seed: int, salt: str = "") -> list[
     return [[float(x) for x in r[0]] for r in rows]
 
 
-def seed_centroids(samples: DataFrame, k: int, seed: int) -> Centroids:
-    """``min(k, count)`` starting centroids from distinct samples, clusters 0 upward."""
-    return {i: v for i, v in enumerate(draw_samples(samples, k, seed, "seed"))}
+def seed_centroids(samples: DataFrame, k: int, seed: int, method: str = "sample",
+                   given: Centroids | None = None, dim: int | None = None) -> Centroids:
+    """Starting centroids, clusters 0 upward.
+
+    ``'sample'``: ``min(k, count)`` distinct samples drawn for ``seed``.
+    ``'given'``: the caller's centroids.  ``'uniform'``: k points with
+    coordinates uniform in [0, 1), from a seeded generator on the driver (k x
+    dim values, no data read).
+    """
+    if method == "sample":
+        return {i: v for i, v in enumerate(draw_samples(samples, k, seed, "seed"))}
+    if method == "given":
+        if not given:
+            raise ValueError("method 'given' needs the centroids")
+        _check(given)
+        return dict(given)
+    if method == "uniform":
+        import random
+
+        if dim is None:
+            first = samples.select(F.size("features")).first()
+            if first is None:
+                return {}
+            dim = int(first[0])
+        rnd = random.Random(seed)
+        return {i: [rnd.random() for _ in range(dim)] for i in range(k)}
+    raise ValueError(f"method must be 'sample', 'given' or 'uniform', not {method!r}")
+
+
+def kmeans_fit(vectors: DataFrame, k: int, max_iter: int = 100, seed: int = 42,
+               tol: float = 1e-4, features: str = "features"):
+    """MLlib k-means (k-means|| seeding, convergence tolerance) on an array or vector column."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql.types import ArrayType
+
+    if isinstance(vectors.schema[features].dataType, ArrayType):
+        vectors = vectors.withColumn(features, array_to_vector(features))
+    km = KMeans(featuresCol=features, predictionCol="cluster", k=k, maxIter=max_iter, tol=tol,
+                seed=seed, initMode="k-means||")
+    return km.fit(vectors)
+
+
+def kmeans_predict(model, vectors: DataFrame, key: str = "id", features: str = "features") -> DataFrame:
+    """``(key, cluster)`` for every vector under a fitted MLlib k-means model."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql.types import ArrayType
+
+    if isinstance(vectors.schema[features].dataType, ArrayType):
+        vectors = vectors.withColumn(features, array_to_vector(features))
+    return model.transform(vectors).select(key, F.col("cluster").cast("int"))
+
+
+def model_centroids(model) -> Centroids:
+    """The k centres of a fitted MLlib k-means model (k rows, on the driver)."""
+    return {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
 
 
 def empty_clusters(centroids: Centroids, sizes: dict[int, int]) -> list[int]:
@@ -239,6 +292,48 @@ def _partial_step(specs, dim: int):
     return fn
 
 
+def run_costs(samples: DataFrame, sets: dict[str, Centroids]) -> dict[str, float]:
+    """Sum of squared distances to the nearest centroid, for several centroid sets in one pass."""
+    import numpy as np
+
+    dims = {_check(c) for c in sets.values()}
+    if len(dims) != 1:
+        raise ValueError("centroid sets have different dimensions")
+    dim = dims.pop()
+    names = sorted(sets)
+    matrices = [np.array([sets[n][c] for c in sorted(sets[n])], dtype=float) for n in names]
+
+    def fn(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        totals = [0.0] * len(matrices)
+        for batch in batches:
+            feats = batch.column(batch.schema.get_field_index("features"))
+            lengths = feats.value_lengths().to_numpy(zero_copy_only=False)
+            if len(lengths) and (lengths != dim).any():
+                raise ValueError(f"sample dimension differs from centroid dimension {dim}")
+            x = feats.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            for r, m in enumerate(matrices):
+                best = None
+                for j in range(m.shape[0]):
+                    total = None
+                    for i in range(dim):
+                        diff = x[:, i] - m[j, i]
+                        total = diff * diff if total is None else total + diff * diff
+                    best = total if best is None else np.minimum(best, total)
+                totals[r] += float(best.sum()) if best is not None else 0.0
+        yield pa.RecordBatch.from_pydict(
+            {"run": list(range(len(matrices))), "cost": totals},
+            schema=pa.schema([("run", pa.int32()), ("cost", pa.float64())]))
+
+    schema = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("cost", T.DoubleType())])
+    rows = samples.select("features").mapInArrow(fn, schema).groupBy("run") \
+        .agg(F.sum("cost").alias("cost")).collect()
+    by_run = {int(r["run"]): float(r["cost"]) for r in rows}
+    return {n: by_run.get(i, 0.0) for i, n in enumerate(names)}
+
+
 def _step_stats(samples: DataFrame, runs: list[Run], dim: int) -> dict[str, dict[int, tuple]]:
     """One job for all active runs: per run and cluster, members, sums and changed labels.
 

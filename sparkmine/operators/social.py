@@ -72,6 +72,27 @@ def top_users(users: DataFrame, k: int = 50) -> DataFrame:
     return top_k(tweet_counts_by_user(users), "n", k, "user")
 
 
+def normalized_user(user: str = "user") -> F.Column:
+    """A user name with surrounding white space removed and lower-cased.
+
+    The feed spells one person's name with varying case and leading spaces;
+    this merges those spellings.
+    """
+    return F.lower(F.regexp_replace(F.col(user), r"^\s+|\s+$", ""))
+
+
+def top_normalized_users(users: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` most active people after merging the spellings of their names.
+
+    ``spellings`` counts the distinct raw spellings merged into each name.
+    """
+    named = users.select(normalized_user().alias("user"), F.col("user").alias("raw"))
+    per_spelling = named.groupBy("user", "raw").agg(F.count(F.lit(1)).alias("n"))
+    merged = per_spelling.groupBy("user").agg(F.sum("n").alias("n"),
+                                              F.count(F.lit(1)).alias("spellings"))
+    return top_k(merged, "n", k, "user")
+
+
 def retweet_totals(retweets: DataFrame) -> DataFrame:
     """Total retweets per tweeter as BIGINT; null when a tweeter has no parsable value."""
     return sum_by_key(retweets, "tweeter", "retweet", out="retweets")

@@ -164,6 +164,26 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (3, 6
     return result
 
 
+def kmeans_sweep_costs(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (3, 6, 9),
+                       max_iter: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Within-cluster cost of every sweep run, to compare k and the empty-cluster policies.
+
+    One row per run: k, policy, clusters left, steps, and the sum of squared
+    distances of all samples to their nearest final centroid.  The costs of all
+    runs come from one pass over the samples.
+    """
+    sweep = kmeans_sweep(spark, data_dir, ks, max_iter, seed).collect()
+    runs: dict[tuple[int, str], dict] = {}
+    for r in sweep:
+        run = runs.setdefault((r["k"], r["on_empty"]), {"centroids": {}, "steps": r["steps"]})
+        run["centroids"][r["cluster"]] = list(r["centroid"])
+    costs = kmeans.run_costs(_samples(spark, data_dir),
+                             {f"{k}:{p}": run["centroids"] for (k, p), run in runs.items()})
+    rows = [(k, policy, len(run["centroids"]), run["steps"], costs[f"{k}:{policy}"])
+            for (k, policy), run in sorted(runs.items())]
+    return spark.createDataFrame(rows, "k INT, on_empty STRING, clusters INT, steps INT, cost DOUBLE")
+
+
 def write_centroid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All given centroid sets as ``(k, cluster, dim, value)`` rows, written partitioned by k."""
     given = read_table(spark, data_dir, "start_centroids", spread=False)

@@ -112,6 +112,11 @@ def retweet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tsv(spark, path, _TWEETER_RETWEETS, empty_as_null=("tweeter",))
 
 
+def top_users_normalized(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` most active people once user names are trimmed and lower-cased."""
+    return social.top_normalized_users(_texts(spark, data_dir, keep=()), k)
+
+
 def export_hashtag_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hashtag counts written as a folder of ``hashtag<TAB>n`` lines, read back."""
     counts = social.hashtag_counts(_texts(spark, data_dir, keep=()))
@@ -208,6 +213,10 @@ ORDER BY n DESC, "user" COLLATE "C" ASC LIMIT 50"""
 TOP_HASHTAGS_SQL = FEED_SQL + """
 SELECT hashtag, count(*)::BIGINT AS n FROM feed_tags GROUP BY hashtag
 ORDER BY n DESC, hashtag COLLATE "C" ASC LIMIT 100"""
+TOP_USERS_NORMALIZED_SQL = FEED_SQL + r"""
+SELECT lower(regexp_replace("user", '^\s+|\s+$', '', 'g')) AS "user", count(*)::BIGINT AS n,
+       count(DISTINCT "user")::BIGINT AS spellings
+FROM feed GROUP BY 1 ORDER BY n DESC, 1 COLLATE "C" ASC LIMIT 50"""
 EXPORT_HASHTAG_COUNTS_TSV_SQL = FEED_SQL + """
 SELECT hashtag || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM feed_tags GROUP BY hashtag"""
 

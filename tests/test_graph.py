@@ -108,3 +108,13 @@ def test_clustering_report_sorted(spark, sf0001):
     rows = graph_jobs.clustering_coefficients(spark, sf0001).collect()
     nodes = [r["node"] for r in rows]
     assert nodes == sorted(nodes)
+
+
+def test_orientation_and_one_sided_adjacency(spark):
+    edges = spark.createDataFrame([(3, 1), (1, 2), (2, 3)], "src int, dst int")
+    down = sorted(tuple(r) for r in graph.orient_edges(edges, descending=True).collect())
+    assert down == [(2, 1), (3, 1), (3, 2)]
+    simple = graph.distinct_edges(edges)
+    higher = {r["node"]: r["neighbors"] for r in graph.adjacency_lists(simple, "higher").collect()}
+    lower = {r["node"]: r["neighbors"] for r in graph.adjacency_lists(simple, "lower").collect()}
+    assert higher == {1: [2, 3], 2: [3]} and lower == {2: [1], 3: [1, 2]}

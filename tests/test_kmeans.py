@@ -108,3 +108,25 @@ def test_seeded_draws_repeat(spark, sf0001):
     assert n.count() == 50 and n.select("id").distinct().count() == 50
     every = km_jobs.sampled_vectors(spark, sf0001, n=10**6, seed=1).count()
     assert every == km_jobs.scan_vectors(spark, sf0001).count()
+
+
+def test_run_costs_match_sql_cost(spark, sf0001):
+    samples = km_jobs.scan_vectors(spark, sf0001)
+    sets = {"a": km_jobs._given(spark, sf0001, 3), "b": km_jobs._given(spark, sf0001, 9)}
+    costs = kmeans.run_costs(samples, sets)
+    for name, cents in sets.items():
+        assert costs[name] == pytest.approx(kmeans.kmeans_cost(samples, cents).first()["cost"], rel=1e-12)
+    rows = km_jobs.kmeans_sweep_costs(spark, sf0001).collect()
+    assert len(rows) == 6 and all(r["cost"] >= 0 for r in rows)
+
+
+def test_seeding_methods_and_library_kmeans(spark):
+    samples = _samples(spark, FOUR)
+    uniform = kmeans.seed_centroids(samples, 3, seed=4, method="uniform")
+    assert sorted(uniform) == [0, 1, 2] and all(0 <= x < 1 for v in uniform.values() for x in v)
+    assert uniform == kmeans.seed_centroids(samples, 3, seed=4, method="uniform")
+    assert kmeans.seed_centroids(samples, 2, 0, method="given", given=START) == START
+    model = kmeans.kmeans_fit(samples, k=2, seed=1)
+    labels = {r["id"]: r["cluster"] for r in kmeans.kmeans_predict(model, samples).collect()}
+    assert labels[0] == labels[1] and labels[2] == labels[3] and labels[0] != labels[2]
+    assert len(kmeans.model_centroids(model)) == 2
