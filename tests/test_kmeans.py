@@ -126,7 +126,11 @@ def test_seeding_methods_and_library_kmeans(spark):
     assert sorted(uniform) == [0, 1, 2] and all(0 <= x < 1 for v in uniform.values() for x in v)
     assert uniform == kmeans.seed_centroids(samples, 3, seed=4, method="uniform")
     assert kmeans.seed_centroids(samples, 2, 0, method="given", given=START) == START
-    model = kmeans.kmeans_fit(samples, k=2, seed=1)
-    labels = {r["id"]: r["cluster"] for r in kmeans.kmeans_predict(model, samples).collect()}
-    assert labels[0] == labels[1] and labels[2] == labels[3] and labels[0] != labels[2]
+    # Two made-up, well separated blobs.
+    blobs = _samples(spark, [(i, [float(i % 3), 0.0, 0.0, 0.0]) for i in range(10)]
+                     + [(100 + i, [90.0 + i % 3, 0.0, 0.0, 0.0]) for i in range(10)])
+    model = kmeans.kmeans_fit(blobs, k=2, seed=1)
+    labels = {r["id"]: r["cluster"] for r in kmeans.kmeans_predict(model, blobs).collect()}
+    assert len({labels[i] for i in range(10)}) == 1 and len({labels[100 + i] for i in range(10)}) == 1
+    assert labels[0] != labels[100]
     assert len(kmeans.model_centroids(model)) == 2
