@@ -134,3 +134,43 @@ def test_seeding_methods_and_library_kmeans(spark):
     assert len({labels[i] for i in range(10)}) == 1 and len({labels[100 + i] for i in range(10)}) == 1
     assert labels[0] != labels[100]
     assert len(kmeans.model_centroids(model)) == 2
+
+
+def _lloyd_by_hand(points, start, max_iter=100):
+    """Plain Lloyd iterations with dropping of empty clusters, stopping on a stable assignment."""
+    import numpy as np
+
+    cents = {c: np.array(v) for c, v in start.items()}
+    previous, steps = None, 0
+    while steps < max_iter:
+        steps += 1
+        ids = sorted(cents)
+        dist = np.stack([np.sqrt(((points - cents[c]) ** 2).sum(axis=1)) for c in ids], axis=1)
+        labels = np.array(ids)[np.argmin(dist, axis=1)]
+        cents = {c: points[labels == c].mean(axis=0) for c in ids if (labels == c).any()}
+        if previous is not None and (labels == previous).all():
+            break
+        previous = labels
+    sizes = {c: int((labels == c).sum()) for c in cents}
+    return cents, sizes, steps
+
+
+def test_runs_match_lloyd_by_hand(spark, sf0001):
+    import numpy as np
+
+    rows = km_jobs.scan_vectors(spark, sf0001).collect()
+    points = np.array([r["features"] for r in rows])
+    for k in (3, 9):
+        start = km_jobs._given(spark, sf0001, k)
+        cents, sizes, steps = _lloyd_by_hand(points, start)
+        got = {r["cluster"]: r for r in km_jobs.kmeans_run_drop(spark, sf0001, k=k).collect()}
+        assert sorted(got) == sorted(cents)
+        for c in cents:
+            assert got[c]["centroid"] == pytest.approx(list(cents[c]), abs=1e-9)
+            assert got[c]["n"] == sizes[c] and got[c]["steps"] == steps
+    # With no empty cluster on the way, reseeding and dropping agree.
+    start = km_jobs._given(spark, sf0001, 3)
+    drop = {r["cluster"]: r["centroid"] for r in km_jobs.kmeans_run_drop(spark, sf0001, k=3).collect()}
+    reseed = {r["cluster"]: r["centroid"] for r in km_jobs.kmeans_run_reseed(spark, sf0001, k=3).collect()}
+    if len(drop) == len(start):
+        assert drop == reseed
