@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkmine.config import output_path
 from sparkmine.functions.stopwords import STOP_WORDS
 from sparkmine.operators import documents as docs
-from sparkmine.sources.papers import keep_tagged, scan_tagged_records, tag_values
+from sparkmine.sources.papers import keep_tagged, scan_tagged_records, tagged_values
 from sparkmine.sources.sinks import write_table, write_tsv
 from sparkmine.sources.tables import read_table, table_path
 
@@ -32,9 +32,12 @@ def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_tagged(_records(spark, data_dir), "A")
 
 
+def _abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tagged_values(read_table(spark, data_dir, "paper_lines"), "A", out="abstracts")
+
+
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    papers = tag_values(_papers(spark, data_dir), "A", "abstracts")
-    return docs.remove_stop_words(docs.abstract_tokens(papers))
+    return docs.remove_stop_words(docs.abstract_tokens(_abstracts(spark, data_dir)))
 
 
 def scan_tagged_papers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def papers_with_abstract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_values(_papers(spark, data_dir), "A", "abstracts").select("line_id", "abstracts")
+    return _abstracts(spark, data_dir)
 
 
 def abstract_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,18 @@ def scan_tagged_records(lines: DataFrame, line: str = "line", key: str = "line_i
     return lines.select(key, F.map_from_arrays(tags, values).alias("record"))
 
 
+def tagged_values(lines: DataFrame, tag: str = "A", line: str = "line", key: str = "line_id",
+                  out: str = "values") -> DataFrame:
+    """``key`` and the lower-cased values of ``tag`` in order, for the lines that carry it.
+
+    The same values as the tag map's entry, without building the whole map.
+    """
+    fields = F.filter(F.split(F.col(line), ",", -1), lambda f: F.length(f) >= 2)
+    mine = F.filter(fields, lambda f: F.substring(f, 1, 1) == tag)
+    return (lines.select(key, F.transform(mine, lambda f: F.lower(F.substring(f, 3, 1 << 30))).alias(out))
+                 .where(F.size(out) > 0))
+
+
 def keep_tagged(records: DataFrame, tag: str = "A") -> DataFrame:
     """Records that carry ``tag``."""
     return records.where(F.map_contains_key("record", F.lit(tag)))
