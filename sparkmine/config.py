@@ -89,9 +89,7 @@ def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{output_root(spark)}/{job}-{digest(__version__, *inputs)}"
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on whatever file system it lives on."""
-    sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the Parquet table at ``path`` is one file rather than a folder of files."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.config import is_directory, output_path
+from sparkmine.config import is_single_file, output_path
 from sparkmine.sources.tables import table_path
 from sparkmine.streaming import feed as streams
 from sparkmine.plans import tweets
@@ -21,7 +21,7 @@ def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | Non
     """The feed as a stream.  A folder of landed files is read as it is; a single
     file makes a single input split, so its rows are dealt over the cores."""
     path = table_path(data_dir, "tweet_feed")
-    if is_directory(spark, path):
+    if not is_single_file(spark, path):
         return path, streams.read_feed_stream(spark, path, None, max_files_per_trigger)
     folder, name = path.rsplit("/", 1)
     feed = streams.read_feed_stream(spark, folder, name, max_files_per_trigger)
