@@ -76,11 +76,30 @@ def wedges(simple: DataFrame) -> DataFrame:
     return a.join(b, "mid").select("lo", "mid", "hi")
 
 
+# Number of highest-degree nodes whose degrees are broadcast rather than
+# shuffled when attached to links; a top-k, so its size is bounded.
+HOT_NODES = 10_000
+
+
+def attach_degree(edges: DataFrame, deg: DataFrame, node: str, out: str,
+                  hot_nodes: int = HOT_NODES) -> DataFrame:
+    """Add the degree of ``node`` as ``out`` to every link.
+
+    A hub can own a large share of all links.  The ``hot_nodes`` highest-degree
+    nodes (a bounded top-k) are attached with a broadcast join; only the links
+    of the other nodes go through the shuffle join, so no hub key reaches it.
+    """
+    keyed = deg.select(F.col("node").alias(node), F.col("degree").alias(out))
+    hot = keyed.orderBy(F.col(out).desc(), F.col(node).asc()).limit(hot_nodes)
+    tagged = edges.join(F.broadcast(hot), node, "left")
+    hot_links = tagged.where(F.col(out).isNotNull())
+    cold_links = tagged.where(F.col(out).isNull()).drop(out).join(keyed, node)
+    return hot_links.unionByName(cold_links)
+
+
 def _ranked_edges(simple: DataFrame, deg: DataFrame) -> DataFrame:
     """Links pointed from the lower to the higher (degree, id) end: ``(u, v, dv)``."""
-    d_lo = deg.select(F.col("node").alias("lo"), F.col("degree").alias("d_lo"))
-    d_hi = deg.select(F.col("node").alias("hi"), F.col("degree").alias("d_hi"))
-    e = simple.join(d_lo, "lo").join(d_hi, "hi")
+    e = attach_degree(attach_degree(simple, deg, "lo", "d_lo"), deg, "hi", "d_hi")
     lo_first = F.struct("d_lo", "lo") < F.struct("d_hi", "hi")
     return e.select(
         F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("u"),

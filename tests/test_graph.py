@@ -118,3 +118,13 @@ def test_orientation_and_one_sided_adjacency(spark):
     higher = {r["node"]: r["neighbors"] for r in graph.adjacency_lists(simple, "higher").collect()}
     lower = {r["node"]: r["neighbors"] for r in graph.adjacency_lists(simple, "lower").collect()}
     assert higher == {1: [2, 3], 2: [3]} and lower == {2: [1], 3: [1, 2]}
+
+
+def test_attach_degree_splits_hot_and_cold(spark):
+    simple = graph.distinct_edges(scan_edges(_random_graph(spark, hub=0))).cache()
+    deg = graph.degrees(simple)
+    expected = {r["node"]: r["degree"] for r in deg.collect()}
+    for hot in (0, 1, 5, 10_000):
+        got = graph.attach_degree(simple, deg, "lo", "d_lo", hot_nodes=hot).collect()
+        assert len(got) == simple.count()
+        assert all(r["d_lo"] == expected[r["lo"]] for r in got)
