@@ -89,11 +89,6 @@ def strict_int(s) -> Column:
     return F.when(s.rlike(_INTEGER), s.try_cast("int"))
 
 
-def empty_to_null(s) -> Column:
-    s = _col(s)
-    return F.when(s != "", s)
-
-
 def java_string_hash_bucket(term, num_buckets: int) -> Column:
     """Bucket of a string under the JVM's ``String.hashCode``, reduced modulo ``num_buckets``.
 

@@ -1,11 +1,14 @@
 """Lloyd k-means over ``(id, features ARRAY<DOUBLE>)`` samples.
 
-Centroid sets are small (k rows), so they live on the driver between steps and
-enter each step as literals: every sample finds its nearest centroid inside
-its own row, with no join and no shuffle, and one grouped aggregation per step
-sums the members of every cluster.  Only k rows come back to the driver, and
-each step starts a fresh plan from the cached samples, so the plan does not
-grow with the iterations and the number of jobs per step does not depend on k.
+Centroid sets are small (k rows), so they live on the driver between steps.
+One-shot jobs (distances, assignment, means, cost) inline them as SQL
+literals: every sample finds its nearest centroid inside its own row, with no
+join and no shuffle.  Iterated runs ship them in the closure of a vectorised
+step over the cached samples instead, so every step runs the same code; each
+task returns one summary row per cluster, and only those k-bounded summaries
+reach the driver.  Every step starts a fresh plan from the cached samples, so
+the plan does not grow with the iterations, and one job per step serves all
+runs and all k.
 
 Distances are Euclidean; a tie goes to the lowest cluster id.  Random draws
 (seeding, reseeding empty clusters) rank samples by an MD5 hash of the seed,

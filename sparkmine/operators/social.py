@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.strings import TWEET_DELIMITERS, split_keep_empty
 from sparkmine.operators.relational import count_by_key, sum_by_key, top_k
-from sparkmine.sources.tweets import feed_user_text
 
 
 def tweet_tokens(texts: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -98,10 +97,6 @@ def retweet_totals(retweets: DataFrame) -> DataFrame:
     return sum_by_key(retweets, "tweeter", "retweet", out="retweets")
 
 
-def feed_texts(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    return feed_user_text(feed, keep)
-
-
 def redelivered_lines(feed: DataFrame) -> DataFrame:
     """Lines held by two or more rows, with their first and last delivery."""
     return (feed.groupBy("line")

@@ -94,3 +94,15 @@ def test_long_lines_take_the_linear_split(spark):
     assert got == [quoted_split_by_rule(s) for s in long_lines]
     short = _eval(spark, ODD_LINES, lambda c: _split_quoted_linear(strip_trailing_commas(c)))
     assert short == [quoted_split_by_rule(s) for s in ODD_LINES]
+
+
+def test_line_reader_and_sorting(spark, tmp_path):
+    from sparkmine.operators.relational import sort_rows
+    from sparkmine.sources.tables import scan_lines
+
+    path = tmp_path / "lines.txt"
+    path.write_text("b,2\na,1\n\nc,3\n")
+    lines = scan_lines(spark, str(path))
+    assert [r["value"] for r in lines.collect()] == ["b,2", "a,1", "", "c,3"]
+    ordered = sort_rows(lines.where("value != ''"), "value", ascending=False)
+    assert [r["value"] for r in ordered.collect()] == ["c,3", "b,2", "a,1"]
