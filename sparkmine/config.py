@@ -8,7 +8,9 @@ own.  ``spark.sparkmine.output.dir`` may point written outputs somewhere else.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -78,15 +80,25 @@ def digest(*parts: str) -> str:
     return h[:12]
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A digest of the library's source, so outputs of different code never mix."""
+    h = hashlib.sha1()
+    package = pathlib.Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*.py")):
+        h.update(path.relative_to(package).as_posix().encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder for the output of ``job`` run over ``inputs``.
 
-    The library version is part of the name, so a job whose code changed never
-    resumes from, or reads, state written by an older version.
+    The name holds a digest of the inputs and of the library code: rerun with
+    the same code, a streaming job resumes from its checkpoint; with changed
+    code it starts afresh rather than resuming from state it did not write.
     """
-    from sparkmine import __version__
-
-    return f"{output_root(spark)}/{job}-{digest(__version__, *inputs)}"
+    return f"{output_root(spark)}/{job}-{digest(code_fingerprint(), *inputs)}"
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
