@@ -76,22 +76,36 @@ def wedges(simple: DataFrame) -> DataFrame:
     return a.join(b, "mid").select("lo", "mid", "hi")
 
 
-# Number of highest-degree nodes whose degrees are broadcast rather than
-# shuffled when attached to links; a top-k, so its size is bounded.
-HOT_NODES = 10_000
+def hot_nodes(simple: DataFrame, deg: DataFrame, partitions: int | None = None) -> list[tuple[int, int]]:
+    """``(node, degree)`` of the nodes with more links than one shuffle partition's share.
+
+    A node is hot when its degree exceeds 2m / partitions (m links).  Degrees
+    sum to 2m, so there are fewer hot nodes than partitions: the list has a
+    proven size bound whatever the data, and is empty when no node is skewed.
+    """
+    spark = simple.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = simple.count()
+    threshold = 2 * links / max(parts, 1)
+    rows = deg.where(F.col("degree") > threshold).select("node", "degree").collect()
+    return [(int(r["node"]), int(r["degree"])) for r in rows]
 
 
 def attach_degree(edges: DataFrame, deg: DataFrame, node: str, out: str,
-                  hot_nodes: int = HOT_NODES) -> DataFrame:
+                  hot: list[tuple[int, int]] | None = None) -> DataFrame:
     """Add the degree of ``node`` as ``out`` to every link.
 
-    A hub can own a large share of all links.  The ``hot_nodes`` highest-degree
-    nodes (a bounded top-k) are attached with a broadcast join; only the links
-    of the other nodes go through the shuffle join, so no hub key reaches it.
+    A hub can own a large share of all links.  The degrees of the ``hot``
+    nodes (see :func:`hot_nodes`) are attached with a broadcast join; only the
+    links of the other nodes go through the shuffle join, so no hub key
+    reaches it.  Without hot nodes this is a plain join.
     """
     keyed = deg.select(F.col("node").alias(node), F.col("degree").alias(out))
-    hot = keyed.orderBy(F.col(out).desc(), F.col(node).asc()).limit(hot_nodes)
-    tagged = edges.join(F.broadcast(hot), node, "left")
+    if not hot:
+        return edges.join(keyed, node)
+    spark = edges.sparkSession
+    small = spark.createDataFrame(hot, f"{node} BIGINT, {out} BIGINT")
+    tagged = edges.join(F.broadcast(small), node, "left")
     hot_links = tagged.where(F.col(out).isNotNull())
     cold_links = tagged.where(F.col(out).isNull()).drop(out).join(keyed, node)
     return hot_links.unionByName(cold_links)
@@ -99,7 +113,8 @@ def attach_degree(edges: DataFrame, deg: DataFrame, node: str, out: str,
 
 def _ranked_edges(simple: DataFrame, deg: DataFrame) -> DataFrame:
     """Links pointed from the lower to the higher (degree, id) end: ``(u, v, dv)``."""
-    e = attach_degree(attach_degree(simple, deg, "lo", "d_lo"), deg, "hi", "d_hi")
+    hot = hot_nodes(simple, deg)
+    e = attach_degree(attach_degree(simple, deg, "lo", "d_lo", hot), deg, "hi", "d_hi", hot)
     lo_first = F.struct("d_lo", "lo") < F.struct("d_hi", "hi")
     return e.select(
         F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("u"),

@@ -121,10 +121,15 @@ def test_orientation_and_one_sided_adjacency(spark):
 
 
 def test_attach_degree_splits_hot_and_cold(spark):
-    simple = graph.distinct_edges(scan_edges(_random_graph(spark, hub=0))).cache()
+    # Made-up graph: hub 0 linked to nodes 1..600, which also form a ring.
+    lines = [f"{i},0,{i}" for i in range(1, 601)] + [f"{600 + i},{i},{i % 600 + 1}" for i in range(1, 601)]
+    simple = graph.distinct_edges(scan_edges(_lines(spark, lines))).cache()
     deg = graph.degrees(simple)
     expected = {r["node"]: r["degree"] for r in deg.collect()}
-    for hot in (0, 1, 5, 10_000):
-        got = graph.attach_degree(simple, deg, "lo", "d_lo", hot_nodes=hot).collect()
+    # The hub holds half of all links, so it is hot for 8 partitions.
+    hot = graph.hot_nodes(simple, deg, partitions=8)
+    assert [n for n, _ in hot] == [0] and len(graph.hot_nodes(simple, deg, partitions=1)) == 0
+    for chosen in ([], hot, [(n, d) for n, d in expected.items()][:5]):
+        got = graph.attach_degree(simple, deg, "lo", "d_lo", chosen).collect()
         assert len(got) == simple.count()
         assert all(r["d_lo"] == expected[r["lo"]] for r in got)
