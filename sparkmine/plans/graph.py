@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkmine.config import ensure_checkpoint_dir, output_path
+from sparkmine.config import output_path
 from sparkmine.operators import graph, sketches
 from sparkmine.operators.relational import top_k
 from sparkmine.sources.edges import quarantined_edges
 from sparkmine.sources.edges import scan_edges as parse_edges
-from sparkmine.sources.sinks import read_tsv, write_table, write_tsv
+from sparkmine.sources.sinks import write_table, write_tsv
 from sparkmine.sources.tables import read_table, table_path
 
 
@@ -32,15 +31,16 @@ def _simple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _simple_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The simple graph written once to the checkpoint folder.
+    """The simple graph, written once as a table in the shared output folder.
 
     Triangle jobs read it five times over (degrees, both ends of the ranking
-    join, the pair join and the closing join); the checkpoint parses and
+    join, the pair join and the closing join); the written table parses and
     deduplicates the link lines once and cuts the lineage, so a lost executor
-    re-reads the checkpoint instead of re-parsing the input.
+    re-reads the table instead of re-parsing the input.
     """
-    ensure_checkpoint_dir(spark)
-    return _simple(spark, data_dir).checkpoint()
+    path = output_path(spark, "simple_graph", table_path(data_dir, "network_edges"))
+    write_table(_simple(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def scan_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,22 +103,21 @@ def node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stats(spark, data_dir)
 
 
-_COEFFICIENTS = T.StructType([T.StructField("node", T.LongType()),
-                              T.StructField("triangles", T.LongType()),
-                              T.StructField("coefficient", T.DoubleType())])
-
-
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangles and local clustering coefficient per node.
+    """Triangles and local clustering coefficient per node, sorted by node.
 
-    Written as ``node<TAB>triangles<TAB>coefficient`` lines sorted by node (a
-    range-partitioned sort, so the part files concatenate in node order) and
-    returned as read back, sorted by node.
+    The sorted rows are kept (memory, then disk) for the report and the
+    returned result, so the triangles are computed once.  The report is
+    written as ``node<TAB>triangles<TAB>coefficient`` lines from a
+    range-partitioned sort, so its part files concatenate in node order.
     """
-    coeffs = graph.clustering_coefficients(_stats(spark, data_dir)).orderBy("node")
+    from pyspark import StorageLevel
+
+    coeffs = (graph.clustering_coefficients(_stats(spark, data_dir)).orderBy("node")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     path = output_path(spark, "clustering_coefficients", table_path(data_dir, "network_edges"))
     write_tsv(coeffs, path, ["node", "triangles", "coefficient"])
-    return read_tsv(spark, path, _COEFFICIENTS).orderBy("node")
+    return coeffs
 
 
 def top_degree_nodes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
