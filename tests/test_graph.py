@@ -89,7 +89,7 @@ def test_approx_triangle_job_within_five_percent(spark, sf001):
     assert abs(est["triangles"] - exact) <= 0.05 * exact and est["seed"] == 42
 
 
-def test_degree_quantiles_contract(spark, sf001):
+def test_degree_quantiles_rank_bounds(spark, sf001):
     degs = sorted(r["degree"] for r in graph_jobs.node_degrees(spark, sf001).collect())
     n = len(degs)
 

@@ -80,7 +80,7 @@ def test_frequent_items_error_bound_on_skew(spark):
         assert 0 <= c - est.get(v, 0) <= bound
 
 
-def test_approx_top_hashtags_contract(spark, sf001):
+def test_approx_top_hashtags_error_bounds(spark, sf001):
     texts = feed_user_text(spark.read.parquet(f"{sf001}/tweet_feed.parquet"), ())
     exact = {r["hashtag"]: r["n"] for r in social.hashtag_counts(texts).collect()}
     total = sum(exact.values())
