@@ -97,6 +97,20 @@ def retweet_totals(retweets: DataFrame) -> DataFrame:
     return sum_by_key(retweets, "tweeter", "retweet", out="retweets")
 
 
+def normalized_retweet_totals(retweets: DataFrame) -> DataFrame:
+    """Retweet totals per tweeter after merging the spellings of a name.
+
+    Names are trimmed and lower-cased; a missing name stays its own (null)
+    group.  ``spellings`` counts the distinct raw names merged.  Both steps
+    aggregate partially, so a tweeter with a large share of rows is no hot group.
+    """
+    named = retweets.select(normalized_user("tweeter").alias("name"), "tweeter", "retweet")
+    per_spelling = named.groupBy("name", "tweeter").agg(F.sum(F.col("retweet").cast("long")).alias("r"))
+    return (per_spelling.groupBy("name")
+            .agg(F.sum("r").alias("retweets"), F.count("tweeter").alias("spellings"))
+            .select(F.col("name").alias("tweeter"), "retweets", "spellings"))
+
+
 def redelivered_lines(feed: DataFrame) -> DataFrame:
     """Lines held by two or more rows, with their first and last delivery."""
     return (feed.groupBy("line")

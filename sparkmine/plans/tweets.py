@@ -116,6 +116,11 @@ def top_users_normalized(spark: SparkSession, data_dir: str, k: int = 50) -> Dat
     return social.top_normalized_users(_texts(spark, data_dir, keep=()), k)
 
 
+def retweet_totals_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total retweets per tweeter once names are trimmed and lower-cased."""
+    return social.normalized_retweet_totals(scan_retweets(read_table(spark, data_dir, "retweet_log")))
+
+
 def export_hashtag_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hashtag counts written as a folder of ``hashtag<TAB>n`` lines, read back."""
     counts = social.hashtag_counts(_texts(spark, data_dir, keep=()))
@@ -235,6 +240,11 @@ SCAN_DELIMITED_TWEETS_SQL = RETWEETS_SQL + "SELECT tweeter, text, retweet FROM r
 RETWEET_TOTALS_SQL = RETWEETS_SQL + """
 SELECT tweeter, CAST(sum(retweet) AS BIGINT) AS retweets FROM retweets GROUP BY tweeter"""
 
+RETWEET_TOTALS_NORMALIZED_SQL = RETWEETS_SQL + r"""
+SELECT lower(regexp_replace(tweeter, '^\s+|\s+$', '', 'g')) AS tweeter,
+       CAST(sum(retweet) AS BIGINT) AS retweets, count(DISTINCT tweeter)::BIGINT AS spellings
+FROM retweets GROUP BY 1"""
+
 REDELIVERED_FEED_LINES_SQL = """
 SELECT line, count(*)::BIGINT AS copies, min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at

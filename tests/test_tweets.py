@@ -126,3 +126,15 @@ def test_report_values_with_tabs_and_carriage_returns(spark, tmp_path):
     schema = T.StructType([T.StructField("user", T.StringType()), T.StructField("n", T.LongType())])
     back = sorted(read_tsv(spark, path, schema).collect(), key=lambda r: (r[0], r[1] or 0))
     assert [tuple(r) for r in back] == [("", None), ("", 1), ("#a\tb", 3), ("x\ry", 2)]
+
+
+def test_normalized_names_merge_spellings(spark):
+    # Made-up export lines: one person spelled three ways, and an empty name.
+    log = spark.createDataFrame([(line,) for line in ["Ann,a,3", " ann,b,4", "ANN ,c,x", ",d,2", "bo,e,1"]],
+                                "line string")
+    got = {r["tweeter"]: (r["retweets"], r["spellings"])
+           for r in social.normalized_retweet_totals(scan_retweets(log)).collect()}
+    assert got == {"ann": (7, 3), None: (2, 0), "bo": (1, 1)}
+    users = spark.createDataFrame([("Ann",), (" ann",), ("ann",), ("bo",)], "user string")
+    top = [tuple(r) for r in social.top_normalized_users(users, 1).collect()]
+    assert top == [("ann", 3, 3)]
