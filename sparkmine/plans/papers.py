@@ -66,10 +66,18 @@ def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tf_and_idf(spark: SparkSession, data_dir: str):
-    terms = _terms(spark, data_dir)
-    tf = docs.hashed_term_frequency(terms)
-    paper_count = terms.select(F.count(F.lit(1))).scalar()
-    return tf, docs.inverse_document_frequency(tf, paper_count)
+    """Term counts and idf, with the papers parsed once.
+
+    The term counts are written as a table, a paper without terms keeping one
+    row with a null bucket; the paper count, the idf and the weights all read
+    that table instead of parsing the papers again.
+    """
+    path = output_path(spark, "paper_term_frequency", table_path(data_dir, "paper_lines"))
+    write_table(docs.hashed_term_frequency(_terms(spark, data_dir), keep_empty=True), path)
+    counted = spark.read.parquet(path)
+    paper_count = counted.select(F.count_distinct("line_id")).first()[0]
+    tf = counted.where(F.col("bucket").isNotNull())
+    return tf, docs.inverse_document_frequency(tf, int(paper_count))
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
