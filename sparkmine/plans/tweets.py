@@ -16,7 +16,9 @@ from sparkmine.operators import social, sketches
 from sparkmine.operators.relational import top_k
 from sparkmine.sources.sinks import read_lines, read_tsv, write_table, write_tsv
 from sparkmine.sources.tables import read_table, table_path
-from sparkmine.sources.tweets import feed_user_text, scan_quoted_feed, scan_retweets
+from sparkmine.functions.strings import split_quoted
+from sparkmine.sources.tweets import (created_at, feed_user, feed_user_text, scan_quoted_feed,
+                                      scan_retweets)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,19 @@ def tweet_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.tweet_counts_by_user(_texts(spark, data_dir, keep=()))
 
 
+def tweet_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines per user value and UTC creation day; lines without a valid time are skipped."""
+    from pyspark.sql import functions as F
+
+    split = _feed(spark, data_dir).select(split_quoted("line").alias("_fields"))
+    # A valid creation time is a UTC 'YYYY-MM-DD HH:MM:SS'; its first ten characters are the day.
+    day = F.when(created_at("_fields").isNotNull(),
+                 F.to_date(F.substring(F.get(F.col("_fields"), 1), 1, 10)))
+    dated = split.select(feed_user("_fields").alias("user"), day.alias("day"))
+    return dated.where(F.col("day").isNotNull()).groupBy("user", "day") \
+        .agg(F.count(F.lit(1)).alias("n"))
+
+
 def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag piece of every feed text with its line and piece number."""
     return social.hashtag_occurrences(_texts(spark, data_dir))
@@ -202,6 +217,13 @@ TWEET_USERS_SQL = FEED_SQL + 'SELECT msg_id, "user" FROM feed'
 TWEET_TEXTS_SQL = FEED_SQL + "SELECT msg_id, text FROM feed"
 TWEET_TOKENS_SQL = FEED_SQL + """SELECT msg_id, string_split_regex(text, '[ .,?!:"]') AS tokens FROM feed"""
 TWEET_COUNTS_BY_USER_SQL = FEED_SQL + 'SELECT "user", count(*)::BIGINT AS n FROM feed GROUP BY "user"'
+TWEET_COUNTS_BY_DAY_SQL = FEED_SQL + r"""
+SELECT "user", CAST(try_strptime(fields[2], '%Y-%m-%d %H:%M:%S') AS DATE) AS day, count(*)::BIGINT AS n
+FROM feed
+WHERE len(fields) >= 2
+  AND regexp_matches(fields[2], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+  AND try_strptime(fields[2], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2"""
 HASHTAG_OCCURRENCES_SQL = FEED_SQL + """
 SELECT msg_id, (i - 1)::INT AS position, t AS hashtag
 FROM (SELECT msg_id, unnest(tok) AS t, generate_subscripts(tok, 1) AS i

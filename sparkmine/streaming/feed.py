@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmine.operators.social import hashtags
-from sparkmine.sources.tweets import CREATED_FIELD, feed_text, feed_user
+from sparkmine.sources.tweets import created_at, feed_text, feed_user
 from sparkmine.functions.strings import split_quoted
 from sparkmine.streaming.sinks import current_rows, upsert_log_writer
 
@@ -33,8 +33,6 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-_CREATED = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-
 
 def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,17 +50,6 @@ def _parsed(feed: DataFrame) -> DataFrame:
     return feed.select("msg_id", "landed_at", fields.alias("fields"))
 
 
-def created_at(fields) -> F.Column:
-    """Field 1 as a UTC timestamp when it is a valid ``YYYY-MM-DD HH:MM:SS``, else null.
-
-    The value is parsed with an explicit zero offset, so the result does not
-    depend on the session time zone; impossible dates give null.
-    """
-    raw = F.get(F.col(fields) if isinstance(fields, str) else fields, CREATED_FIELD)
-    ts = F.try_to_timestamp(F.concat(raw, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return F.when(raw.rlike(_CREATED), ts)
-
-
 def ingest_feed(feed: DataFrame) -> DataFrame:
     """``msg_id, landed_at, user, text, fields`` (number of fields) of every line."""
     p = _parsed(feed)
