@@ -1,0 +1,44 @@
+"""Connected components of a link table, by iterated joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.config import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every linked node with the smallest node it reaches, as ``node`` and ``component``.
+
+    ``links`` has two integer columns.  Large-star and small-star steps alternate
+    until every node hangs on the smallest one of its component; each round is
+    written to the checkpoint folder, so the plan stays short and a lost executor
+    costs no more than one round.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    a, b = links.columns
+    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+    edges = edges.where("node > component").distinct().checkpoint()
+    before = None
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.col("component").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges
+        before = state
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each larger neighbour of a node on the node's smallest neighbour, or on the node itself."""
+    both = edges.union(edges.select("component", "node")).toDF("hub", "other")
+    least = both.groupBy("hub").agg(F.least("hub", F.min("other")).alias("least"))
+    return (both.where("other > hub").join(least, "hub")
+            .select(F.col("other").alias("node"), F.col("least").alias("component")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them."""
+    least = edges.groupBy("node").agg(F.min("component").alias("least"))
+    moved = edges.join(least, "node").select(F.col("component").alias("node"), "least")
+    return moved.union(least).toDF("node", "component").where("node > component").distinct()
