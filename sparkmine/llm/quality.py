@@ -8,7 +8,7 @@ softmax layer turns that average into class probabilities.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from sparkmine.sources.tables import read_table
 BUCKETS = 1 << 17
 DIMENSIONS = 12
 EPOCHS = 4
-RATE = 0.5
+RATE = 0.3
 #: Labelled documents that the classifier is fitted on, the first by a hash of their ids.
 TRAINING_DOCUMENTS = 2500
 #: Lengths of the character n-grams of a word in its boundary marks.
@@ -32,19 +32,34 @@ GOOD = 0.3
 MEMORY_WORDS = 300_000
 #: The row that every repetition of the word before shares, so that repetition is learned as such.
 _REPEAT = 0
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_rows(word: bytes) -> list[int]:
-    marked = b"<" + word[:64] + b">"
-    grams = {marked} | {marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
-    return [1 + zlib.crc32(g) % (BUCKETS - 1) for g in sorted(grams)]
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """Table rows for 64-bit hashes; row 0 is left out."""
+    return 1 + (hashes * _MIX >> np.uint64(20)).astype(np.int64) % (BUCKETS - 1)
+
+
+def _word_rows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the words and their character n-grams, the word that each row is of, and word hashes."""
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    letters = np.frombuffer(b"<" + b"><".join(words) + b">", np.uint8).astype(np.uint64)
+    sizes = np.array([len(w) + 2 for w in words])
+    word_of, end_of = (np.repeat(x, sizes) for x in (np.arange(len(words)), np.cumsum(sizes)))
+    rows, owners = [_mixed(hashes)], [np.arange(len(words))]
+    for n in GRAMS:
+        at = np.flatnonzero(np.arange(len(letters)) + n <= end_of)
+        gram = np.full(len(at), n, np.uint64)
+        for k in range(n):
+            gram = gram * np.uint64(257) + letters[at + k]
+        rows.append(_mixed(gram))
+        owners.append(word_of[at])
+    return np.concatenate(rows), np.concatenate(owners), hashes
 
 
 def _pair_rows(hashes: np.ndarray) -> np.ndarray:
     """Rows of neighbouring words; a word that follows itself gives the shared repetition row."""
-    mixed = (hashes[:-1] * _PAIR + hashes[1:]) * _PAIR >> np.uint64(20)
-    rows = 1 + (mixed % np.uint64(BUCKETS - 1)).astype(np.int64)
+    rows = _mixed(hashes[:-1] * _MIX + hashes[1:])
     return np.where(hashes[:-1] == hashes[1:], _REPEAT, rows)
 
 
@@ -53,13 +68,11 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     words = text.split()
     if not words:
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
-    distinct, which, times = np.unique(np.array(words, object), return_inverse=True, return_counts=True)
-    rows = [_word_rows(w) for w in distinct]
-    hashes = np.array([zlib.crc32(w) for w in distinct], np.uint64)[which]
-    pairs = _pair_rows(hashes)
-    all_rows = np.concatenate([*rows, pairs]).astype(np.int64)
-    weight = np.concatenate([np.repeat(times, [len(r) for r in rows]), np.ones(len(pairs))])
-    used, at = np.unique(all_rows, return_inverse=True)
+    times = Counter(words)
+    rows, owners, _ = _word_rows(list(times))
+    pairs = _pair_rows(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)))
+    weight = np.concatenate([np.fromiter(times.values(), float)[owners], np.ones(len(pairs))])
+    used, at = np.unique(np.concatenate([rows, pairs]), return_inverse=True)
     return used.astype(np.int32), (np.bincount(at, weight) / weight.sum()).astype(np.float32)
 
 
@@ -72,21 +85,32 @@ class Classifier:
 
     def __init__(self, row_scores: np.ndarray, bias: float):
         self.row_scores, self.bias = row_scores, bias
-        self._memory: dict[bytes, tuple[float, int, int]] = {}
-
-    def score(self, text: bytes) -> float:
-        words = text.split()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._index: dict[bytes, int] = {}
+        self._sums, self._counts, self._hashes = np.zeros(0), np.zeros(0), np.zeros(0, np.uint64)
+
+    def scores(self, texts: list[bytes]) -> list[float]:
+        """The probability of class 1 for each text."""
+        split = [t.split() for t in texts]
+        if len(self._index) > MEMORY_WORDS:
+            self._forget()
+        if new := list(set().union(*split).difference(self._index)):
+            rows, owners, hashes = _word_rows(new)
+            self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
+            self._sums = np.append(self._sums, np.bincount(owners, self.row_scores[rows]))
+            self._counts = np.append(self._counts, np.bincount(owners))
+            self._hashes = np.append(self._hashes, hashes)
+        return [self._score(words) for words in split]
+
+    def _score(self, words: list[bytes]) -> float:
         value = self.bias
         if words:
-            known = self._memory
-            if len(known) > MEMORY_WORDS:
-                known.clear()
-            for word in set(words).difference(known):
-                rows = _word_rows(word)
-                known[word] = (float(self.row_scores[rows].sum()), len(rows), zlib.crc32(word))
-            sums, counts, hashes = zip(*map(known.__getitem__, words))
-            pairs = _pair_rows(np.array(hashes, np.uint64))
-            value += (sum(sums) + float(self.row_scores[pairs].sum())) / (sum(counts) + len(pairs))
+            at = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+            pairs = _pair_rows(self._hashes[at])
+            total = self._sums[at].sum() + self.row_scores[pairs].sum(dtype=float)
+            value += total / (self._counts[at].sum() + len(pairs))
         return float(1 / (1 + np.exp(-np.clip(value, -60, 60))))
 
 
@@ -110,16 +134,18 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 1) ->
             rows, weights, label = examples[i]
             rate = RATE * (1 - step / steps)
             step += 1
+            if not len(rows):
+                continue
             average = weights @ vectors[rows]
             odds = average @ layer + bias
             error = np.exp(odds - odds.max())
             error /= error.sum()
             error[label] -= 1
-            back = layer @ error
+            back = layer @ error / max(1, (layer * layer).sum())
             layer -= rate * np.outer(average, error)
             bias -= 0.1 * rate * error
-            # Averages dilute the gradient of each row, so it is scaled back up by the rows' number.
-            vectors[rows] -= rate * np.outer(weights * min(len(rows), 200), back)
+            # Scaled so that the document's average moves by one full step, however many rows it has.
+            vectors[rows] -= rate * np.outer(weights / (weights @ weights), back)
     toward = layer[:, 1] - layer[:, 0]
     return Classifier(vectors @ toward, float(bias[1] - bias[0]))
 
@@ -144,7 +170,7 @@ def score_texts(docs: DataFrame, model: Classifier, name: str = "quality", text:
 
     Null and empty texts score by the classes' shares alone.
     """
-    return annotate(docs, name, "score double", lambda texts: ((model.score(t),) for t in texts),
+    return annotate(docs, name, "score double", lambda texts: zip(model.scores(texts)),
                     text, keep)
 
 
