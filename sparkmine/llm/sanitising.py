@@ -181,6 +181,15 @@ def mask(text: Column, spans: Column) -> Column:
         F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text))))
 
 
+def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with personal data, and the terms that give it away, replaced by their kinds in the text."""
+    found = find_personal_data(docs, key, text).where(F.size("spans") > 0)
+    found = found.dropDuplicates([key]).select(F.col(key).alias("_masked"), F.col("spans").alias("_spans"))
+    masked = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(mask(F.col(text), F.col("_spans")))
+    return (docs.join(found, docs[key] == found["_masked"], "left")
+            .select(*[masked.alias(c) if c == text else F.col(c) for c in docs.columns]))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much personal data of each kind it holds and where."""
     found = find_personal_data(read_table(spark, data_dir, "documents", spread=False))

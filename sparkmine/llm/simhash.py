@@ -240,6 +240,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
         F.col("id").alias(key), F.col("code").alias("fingerprint"), "component")
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = SHINGLE_WORDS,
+                         distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest ``key``."""
+    found = near_duplicates(docs, text, key, size, distance)
+    first = found.where(F.col(key) == F.col("component")).groupBy(key).agg(F.count("*").alias("n"))
+    kept = docs.join(first.select(key), key, "left_semi")
+    unique = first.where("n > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates([key])
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its SimHash fingerprint and the smallest document it is linked with, directly or not."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
