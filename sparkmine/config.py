@@ -12,6 +12,7 @@ import functools
 import hashlib
 import pathlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -101,6 +102,11 @@ def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{output_root(spark)}/{job}-{digest(code_fingerprint(), *inputs)}"
 
 
+def run_path(spark: SparkSession, job: str) -> str:
+    """A new folder for what one call of ``job`` writes, so that no other call can touch it."""
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether the Parquet table at ``path`` is one file rather than a folder of files."""
     files = spark.read.parquet(path).inputFiles()

@@ -12,13 +12,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read the table ``name`` of ``data_dir``; column pruning and filters reach the scan.
 
-    With ``spread``, a scan with fewer input splits than the session has cores
-    (one small file, say) is dealt round-robin over the cores so that the
-    CPU-heavy parsing that follows runs in parallel.  Large inputs already have
-    many more splits than cores and are left as they are.
+    With ``spread``, a table of one small file is dealt round-robin over the
+    cores, so that the parsing that follows runs in parallel.  Tables of several
+    files are never shuffled.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread_partitions(df) if spread else df
+    return spread_partitions(df) if spread and len(df.inputFiles()) == 1 else df
 
 
 def spread_partitions(df: DataFrame) -> DataFrame:
