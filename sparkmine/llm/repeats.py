@@ -176,6 +176,7 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple[int, list[int], int]] = {}
+        settled: list[tuple[int, int, int]] = []
         for doc, text, lists in _rows(batches):
             places, hashes = anchors(text, length)
             wanted = np.isin(hashes, np.frombuffer(b"".join(lists), np.uint64))
@@ -183,7 +184,6 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
             for at, anchor in zip(places[wanted].tolist(), hashes[wanted].tolist()):
                 start = max(0, at - reach)
                 own.setdefault(text[start:at + length], (doc, [], anchor % groups))[1].append(start)
-            settled = []
             for string, mine in own.items():
                 other = held.setdefault(string, mine)
                 if other[0] != doc:
@@ -191,25 +191,27 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
                     late = max(mine, other)
                     held[string] = min(mine, other)
                     settled += [(late[0], s, s + len(string)) for s in late[1]]
-            if settled:
+            if len(settled) > HELD_PLACES:
                 yield _settled(settled, groups)
+                settled = []
             if len(held) > HELD_PLACES:
-                yield _places(held)
+                yield from _places(held)
                 held = {}
-        if held:
-            yield _places(held)
+        yield from _places(held)
+        if settled:
+            yield _settled(settled, groups)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
-        for group, string, doc, starts in _rows(batches):
-            starts = np.frombuffer(starts, np.int64).tolist()
-            if string is None:
-                yield _spans([(doc, s, e) for s, e in zip(starts[::2], starts[1::2])])
+        for group, places in _rows(batches):
+            strings, docs_of, starts = (c.to_pylist() for c in pa.ipc.open_stream(places).read_all().columns)
+            if strings[0] is None:
+                yield _spans([(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])])
                 continue
             if group != now:
                 yield from repeats_in(held)
                 held, now = [], group
-            held.append((string, doc, starts))
+            held += zip(strings, docs_of, starts)
         yield from repeats_in(held)
 
     def repeats_in(held: list[tuple[bytes, int, list[int]]]) -> Iterator[pa.RecordBatch]:
@@ -220,27 +222,36 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
 
     lists = shared.groupBy("doc").agg(F.collect_list("hashes").alias("lists"))
     return (docs.join(lists, docs.id == lists.doc).select("id", "text", "lists")
-            .mapInArrow(surround, "part int, string binary, doc long, starts binary")
+            .mapInArrow(surround, "part int, places binary")
             .repartition("part").sortWithinPartitions("part")
             .mapInArrow(compare, "doc long, start long, end long"))
 
 
-def _places(held: dict[bytes, tuple[int, list[int], int]]) -> pa.RecordBatch:
-    docs, starts, parts = zip(*held.values())
-    return pa.RecordBatch.from_pydict({
-        "part": pa.array(parts, pa.int32()), "string": list(held), "doc": docs,
-        "starts": [np.array(s, np.int64).tobytes() for s in starts]})
+def _places(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[pa.RecordBatch]:
+    """The gathered strings, one compressed row for each part; neighbours in order share much."""
+    by_part: dict[int, list[bytes]] = {}
+    for string in sorted(held):
+        by_part.setdefault(held[string][2], []).append(string)
+    for part, strings in by_part.items():
+        yield _sent(part, strings, [held[s][0] for s in strings], [held[s][1] for s in strings])
 
 
 def _settled(spans: list[tuple[int, int, int]], groups: int) -> pa.RecordBatch:
-    """Finished spans travel with the rest, without a string."""
+    """Finished spans travel with the rest, without strings."""
     by_doc: dict[int, list[int]] = {}
     for doc, start, end in spans:
         by_doc.setdefault(doc, []).extend((start, end))
-    return pa.RecordBatch.from_pydict({
-        "part": pa.array([d % groups for d in by_doc], pa.int32()),
-        "string": pa.array([None] * len(by_doc), pa.binary()), "doc": list(by_doc),
-        "starts": [np.array(s, np.int64).tobytes() for s in by_doc.values()]})
+    return _sent(spans[0][1] % groups, None, list(by_doc), list(by_doc.values()))
+
+
+def _sent(part: int, strings: list[bytes] | None, docs: list[int], starts: list[list[int]]) -> pa.RecordBatch:
+    table = pa.RecordBatch.from_arrays(
+        [pa.array(strings or [None] * len(docs), pa.binary()), pa.array(docs, pa.int64()),
+         pa.array(starts, pa.list_(pa.int64()))], ["string", "doc", "starts"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(table)
+    return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [sink.getvalue().to_pybytes()]})
 
 
 def earlier_repeats(strings: list[bytes], docs: list[int], length: int) -> Iterator[tuple[int, int, int]]:
