@@ -229,7 +229,8 @@ class ClassModel:
         self.class_sizes = np.log10(np.maximum(sizes, 1))
 
 
-def fit(docs: DataFrame, counts: DataFrame, text: str = "text", classed: int = CLASSED_WORDS) -> ClassModel:
+def fit(docs: DataFrame, counts: DataFrame, text: str = "text", classed: int = CLASSED_WORDS,
+        choices: int = CLASSES) -> ClassModel:
     """Learn classes and their order from the texts of ``docs``, whose ``word_counts`` are ``counts``."""
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.col("n").desc(), "word").limit(HELD_WORDS).toArrow()
@@ -243,7 +244,7 @@ def fit(docs: DataFrame, counts: DataFrame, text: str = "text", classed: int = C
     if not size:
         return ClassModel(0, 0, {}, np.zeros(1), np.array([0]), np.zeros((1, 1)), 0.0)
     neighbours = neighbour_counts(docs, {w: index[w] for w in found[:size]}, text).checkpoint()
-    classes, table = exchange_classes(neighbours, size)
+    classes, table = exchange_classes(neighbours, size, choices)
     # Classes that lost all their words get no part of the chances.
     used = np.isin(np.arange(len(table)), classes)
     follows = np.where(used, table + SMOOTHING, 0)

@@ -30,7 +30,11 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
     Columns called ``shard`` or ``slot`` are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    placed = docs.withColumn("shard", F.pmod(F.xxhash64(key), shards).cast("int")).checkpoint()
+    # The caller's columns travel inside one, so that none can clash with those used here.
+    others = [c for c in docs.columns if c not in ("shard", "slot")]
+    placed = docs.select(F.struct(*others).alias("row"), F.col(key).alias("key"), F.col(group).alias("group"),
+                         F.pmod(F.xxhash64(key), shards).cast("int").alias("shard")).checkpoint()
+    key, group = "key", "group"
     total = placed.count()
     for step in range(rounds):
         asked = _wishes(placed, group)
@@ -47,7 +51,7 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
         placed = asked.join(F.broadcast(room), "wish", "left").withColumn(
             "shard", F.when(asks & (chance < F.col("share")), F.col("wish")).otherwise(F.col("shard"))
         ).drop("wish", "share").checkpoint()
-    return _even_out(placed, key, group, shards, total)
+    return _even_out(placed, key, group, shards, total).select("row.*", "shard", "slot")
 
 
 def _wishes(placed: DataFrame, group: str) -> DataFrame:
