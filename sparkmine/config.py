@@ -8,9 +8,7 @@ own.  ``spark.sparkmine.output.dir`` may point written outputs somewhere else.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import pathlib
 import tempfile
 import uuid
 
@@ -81,25 +79,13 @@ def digest(*parts: str) -> str:
     return h[:12]
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A digest of the library's source, so outputs of different code never mix."""
-    h = hashlib.sha1()
-    package = pathlib.Path(__file__).resolve().parent
-    for path in sorted(package.rglob("*.py")):
-        h.update(path.relative_to(package).as_posix().encode("utf-8"))
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+#: Raised by hand when a streaming job's stored state changes its form.
+STATE_VERSION = 1
 
 
-def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for the output of ``job`` run over ``inputs``.
-
-    The name holds a digest of the inputs and of the library code: rerun with
-    the same code, a streaming job resumes from its checkpoint; with changed
-    code it starts afresh rather than resuming from state it did not write.
-    """
-    return f"{output_root(spark)}/{job}-{digest(code_fingerprint(), *inputs)}"
+def state_path(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder where a streaming ``job`` over ``inputs`` keeps its progress and output between runs."""
+    return f"{output_root(spark)}/{job}-v{STATE_VERSION}-{digest(*inputs)}"
 
 
 def run_path(spark: SparkSession, job: str) -> str:

@@ -17,8 +17,8 @@ ABSTRACT_DELIMITERS = "[ ,.;()]"
 # One field of a comma-separated line in which double quotes pair up from the
 # left (runs of characters other than comma and quote, or whole quoted spans),
 # with the comma or the line end after it.
-_FIELD = r'((?:[^,"]|"[^"]*")*+)(?:,|$)'
-_INTEGER = r"^[+-]?[0-9]+$"
+_FIELD = r'((?:[^,"]|"[^"]*")*+)(?:,|\z)'
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -26,7 +26,7 @@ def _col(c) -> Column:
 
 
 def strip_trailing_commas(line) -> Column:
-    return F.regexp_replace(_col(line), ",+$", "")
+    return F.regexp_replace(_col(line), r",+\z", "")
 
 
 def quote_count(s) -> Column:
@@ -34,30 +34,22 @@ def quote_count(s) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit('"'), F.lit("")))
 
 
-# Comma followed by an even number of double quotes up to the end of the line.
-_SPLITTING_COMMA = r',(?=([^"]*"[^"]*")*[^"]*$)'
-# Lines up to this length are split with the look-ahead pattern; its cost grows
-# with commas x length, so longer lines take the linear scan.
-_LOOKAHEAD_MAX_LENGTH = 2048
-
-
 def split_quoted(line) -> Column:
     """Split at every comma followed by an even number of double quotes.
 
     Trailing commas are removed first, quotes stay inside the fields, doubled
     quotes are kept as they are and empty inner fields are kept.
 
-    Short lines use the look-ahead split directly.  Long lines use a linear
-    scan: a comma is followed by an even number of quotes exactly when the
-    number of quotes before it has the parity of the line's total.  With an
-    even total that means outside a left-to-right quoted span, which one regex
-    scan finds.  With an odd total a quote is put in front, which flips the
-    parity of every prefix, and is taken off the first field again.
+    A line without quotes is simply cut at its commas.  In others, a comma is
+    followed by an even number of quotes exactly when the number of quotes before it
+    has the parity of the line's total.  With an even total that means outside a
+    left-to-right quoted span, which one regex scan finds.  With an odd total a quote
+    is put in front, which flips the parity of every prefix, and is taken off the
+    first field again.
     """
     stripped = strip_trailing_commas(line)
-    short = F.split(stripped, _SPLITTING_COMMA, -1)
-    return F.when(F.length(stripped) <= _LOOKAHEAD_MAX_LENGTH, short) \
-        .otherwise(_split_quoted_linear(stripped))
+    return F.when(F.contains(stripped, F.lit('"')), _split_quoted_linear(stripped)) \
+        .otherwise(F.split(stripped, ",", -1))
 
 
 def _split_quoted_linear(stripped: Column) -> Column:

@@ -1,45 +1,18 @@
-"""Bounded-memory approximations: frequent items and distinct counts.
-
-``frequent_items`` builds a Misra-Gries summary of at most ``capacity``
-counters in every task, then merges the task summaries with a grouped sum
-(summaries of this kind are mergeable: Agarwal et al., "Mergeable Summaries",
-PODS 2012).  Each counter undercounts its item by at most N / (capacity + 1)
-over the whole input of N items, whatever the skew, and every item with more
-than that many occurrences keeps a counter.
-"""
+"""Bounded-memory approximations: frequent items, distinct counts and quantiles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _summaries(value: str, capacity: int):
-    def summarize(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[value].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({value: summary.index.astype(object),
-                            "n": summary.to_numpy().astype("int64")})
-    return summarize
 
 
-def frequent_items(df: DataFrame, value: str, capacity: int = 2000) -> DataFrame:
-    """Approximate counts ``(value, n)`` of the frequent values of a string column.
+def frequent_items(df: DataFrame, value: str, k: int = 100, capacity: int = 10000) -> DataFrame:
+    """Estimated counts ``(value, n)`` of the ``k`` most frequent values of a column.
 
-    Memory per task is bounded by ``capacity`` counters plus one Arrow batch.
+    Spark merges sketches of at most ``capacity`` counters, whatever the skew.
     """
-    schema = T.StructType([T.StructField(value, T.StringType()),
-                           T.StructField("n", T.LongType())])
-    partial = df.select(value).mapInPandas(_summaries(value, capacity), schema)
-    return partial.groupBy(value).agg(F.sum("n").alias("n"))
+    top = df.where(F.col(value).isNotNull()).agg(F.expr(f"approx_top_k(`{value}`, {k}, {capacity})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(value), F.col("t.count").alias("n"))
 
 
 def approx_distinct(df: DataFrame, value: str, relative_error: float = 0.005,

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.config import output_path
+from sparkmine.config import run_path
 from sparkmine.operators import graph, sketches
 from sparkmine.operators.relational import top_k
 from sparkmine.sources.edges import quarantined_edges
 from sparkmine.sources.edges import scan_edges as parse_edges
 from sparkmine.sources.sinks import write_table, write_tsv
-from sparkmine.sources.tables import read_table, table_path
+from sparkmine.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _simple_once(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplicates the link lines once and cuts the lineage, so a lost executor
     re-reads the table instead of re-parsing the input.
     """
-    path = output_path(spark, "simple_graph", table_path(data_dir, "network_edges"))
+    path = run_path(spark, "simple_graph")
     write_table(_simple(spark, data_dir), path)
     return spark.read.parquet(path)
 
@@ -51,7 +51,7 @@ def scan_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link lines that fail validation, written to a quarantine table and read back."""
     bad = quarantined_edges(_lines(spark, data_dir))
-    path = output_path(spark, "edge_quarantine", table_path(data_dir, "network_edges"))
+    path = run_path(spark, "edge_quarantine")
     write_table(bad, path)
     return spark.read.parquet(path)
 
@@ -106,17 +106,13 @@ def node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles and local clustering coefficient per node, sorted by node.
 
-    The sorted rows are kept (memory, then disk) for the report and the
-    returned result, so the triangles are computed once.  The report is
-    written as ``node<TAB>triangles<TAB>coefficient`` lines from a
+    The report has ``node<TAB>triangles<TAB>coefficient`` lines from a
     range-partitioned sort, so its part files concatenate in node order.
     """
-    from pyspark import StorageLevel
-
-    coeffs = (graph.clustering_coefficients(_stats(spark, data_dir)).orderBy("node")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    path = output_path(spark, "clustering_coefficients", table_path(data_dir, "network_edges"))
-    write_tsv(coeffs, path, ["node", "triangles", "coefficient"])
+    path = run_path(spark, "clustering_coefficients")
+    write_table(graph.clustering_coefficients(_stats(spark, data_dir)), f"{path}/table")
+    coeffs = spark.read.parquet(f"{path}/table").orderBy("node")
+    write_tsv(coeffs, f"{path}/report", ["node", "triangles", "coefficient"])
     return coeffs
 
 

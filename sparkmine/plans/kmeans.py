@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.config import output_path
+from sparkmine.config import run_path
 from sparkmine.operators import kmeans
 from sparkmine.operators.relational import sample_rows, with_row_index
 from sparkmine.sources.sinks import write_centroids, write_coordinate_lines
-from sparkmine.sources.tables import read_table, table_path
+from sparkmine.sources.tables import read_table
 from sparkmine.sources.vectors import scan_vectors as parse_vectors
 
 DEFAULT_SEED = 42
@@ -103,7 +103,7 @@ def kmeans_step(spark: SparkSession, data_dir: str, k: int = 3,
     """
     moved, sizes = kmeans.lloyd_step(_samples(spark, data_dir), _given(spark, data_dir, k), seed)
     result = kmeans.to_frame(spark, moved, sizes)
-    path = output_path(spark, f"kmeans_step_k{k}", table_path(data_dir, "measurement_lines"))
+    path = run_path(spark, f"kmeans_step_k{k}")
     write_coordinate_lines(result, path)
     return result
 
@@ -159,7 +159,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (3, 6
         for c, v in sorted(r.centroids.items()):
             rows.append((int(k), policy, c, v, int(r.sizes.get(c, 0)), r.steps))
     result = spark.createDataFrame(rows, _SWEEP_SCHEMA)
-    path = output_path(spark, "kmeans_sweep", table_path(data_dir, "measurement_lines"))
+    path = run_path(spark, "kmeans_sweep")
     write_centroids(result, path, keys=("k", "on_empty", "cluster"), partition_by="k")
     return result
 
@@ -187,7 +187,7 @@ def kmeans_sweep_costs(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
 def write_centroid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All given centroid sets as ``(k, cluster, dim, value)`` rows, written partitioned by k."""
     given = read_table(spark, data_dir, "start_centroids", spread=False)
-    path = output_path(spark, "centroid_coordinates", table_path(data_dir, "start_centroids"))
+    path = run_path(spark, "centroid_coordinates")
     write_centroids(given, path, vector="features", keys=("k", "cluster"), partition_by="k")
     return spark.read.parquet(path).select(F.col("k").cast("int"), "cluster", "dim", "value")
 

@@ -11,12 +11,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.config import output_path
+from sparkmine.config import run_path
 from sparkmine.functions.stopwords import STOP_WORDS
 from sparkmine.operators import documents as docs
 from sparkmine.sources.papers import keep_tagged, scan_tagged_records, tagged_values
 from sparkmine.sources.sinks import write_table, write_tsv
-from sparkmine.sources.tables import read_table, table_path
+from sparkmine.sources.tables import read_table
 
 NUM_CLUSTERS = 30
 MAX_ITER = 100
@@ -72,7 +72,7 @@ def _tf_and_idf(spark: SparkSession, data_dir: str):
     row with a null bucket; the paper count, the idf and the weights all read
     that table instead of parsing the papers again.
     """
-    path = output_path(spark, "paper_term_frequency", table_path(data_dir, "paper_lines"))
+    path = run_path(spark, "paper_term_frequency")
     write_table(docs.hashed_term_frequency(_terms(spark, data_dir), keep_empty=True), path)
     counted = spark.read.parquet(path)
     paper_count = counted.select(F.count_distinct("line_id")).first()[0]
@@ -95,24 +95,13 @@ def top_abstract_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 # ---------------------------------------------------------------- clustering
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, "document_model", table_path(data_dir, "paper_lines"))
-
-
-def _fit(spark: SparkSession, data_dir: str, terms: DataFrame) -> PipelineModel:
+def _fit(spark: SparkSession, terms: DataFrame) -> PipelineModel:
+    """Fit the document model to the given papers and save it in a folder of its own."""
     model = docs.fit_documents(terms, NUM_CLUSTERS, MAX_ITER, TOLERANCE, SEED)
-    model.write().overwrite().save(_model_path(spark, data_dir))
+    model.write().save(run_path(spark, "document_model"))
     return model
 
 
-def _fitted(spark: SparkSession, data_dir: str, terms: DataFrame) -> PipelineModel:
-    """The saved document model for this input, fitted and saved first if there is none."""
-    try:
-        return PipelineModel.load(_model_path(spark, data_dir))
-    except Exception:
-        return _fit(spark, data_dir, terms)
-
-
 def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster papers into 30 groups by TF-IDF; write labels and ``cluster<TAB>n`` sizes.
 
@@ -120,9 +109,9 @@ def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     the cluster sizes as a report, and returns the labels read back.
     """
     terms = _terms(spark, data_dir)
-    model = _fit(spark, data_dir, terms)
+    model = _fit(spark, terms)
     labels = docs.predict_documents(model, terms)
-    base = output_path(spark, "document_clusters", table_path(data_dir, "paper_lines"))
+    base = run_path(spark, "document_clusters")
     write_table(labels, f"{base}/labels")
     written = spark.read.parquet(f"{base}/labels")
     sizes = written.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).orderBy("cluster")
@@ -131,25 +120,29 @@ def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Papers per non-empty cluster of the document model."""
+    """Papers per non-empty cluster of a model fitted to them."""
     terms = _terms(spark, data_dir)
-    labels = docs.predict_documents(_fitted(spark, data_dir, terms), terms)
+    labels = docs.predict_documents(_fit(spark, terms), terms)
     return labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
 def kmeans_fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 30 document centres and return them as non-zero ``(cluster, bucket, value)``."""
     terms = _terms(spark, data_dir)
-    model = _fit(spark, data_dir, terms)
+    model = _fit(spark, terms)
     labels = docs.predict_documents(model, terms)
     tf, idf = _tf_and_idf(spark, data_dir)
     return docs.centres_long(labels, docs.tf_idf(tf, idf))
 
 
-def kmeans_predict_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every paper with the nearest centre of the saved document model."""
+def kmeans_predict_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Label every paper with the nearest centre of the model saved at ``model_path``.
+
+    Without a path, a model is first fitted to these papers.
+    """
     terms = _terms(spark, data_dir)
-    return docs.predict_documents(_fitted(spark, data_dir, terms), terms)
+    model = PipelineModel.load(model_path) if model_path else _fit(spark, terms)
+    return docs.predict_documents(model, terms)
 
 
 # ---------------------------------------------------------------- SQL statements

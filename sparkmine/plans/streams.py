@@ -10,8 +10,9 @@ processes files that arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkmine.config import is_single_file, output_path
+from sparkmine.config import is_single_file, state_path
 from sparkmine.sources.tables import table_path
 from sparkmine.streaming import feed as streams
 from sparkmine.plans import tweets
@@ -29,7 +30,7 @@ def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | Non
 
 
 def _locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = output_path(spark, job, source)
+    base = state_path(spark, job, source)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -62,11 +63,12 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str,
 
 def stream_hourly_hashtags(spark: SparkSession, data_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hashtag counts per hour of tweet creation, rows landing up to 7 days late included."""
+    """Hashtag counts per hour of tweet creation, however late they land."""
     source, feed = _source(spark, data_dir, max_files_per_trigger)
     table, checkpoint = _locations(spark, "stream_hourly_hashtags", source)
-    streams.run_upsert(streams.hourly_hashtags(feed), table, checkpoint)
-    return streams.read_counts(spark, table, ["window_start", "hashtag"])
+    streams.run_per_batch(feed, table, checkpoint, lambda batch, _: streams.hourly_hashtags(batch))
+    return (spark.read.parquet(table).groupBy("window_start", "hashtag")
+            .agg(F.sum("n").alias("n")))
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str,
@@ -74,8 +76,8 @@ def stream_dedupe_feed(spark: SparkSession, data_dir: str,
     """Append the first delivery of every distinct feed line as lines arrive."""
     source, feed = _source(spark, data_dir, max_files_per_trigger)
     table, checkpoint = _locations(spark, "stream_dedupe_feed", source)
-    streams.run_append(streams.dedupe_feed(feed), table, checkpoint)
-    return spark.read.parquet(table)
+    streams.run_per_batch(feed, table, checkpoint, streams.first_deliveries)
+    return spark.read.parquet(table).select("msg_id", "landed_at", "line")
 
 
 # ---------------------------------------------------------------- SQL statements

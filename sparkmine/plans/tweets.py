@@ -9,13 +9,11 @@ job of the same name returns; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from sparkmine.config import output_path
+from sparkmine.config import run_path
 from sparkmine.operators import social, sketches
-from sparkmine.operators.relational import top_k
-from sparkmine.sources.sinks import read_lines, read_tsv, write_table, write_tsv
-from sparkmine.sources.tables import read_table, table_path
+from sparkmine.sources.sinks import read_lines, write_report, write_table, write_tsv
+from sparkmine.sources.tables import read_table
 from sparkmine.functions.strings import split_quoted
 from sparkmine.sources.tweets import (created_at, feed_user, feed_user_text, scan_quoted_feed,
                                       scan_retweets)
@@ -93,37 +91,22 @@ def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-_USER_N = T.StructType([T.StructField("user", T.StringType()),
-                        T.StructField("n", T.LongType())])
-_HASHTAG_N = T.StructType([T.StructField("hashtag", T.StringType()),
-                           T.StructField("n", T.LongType())])
-_TWEETER_RETWEETS = T.StructType([T.StructField("tweeter", T.StringType()),
-                                  T.StructField("retweets", T.LongType())])
-
-
 def top_users(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most active user values, written as ``user<TAB>n`` lines in rank order."""
     ranked = social.top_users(_texts(spark, data_dir, keep=()), k)
-    path = output_path(spark, "top_users", table_path(data_dir, "tweet_feed"))
-    write_tsv(ranked, path, ["user", "n"], single_file=True)
-    return read_tsv(spark, path, _USER_N)
+    return write_report(ranked, run_path(spark, "top_users"), single_file=True)
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent hashtags, written as ``hashtag<TAB>n`` lines in rank order."""
     ranked = social.top_hashtags(_texts(spark, data_dir, keep=()), k)
-    path = output_path(spark, "top_hashtags", table_path(data_dir, "tweet_feed"))
-    write_tsv(ranked, path, ["hashtag", "n"], single_file=True)
-    return read_tsv(spark, path, _HASHTAG_N)
+    return write_report(ranked, run_path(spark, "top_hashtags"), single_file=True)
 
 
 def retweet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total retweets per tweeter, written as ``tweeter<TAB>retweets`` lines, nulls empty."""
     totals = social.retweet_totals(scan_retweets(read_table(spark, data_dir, "retweet_log")))
-    path = output_path(spark, "retweet_totals", table_path(data_dir, "retweet_log"))
-    write_tsv(totals, path, ["tweeter", "retweets"])
-    # An empty tweeter field parses as null, so an empty name in the report is null.
-    return read_tsv(spark, path, _TWEETER_RETWEETS, empty_as_null=("tweeter",))
+    return write_report(totals, run_path(spark, "retweet_totals"))
 
 
 def top_users_normalized(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -139,7 +122,7 @@ def retweet_totals_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_hashtag_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hashtag counts written as a folder of ``hashtag<TAB>n`` lines, read back."""
     counts = social.hashtag_counts(_texts(spark, data_dir, keep=()))
-    path = output_path(spark, "hashtag_counts_tsv", table_path(data_dir, "tweet_feed"))
+    path = run_path(spark, "hashtag_counts_tsv")
     write_tsv(counts, path, ["hashtag", "n"])
     return read_lines(spark, path).withColumnRenamed("value", "line")
 
@@ -154,7 +137,7 @@ def redelivered_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_tweet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every distinct feed line, written as a table."""
     first = social.first_deliveries(_feed(spark, data_dir))
-    path = output_path(spark, "deduped_feed", table_path(data_dir, "tweet_feed"))
+    path = run_path(spark, "deduped_feed")
     write_table(first, path)
     return spark.read.parquet(path)
 
@@ -162,14 +145,10 @@ def dedupe_tweet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximations
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 100,
-                        capacity: int = 2000) -> DataFrame:
-    """Approximate ``k`` most frequent hashtags from per-task frequent-item summaries.
-
-    With ``capacity`` counters each estimate is within N / (capacity + 1) of
-    the exact count, N being all hashtag occurrences.
-    """
+                        capacity: int = 10000) -> DataFrame:
+    """Approximate ``k`` most frequent hashtags, from sketches of at most ``capacity`` counters."""
     tags = social.hashtags(_texts(spark, data_dir, keep=()))
-    return top_k(sketches.frequent_items(tags, "hashtag", capacity), "n", k, "hashtag")
+    return sketches.frequent_items(tags, "hashtag", k, capacity)
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

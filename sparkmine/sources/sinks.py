@@ -54,6 +54,15 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
     return lines.select(*cols)
 
 
+def write_report(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write ``df`` as a table and as a tab-separated report beside it; return the table."""
+    table = df.coalesce(1) if single_file else df
+    write_table(table, f"{path}/table")
+    written = df.sparkSession.read.parquet(f"{path}/table")
+    write_tsv(written, f"{path}/report", single_file=single_file)
+    return written
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written text folder; only ``\\n`` ends a line, as the writer wrote them."""
     return spark.read.option("lineSep", "\n").text(path)

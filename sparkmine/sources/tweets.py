@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,13 +82,11 @@ def parse_delimited(df: DataFrame, schema: T.StructType, line: str = "line",
     range; anything else is null, as a typed loader of this export does.
     """
     struct = schema
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields])
-    parsed = F.from_csv(F.col(line), as_text.simpleString(),
-                        {"sep": sep, "quote": "",
-                         "nullValue": "", "emptyValue": "", "mode": "PERMISSIVE"})
+    parts = F.split(F.col(line), re.escape(sep), len(struct.fields) + 1)
     cols = []
-    for f in struct.fields:
-        raw = parsed[f.name]
+    for i, f in enumerate(struct.fields):
+        field = F.get(parts, i)
+        raw = F.when(field != "", field)
         if isinstance(f.dataType, T.IntegerType):
             cols.append(strict_int(raw).alias(f.name))
         elif isinstance(f.dataType, T.StringType):

@@ -18,15 +18,12 @@ def scan_vectors(lines: DataFrame, dim: int = 4, line: str = "line",
                  key: str = "line_id") -> DataFrame:
     """``id BIGINT, features ARRAY<DOUBLE>`` for every non-blank line; ``id`` is ``key``."""
     text = F.coalesce(F.col(line), F.lit(""))
-    parts = F.split(F.col(line), ",", -1)
-    values = []
-    for i in range(dim):
-        field = F.get(parts, i)
-        bad = F.concat(F.lit("line "), F.col(key).cast("string"),
-                       F.lit(f" has no number in field {i}"))
-        values.append(
-            F.when(field.rlike(_NUMBER),
-                   F.regexp_replace(field, r"^\s+|\s+$", "").cast("double"))
-             .otherwise(F.raise_error(bad)))
-    return (lines.where(~text.rlike(r"^\s*$"))
+    fields = [F.get(F.split(F.col(line), ",", -1), i) for i in range(dim)]
+    # Part of the row filter, so that a bad line also fails jobs that need no values.
+    good = F.lit(True)
+    for i, field in reversed(list(enumerate(fields))):
+        bad = F.concat(F.lit("line "), F.col(key).cast("string"), F.lit(f" has no number in field {i}"))
+        good = F.when(F.coalesce(field.rlike(_NUMBER), F.lit(False)), good).otherwise(F.raise_error(bad).cast("boolean"))
+    values = [F.regexp_replace(f, r"^\s+|\s+$", "").try_cast("double") for f in fields]
+    return (lines.where(F.when(text.rlike(r"^\s*$"), False).otherwise(good))
                  .select(F.col(key).cast("long").alias("id"), F.array(*values).alias("features")))

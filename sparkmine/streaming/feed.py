@@ -8,9 +8,9 @@ idempotent per batch, so no row is lost or counted twice.
 * ``ingest_feed``      parses lines into user and text and appends them.
 * ``user_counts``      keeps a running count of lines per user.
 * ``hashtag_counts``   keeps a running count of hashtag occurrences.
-* ``hourly_hashtags``  counts hashtags per hour of tweet creation, accepting
-                       rows that land up to a week late.
-* ``dedupe_feed``      appends only the first delivery of every distinct line.
+* ``hourly_hashtags``  counts hashtags per hour of tweet creation; each batch's
+                       counts are kept and added up on reading, so no line is too late.
+* ``first_deliveries`` keeps only the first delivery of every distinct line.
 """
 
 from __future__ import annotations
@@ -67,51 +67,24 @@ def hashtag_counts(feed: DataFrame) -> DataFrame:
     return hashtags(texts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_hashtags(feed: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Hashtag counts per creation hour; the watermark keeps a week of open windows."""
+def hourly_hashtags(feed: DataFrame) -> DataFrame:
+    """Hashtag counts per hour of tweet creation, of the lines in ``feed``."""
     p = _parsed(feed).select(created_at("fields").alias("created_at"),
                              feed_text("fields").alias("text"))
     tags = hashtags(p.where(F.col("created_at").isNotNull()), keep=("created_at",))
-    return (tags.withWatermark("created_at", lateness)
-                .groupBy(F.window("created_at", "1 hour"), "hashtag")
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select(F.col("window.start").alias("window_start"), "hashtag", "n"))
-
-
-def dedupe_feed(feed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """First deliveries: ``msg_id, landed_at, line`` of every line not seen before.
-
-    Lines are keyed by their SHA-256, so the state per distinct line is a
-    32-byte key, not the line.  Within a micro-batch the copies of a line are
-    first reduced to the one with the smallest ``msg_id`` in every Arrow batch
-    (so a line repeated in a large share of rows reaches the shuffle as one row
-    per batch), then exactly per key after hash-partitioning by the key.  Each
-    key therefore reaches Spark's streaming deduplication at most once per
-    micro-batch, and that copy is its earliest; the deduplication state drops
-    every copy of a key seen in an earlier micro-batch.
-    """
-    spark = feed.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = feed.select(F.unhex(F.sha2("line", 256)).alias("key"), "msg_id", "landed_at", "line")
-    schema = keyed.schema
-
-    def first_per_batch(batches):
-        for pdf in batches:
-            yield pdf.sort_values("msg_id", kind="stable").drop_duplicates("key", keep="first")
+    return (tags.groupBy(F.date_trunc("hour", "created_at").alias("window_start"), "hashtag")
+                .agg(F.count(F.lit(1)).alias("n")))
 
-    def first_per_partition(batches):
-        import pandas as pd
 
-        kept = [pdf.sort_values("msg_id", kind="stable").drop_duplicates("key", keep="first")
-                for pdf in batches]
-        if kept:
-            merged = pd.concat(kept, ignore_index=True)
-            yield merged.sort_values("msg_id", kind="stable").drop_duplicates("key", keep="first")
+def first_deliveries(feed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``key, msg_id, landed_at, line`` of the lines in ``feed`` whose ``key`` is not in ``earlier``.
 
-    clustered = (keyed.mapInPandas(first_per_batch, schema)
-                      .repartition(parts, "key")
-                      .mapInPandas(first_per_partition, schema))
-    return clustered.dropDuplicates(["key"]).select("msg_id", "landed_at", "line")
+    The key is the line's SHA-256.  Of several copies the one with the smallest
+    ``msg_id`` stays; copies are reduced before the shuffle.
+    """
+    keyed = feed.select(F.unhex(F.sha2("line", 256)).alias("key"), F.struct("msg_id", "landed_at", "line").alias("row"))
+    first = keyed.groupBy("key").agg(F.min("row").alias("row")).select("key", "row.*")
+    return first if earlier is None else first.join(earlier.select("key"), "key", "left_anti")
 
 
 # ---------------------------------------------------------------- running the jobs
@@ -125,6 +98,24 @@ def run_append(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery
     return q
 
 
+def run_per_batch(stream: DataFrame, table: str, checkpoint: str, job) -> StreamingQuery:
+    """Write ``job(rows, earlier)`` of every micro-batch to its own partition of ``table``, then stop.
+
+    ``earlier`` is what previous batches wrote, or None for the first.  A replayed batch
+    sees the same earlier ones and replaces its own partition.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(table).where(F.col("batch_id") < batch_id)
+        job(batch, earlier).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+               .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return q
+
+
 def run_upsert(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Process everything available, upserting changed aggregates into ``table``, then stop."""
     q = (stream.writeStream.outputMode("update")

@@ -105,15 +105,14 @@ def test_degree_quantiles_rank_bounds(spark, sf001):
 
 
 def test_clustering_report_sorted(spark, sf0001):
-    from sparkmine.config import output_path
+    from sparkmine.config import output_root
     from sparkmine.sources.sinks import read_lines
-    from sparkmine.sources.tables import table_path
 
     rows = graph_jobs.clustering_coefficients(spark, sf0001).collect()
     nodes = [r["node"] for r in rows]
     assert nodes == sorted(nodes)
-    path = output_path(spark, "clustering_coefficients", table_path(sf0001, "network_edges"))
-    written = sorted(r["value"] for r in read_lines(spark, path).collect())
+    reports = read_lines(spark, f"{output_root(spark)}/clustering_coefficients/*/report").distinct()
+    written = sorted(r["value"] for r in reports.collect())
     assert written == sorted(f"{r['node']}\t{r['triangles']}\t{r['coefficient']}" for r in rows)
 
 

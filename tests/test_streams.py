@@ -41,10 +41,10 @@ def test_resume_after_stop(spark, sf0001):
         src = streams.read_feed_stream(spark, os.path.join(folder, "*"), None, 1)
         streams.run_upsert(streams.user_counts(src), tables["users"], checkpoints["users"])
         src = streams.read_feed_stream(spark, os.path.join(folder, "*"), None, 1)
-        streams.run_append(streams.dedupe_feed(src), tables["dedupe"], checkpoints["dedupe"])
+        streams.run_per_batch(src, tables["dedupe"], checkpoints["dedupe"], streams.first_deliveries)
     counts = streams.read_counts(spark, tables["users"], ["user"])
     assert_same_rows(rows_of_spark(counts), rows_of_spark(tweets.tweet_counts_by_user(spark, sf0001)))
-    firsts = spark.read.parquet(tables["dedupe"])
+    firsts = spark.read.parquet(tables["dedupe"]).select("msg_id", "landed_at", "line")
     expected = tweets.dedupe_tweet_feed(spark, sf0001).select("msg_id", "landed_at", "line")
     assert_same_rows(rows_of_spark(firsts), rows_of_spark(expected))
 
