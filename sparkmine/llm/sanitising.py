@@ -123,16 +123,15 @@ def telling_terms(found: DataFrame, docs: DataFrame, key: str, text: str) -> Dat
              .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("together"))
              .where(F.col("contexts") >= MIN_CONTEXTS).checkpoint())
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}@]+"))
-    holders = (docs.select(key, F.explode(words).alias("term"))
-               .join(pairs.select("term").distinct(), "term", "left_semi").checkpoint())
-    total = docs.count()
+    holders = docs.select(key, F.explode(words).alias("term"))
     with_term = holders.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = found.select(key, "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    total = docs.count()
     told = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
-    telling = (pairs.join(with_term, "term").join(with_entity, "entity")
+    telling = (with_term.join(pairs, "term").join(with_entity, "entity")
                .where((-F.log2(told) <= MAX_BITS_LEFT)
                       & (F.log2(told * total / F.col("with_entity")) >= MIN_BITS_TOLD))
-               .select("term").distinct())
+               .select("term").distinct().checkpoint())
     return holders.join(telling, "term", "left_semi")
 
 

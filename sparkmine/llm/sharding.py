@@ -72,7 +72,7 @@ def _even_out(placed: DataFrame, key: str, group: str, shards: int, total: int)
 
     # Linked rows come first and groups stay close, so the rows beyond the quota are mostly unlinked.
     placed = placed.withColumn("cell", F.struct(F.col(group).isNull().alias("free"),
-                                                cell(F.coalesce(F.col(group), F.lit(0))).alias("g"),
+                                                cell(F.col(group)).alias("g"),
                                                 cell(F.col(key)).alias("k")))
     cells = placed.groupBy("shard", "cell").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
