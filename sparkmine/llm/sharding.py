@@ -37,7 +37,7 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
     key, group = "key", "group"
     total = placed.count()
     for step in range(rounds):
-        asked = _wishes(placed, group)
+        asked = _wishes(placed, group, total / shards)
         asks = F.col("wish") != F.col("shard")
         flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
         out = flows.groupBy("shard").agg(F.sum("n").alias("size"),
@@ -54,15 +54,20 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
     return _even_out(placed, key, group, shards, total).select("row.*", "shard", "slot")
 
 
-def _wishes(placed: DataFrame, group: str) -> DataFrame:
-    """Each row with the shard that holds most of its group; rows without links wish to stay."""
+def _wishes(placed: DataFrame, group: str, fits: float) -> DataFrame:
+    """Each row with the shard that holds most of its group, and whether the group is ``too_large`` for one.
+
+    Rows without links wish to stay.
+    """
+    placed = placed.drop("too_large")
     held = (placed.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("of"), "shard")
             .agg(F.count("*").alias("n")))
     most = held.groupBy("of").agg(
         F.max_by("shard", F.struct("n", F.xxhash64("of", "shard"))).alias("most"), F.sum("n").alias("n"))
-    most = most.where("n > 1").select("of", "most")
+    most = most.where("n > 1").select("of", "most", (F.col("n") > fits).alias("too_large"))
     return (placed.join(most, F.col(group) == F.col("of"), "left")
-            .withColumn("wish", F.coalesce("most", "shard")).drop("of", "most"))
+            .withColumn("wish", F.coalesce("most", "shard")).drop("of", "most")
+            .withColumn("too_large", F.coalesce("too_large", F.lit(False))))
 
 
 def _even_out(placed: DataFrame, key: str, group: str, shards: int, total: int) -> DataFrame:
@@ -70,8 +75,8 @@ def _even_out(placed: DataFrame, key: str, group: str, shards: int, total: int)
     def cell(column: Column) -> Column:
         return F.pmod(F.xxhash64(column), CELLS)
 
-    # Linked rows come first and groups stay close, so the rows beyond the quota are mostly unlinked.
-    placed = placed.withColumn("cell", F.struct(F.col(group).isNull().alias("free"),
+    # Rows beyond the quota are the last ones: unlinked, or of groups that no shard can hold whole.
+    placed = placed.withColumn("cell", F.struct((F.col(group).isNull() | F.col("too_large")).alias("free"),
                                                 cell(F.col(group)).alias("g"),
                                                 cell(F.col(key)).alias("k")))
     cells = placed.groupBy("shard", "cell").agg(F.count("*").alias("n"))
