@@ -57,7 +57,7 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
 def _wishes(placed: DataFrame, group: str, fits: float) -> DataFrame:
     """Each row with the shard that holds most of its group, and whether the group is ``too_large`` for one.
 
-    Rows without links wish to stay.
+    Rows without links, or of such a group, wish to stay.
     """
     placed = placed.drop("too_large")
     held = (placed.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("of"), "shard")
@@ -66,7 +66,8 @@ def _wishes(placed: DataFrame, group: str, fits: float) -> DataFrame:
         F.max_by("shard", F.struct("n", F.xxhash64("of", "shard"))).alias("most"), F.sum("n").alias("n"))
     most = most.where("n > 1").select("of", "most", (F.col("n") > fits).alias("too_large"))
     return (placed.join(most, F.col(group) == F.col("of"), "left")
-            .withColumn("wish", F.coalesce("most", "shard")).drop("of", "most")
+            .withColumn("wish", F.when(F.col("too_large"), F.col("shard")).otherwise(F.coalesce("most", "shard")))
+            .drop("of", "most")
             .withColumn("too_large", F.coalesce("too_large", F.lit(False))))
 
 
