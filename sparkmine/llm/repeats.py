@@ -25,6 +25,7 @@ HELD_ANCHORS, HELD_PLACES = 2_000_000, 150_000
 #: Groups of anchors for each shuffle partition.
 GROUPS_PER_PARTITION = 8
 _MIX = 0x9E3779B97F4A7C15
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def _sliding(values: np.ndarray, width: int, join) -> np.ndarray:
@@ -54,21 +55,27 @@ def _rolling(data: np.ndarray, width: int) -> np.ndarray:
     return (total ^ total >> np.uint64(31)) * np.uint64(_MIX)
 
 
-def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors of a text, and their hashes.
+def anchors(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """The anchors of some texts: text number, hash, and the first and last window that each stands for.
 
-    An anchor has the least hash of some window of ``length`` bytes, so equal windows
-    have the same anchors and every window has one.
+    The anchor of a window of ``length`` bytes is its place of least hash, the leftmost of
+    several, so equal windows have equal anchors at the same distance.  Windows are
+    numbered by the byte of their text that they start at.
     """
-    if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = _rolling(np.frombuffer(text, np.uint8), ANCHOR)
-    order = (hashes >> np.uint64(32)).astype(np.uint32)
-    width = length - ANCHOR + 1
-    least = _sliding(order, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint32)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == order)
-    return places, hashes[places]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    hashes = _rolling(np.frombuffer(b"".join(texts), np.uint8), ANCHOR)
+    if len(hashes) < length - ANCHOR + 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ranked = hashes & ~_LOW | np.arange(len(hashes), dtype=np.uint64)
+    place = (_sliding(ranked, length - ANCHOR + 1, np.minimum) & _LOW).astype(np.int64)
+    windows = np.maximum(sizes - length + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), windows)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    place = place[begins[owner] + start]
+    change = np.flatnonzero((np.diff(place) != 0) | (np.diff(owner) != 0))
+    first, last = np.append(0, change + 1)[:len(owner)], np.append(change, len(owner) - 1)[:len(owner)]
+    return owner[first], hashes[place[first]], start[first], start[last]
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -77,17 +84,36 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, 256).columns))
 
 
+def _some_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows whose second column is a text, in lists of about a megabyte."""
+    held, size = [], 0
+    for row in _rows(batches):
+        held.append(row)
+        size += len(row[1])
+        if size > 1_000_000:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _keys(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """What anchors meet by: a group in the upper half, 32 bits of the hash in the lower one."""
+    return (hashes >> np.uint64(32)) % np.uint64(groups) << np.uint64(32) | hashes & _LOW
+
+
 def _shared_anchors(docs: DataFrame, groups: int, length: int) -> DataFrame:
-    """Per document, hashes of anchors that stand in another document too (``doc``, ``hashes``).
+    """Per document, anchors that stand in another document too (``doc``, ``hashes``: 32 bits of each).
 
-    A task settles what its own documents share, and hands on one document per hash.
+    A task settles what its own documents share, and hands on one document per anchor.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         count = 0
-        for doc, text in _rows(batches):
-            hashes = np.unique(anchors(text or b"", length)[1])
-            held.append((hashes, np.full(len(hashes), doc)))
+        for rows in _some_texts(batches):
+            ids, texts = zip(*rows)
+            owner, hashes, _, _ = anchors(list(texts), length)
+            held.append((_keys(hashes, groups), np.array(ids, np.int64)[owner]))
             count += len(hashes)
             if count > HELD_ANCHORS:
                 yield from hand_on(held)
@@ -96,44 +122,50 @@ def _shared_anchors(docs: DataFrame, groups: int, length: int) -> DataFrame:
             yield from hand_on(held)
 
     def hand_on(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        hashes, docs_of = (np.concatenate(x) for x in zip(*held))
-        group = (hashes % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((docs_of, hashes, group))
-        hashes, docs_of, group = hashes[order], docs_of[order], group[order]
-        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        shared = ~first | np.concatenate([~first[1:], [False]])
-        cuts = np.searchsorted(group, np.arange(groups + 1))
-        for g in range(groups):
-            part = slice(cuts[g], cuts[g + 1])
-            one = first[part]
-            if one.any():
-                yield _packed(g, 0, hashes[part][one], docs_of[part][one])
-        doc_order = np.lexsort((hashes[shared], docs_of[shared]))
-        hashes, docs_of = hashes[shared][doc_order], docs_of[shared][doc_order]
-        for start in range(0, len(hashes), 50_000):
-            yield _packed(start % groups, 1, hashes[start:start + 50_000], docs_of[start:start + 50_000])
+        keys, docs_of = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((docs_of, keys))
+        keys, docs_of = keys[order], docs_of[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (docs_of[1:] != docs_of[:-1]))
+        keys, docs_of = keys[new], docs_of[new]
+        first = np.append(True, keys[1:] != keys[:-1])
+        shared = ~first | np.append(~first[1:], False)
+        cuts = np.searchsorted(keys[first], np.arange(groups + 1, dtype=np.uint64) << np.uint64(32))
+        lows, ones = (keys[first] & _LOW).astype(np.uint32), docs_of[first]
+        for group in np.flatnonzero(np.diff(cuts)).tolist():
+            part = slice(cuts[group], cuts[group + 1])
+            yield _packed(group, 0, lows[part], ones[part])
+        by_doc = np.argsort(docs_of[shared], kind="stable")
+        lows, ones = (keys[shared] & _LOW).astype(np.uint32)[by_doc], docs_of[shared][by_doc]
+        for start in range(0, len(lows), 50_000):
+            yield _packed(start // 50_000 % groups, 1, lows[start:start + 50_000], ones[start:start + 50_000])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
+        held, now, found, count = [], None, [], 0
         for group, known, hashes, docs_of in _rows(batches):
-            pair = np.frombuffer(hashes, np.uint64), _unpacked_ids(docs_of, len(hashes) // 8)
+            pair = np.frombuffer(hashes, np.uint32), _unpacked_ids(docs_of, len(hashes) // 4)
             if known:
-                yield from _by_document(*pair)
-                continue
-            if group != now:
-                yield from in_several(held)
-                held, now = [], group
-            held.append(pair)
-        yield from in_several(held)
-
-    def in_several(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        if held:
-            hashes, docs_of = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(hashes)
-            hashes, docs_of = hashes[order], docs_of[order]
-            same = hashes[1:] == hashes[:-1]
-            shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-            yield from _by_document(hashes[shared], docs_of[shared])
+                found.append(pair)
+                count += len(pair[0])
+            else:
+                if group != now:
+                    found.append(in_several(held))
+                    count += len(found[-1][0])
+                    held, now = [], group
+                held.append(pair)
+            if count > HELD_ANCHORS:
+                yield from _by_document(found)
+                found, count = [], 0
+        yield from _by_document([*found, in_several(held)])
+
+    def in_several(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        if not held:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        hashes, docs_of = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(hashes)
+        hashes, docs_of = hashes[order], docs_of[order]
+        same = hashes[1:] == hashes[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        return hashes[shared], docs_of[shared]
 
     packed = "part int, known int, hashes binary, docs binary"
     return (docs.mapInArrow(gather, packed).repartition("part").sortWithinPartitions("part")
@@ -141,56 +173,69 @@ def _shared_anchors(docs: DataFrame, groups: int, length: int) -> DataFrame:
 
 
 def _packed(group: int, known: int, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Ids are kept as distances from the least one, in four bytes if these do."""
+    """Ids are kept as distances from the least one, in as few bytes as these need."""
     least = ids.min()
     far = ids - least
-    short = far.astype(np.uint32 if far.max() < 1 << 32 else np.int64)
+    short = far.astype(np.min_scalar_type(far.max()))
     return pa.RecordBatch.from_pydict({
         "part": pa.array([group], pa.int32()), "known": pa.array([known], pa.int32()),
         "hashes": [hashes.tobytes()], "docs": [np.int64(least).tobytes() + short.tobytes()]})
 
 
 def _unpacked_ids(raw: bytes, count: int) -> np.ndarray:
-    width = np.uint32 if len(raw) == 8 + 4 * count else np.int64
+    width = f"u{(len(raw) - 8) // count}"
     return np.frombuffer(raw, np.int64, 1)[0] + np.frombuffer(raw, width, offset=8).astype(np.int64)
 
 
-def _by_document(hashes: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _by_document(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    hashes, ids = (np.concatenate(x) for x in zip(*found))
     if len(ids):
         order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-        offsets = pa.py_buffer((8 * np.append(starts, len(ids))).astype(np.int32).tobytes())
-        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(hashes.tobytes())])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[starts]), packed], ["doc", "hashes"])
+        yield _bytes_by_document(ids[order], hashes[order], "hashes")
+
+
+def _bytes_by_document(ids: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
+    """One row for each run of equal ids, with the bytes of its values."""
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    width = values.nbytes // len(ids)
+    offsets = pa.py_buffer((width * np.append(starts, len(ids))).astype(np.int32).tobytes())
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values.tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(ids[starts]), packed], ["doc", name])
+
+
+def _union(spans: np.ndarray) -> np.ndarray:
+    """Rows of document, start and end, sorted, with touching spans of a document joined."""
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    number = np.cumsum(np.append(0, np.diff(spans[:, 0]) != 0)) << 32
+    reach = np.maximum.accumulate(number + spans[:, 2])
+    first = np.flatnonzero(np.append(True, (number + spans[:, 1])[1:] > reach[:-1]))
+    last = np.append(first[1:], len(spans)) - 1
+    return np.column_stack([spans[first, 0], spans[first, 1], (reach - number)[last]])
 
 
 def _spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    doc, start, end = zip(*found)
-    return pa.RecordBatch.from_pydict({"doc": doc, "start": start, "end": end})
+    """One row per document, with starts and ends in four bytes each."""
+    spans = _union(np.array(found, np.int64))
+    return _bytes_by_document(spans[:, 0], spans[:, 1:].astype(np.int32), "spans")
 
 
 def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int) -> DataFrame:
-    """Spans (``doc``, ``start``, ``end``) that repeat strings of documents with smaller ids."""
-    reach = length - ANCHOR
-
+    """Packed spans (``doc``, ``spans``) that repeat strings of documents with smaller ids."""
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple[int, list[int], int]] = {}
         settled: list[tuple[int, int, int]] = []
-        for doc, text, lists in _rows(batches):
-            places, hashes = anchors(text, length)
-            wanted = np.isin(hashes, np.frombuffer(b"".join(lists), np.uint64))
-            own: dict[bytes, tuple[int, list[int], int]] = {}
-            for at, anchor in zip(places[wanted].tolist(), hashes[wanted].tolist()):
-                start = max(0, at - reach)
-                own.setdefault(text[start:at + length], (doc, [], anchor % groups))[1].append(start)
-            for string, mine in own.items():
-                other = held.setdefault(string, mine)
-                if other[0] != doc:
-                    # Of two documents with equal surroundings, the later one repeats all of them.
-                    late = max(mine, other)
-                    held[string] = min(mine, other)
-                    settled += [(late[0], s, s + len(string)) for s in late[1]]
+        for rows in _some_texts(batches):
+            ids, texts, lists = zip(*rows)
+            for n, own in enumerate(wanted_strings(texts, lists)):
+                doc = ids[n]
+                for string, (starts, part) in own.items():
+                    mine = doc, starts, part
+                    other = held.setdefault(string, mine)
+                    if other[0] != doc:
+                        # Of two documents with equal strings, the later one repeats all of them.
+                        late = max(mine, other)
+                        held[string] = min(mine, other)
+                        settled += [(late[0], s, s + len(string)) for s in late[1]]
             if len(settled) > HELD_PLACES:
                 yield _settled(settled, groups)
                 settled = []
@@ -201,30 +246,47 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
         if settled:
             yield _settled(settled, groups)
 
+    def wanted_strings(texts: tuple[bytes], lists: tuple[list[bytes]]) -> list[dict[bytes, tuple[list[int], int]]]:
+        """Per text, the strings that the windows of its shared anchors cover, with their starts and group."""
+        owner, hashes, first, last = anchors(list(texts), length)
+        shared = [np.frombuffer(b"".join(x), np.uint32) for x in lists]
+        number = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(x) for x in shared]) << np.uint64(32)
+        wanted = np.isin(owner.astype(np.uint64) << np.uint64(32) | hashes & _LOW, number | np.concatenate(shared))
+        group = (_keys(hashes[wanted], groups) >> np.uint64(32)).tolist()
+        found: list[dict[bytes, tuple[list[int], int]]] = [{} for _ in texts]
+        ends = last[wanted] + length
+        for n, start, end, part in zip(owner[wanted].tolist(), first[wanted].tolist(), ends.tolist(), group):
+            found[n].setdefault(texts[n][start:end], ([], part))[0].append(start)
+        return found
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
+        found: list[tuple[int, int, int]] = []
         for group, places in _rows(batches):
             strings, docs_of, starts = (c.to_pylist() for c in pa.ipc.open_stream(places).read_all().columns)
             if strings[0] is None:
-                yield _spans([(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])])
-                continue
-            if group != now:
-                yield from repeats_in(held)
-                held, now = [], group
-            held += zip(strings, docs_of, starts)
-        yield from repeats_in(held)
-
-    def repeats_in(held: list[tuple[bytes, int, list[int]]]) -> Iterator[pa.RecordBatch]:
-        found = [(held[i][1], s + at, s + at + size) for i, at, size in
-                 earlier_repeats([h[0] for h in held], [h[1] for h in held], length) for s in held[i][2]]
+                found += [(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])]
+            else:
+                if group != now:
+                    found += repeats_in(held)
+                    held, now = [], group
+                held += zip(strings, docs_of, starts)
+            if len(found) > HELD_ANCHORS:
+                yield _spans(found)
+                found = []
+        found += repeats_in(held)
         if found:
             yield _spans(found)
 
+    def repeats_in(held: list[tuple[bytes, int, list[int]]]) -> Iterator[tuple[int, int, int]]:
+        for i, at, size in earlier_repeats([h[0] for h in held], [h[1] for h in held], length):
+            yield from ((held[i][1], s + at, s + at + size) for s in held[i][2])
+
     lists = shared.groupBy("doc").agg(F.collect_list("hashes").alias("lists"))
     return (docs.join(lists, docs.id == lists.doc).select("id", "text", "lists")
             .mapInArrow(surround, "part int, places binary")
             .repartition("part").sortWithinPartitions("part")
-            .mapInArrow(compare, "doc long, start long, end long"))
+            .mapInArrow(compare, "doc long, spans binary"))
 
 
 def _places(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[pa.RecordBatch]:
@@ -237,9 +299,9 @@ def _places(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[pa.Record
 
 
 def _settled(spans: list[tuple[int, int, int]], groups: int) -> pa.RecordBatch:
-    """Finished spans travel with the rest, without strings."""
+    """Finished spans travel with the rest, joined and without strings."""
     by_doc: dict[int, list[int]] = {}
-    for doc, start, end in spans:
+    for doc, start, end in _union(np.array(spans, np.int64)).tolist():
         by_doc.setdefault(doc, []).extend((start, end))
     return _sent(spans[0][1] % groups, None, list(by_doc), list(by_doc.values()))
 
@@ -247,7 +309,7 @@ def _settled(spans: list[tuple[int, int, int]], groups: int) -> pa.RecordBatch:
 def _sent(part: int, strings: list[bytes] | None, docs: list[int], starts: list[list[int]]) -> pa.RecordBatch:
     table = pa.RecordBatch.from_arrays(
         [pa.array(strings or [None] * len(docs), pa.binary()), pa.array(docs, pa.int64()),
-         pa.array(starts, pa.list_(pa.int64()))], ["string", "doc", "starts"])
+         pa.array(starts, pa.list_(pa.int32()))], ["string", "doc", "starts"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(table)
@@ -327,7 +389,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = partitions * GROUPS_PER_PARTITION
     spans = _repeated_spans(docs, _shared_anchors(docs, groups, length), groups, length)
-    spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy("doc").agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -342,15 +404,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             .withColumnRenamed("id", key))
 
 
-def _without(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[dict]]:
-    merged: list[dict] = []
-    for span in sorted(spans or [], key=lambda s: s["start"]):
-        if merged and span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(dict(span))
-    edges = [0, *(e for s in merged for e in (s["start"], s["end"])), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), merged
+def _without(text: bytes, spans: list[bytes] | None) -> tuple[bytes, list[dict]]:
+    pairs = np.frombuffer(b"".join(spans or []), np.int32).reshape(-1, 2).astype(np.int64)
+    merged = _union(np.insert(pairs, 0, 0, axis=1))[:, 1:].tolist() if len(pairs) else []
+    edges = [0, *(edge for span in merged for edge in span), len(text)]
+    kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    return kept, [{"start": start, "end": end} for start, end in merged]
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
