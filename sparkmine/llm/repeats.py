@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkmine.sources.tables import read_table
 
 LENGTH = 50
-#: Bytes that an anchor is chosen by.
+#: Bytes whose hash decides where an anchor lies.
 ANCHOR = 16
 #: Anchors or surroundings that a task gathers before it hands them on.
 HELD_ANCHORS, HELD_PLACES = 2_000_000, 150_000
@@ -58,13 +58,14 @@ def _rolling(data: np.ndarray, width: int) -> np.ndarray:
 def anchors(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """The anchors of some texts: text number, hash, and the first and last window that each stands for.
 
-    The anchor of a window of ``length`` bytes is its place of least hash, the leftmost of
-    several, so equal windows have equal anchors at the same distance.  Windows are
-    numbered by the byte of their text that they start at.
+    The place of least hash in a window of ``length`` bytes, the leftmost of several, and the
+    longer side beside it make up the window's anchor, so equal windows have equal anchors at
+    the same distance.  Windows are numbered by the byte of their text that they start at.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
-    hashes = _rolling(np.frombuffer(b"".join(texts), np.uint8), ANCHOR)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes = _rolling(data, ANCHOR)
     if len(hashes) < length - ANCHOR + 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     ranked = hashes & ~_LOW | np.arange(len(hashes), dtype=np.uint64)
@@ -72,10 +73,13 @@ def anchors(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     windows = np.maximum(sizes - length + 1, 0)
     owner = np.repeat(np.arange(len(texts)), windows)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    place = place[begins[owner] + start]
+    window = begins[owner] + start
+    place = place[window]
+    side = (length - ANCHOR) // 2
+    place -= side * (place - window >= side)
     change = np.flatnonzero((np.diff(place) != 0) | (np.diff(owner) != 0))
     first, last = np.append(0, change + 1)[:len(owner)], np.append(change, len(owner) - 1)[:len(owner)]
-    return owner[first], hashes[place[first]], start[first], start[last]
+    return owner[first], _rolling(data, ANCHOR + side)[place[first]], start[first], start[last]
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -85,12 +89,12 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _some_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows whose second column is a text, in lists of about a megabyte."""
+    """Rows whose second column is a text, in short lists, whose arrays stay in the cache of a core."""
     held, size = [], 0
     for row in _rows(batches):
         held.append(row)
         size += len(row[1])
-        if size > 1_000_000:
+        if size > 100_000:
             yield held
             held, size = [], 0
     if held:
@@ -229,13 +233,7 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
             for n, own in enumerate(wanted_strings(texts, lists)):
                 doc = ids[n]
                 for string, (starts, part) in own.items():
-                    mine = doc, starts, part
-                    other = held.setdefault(string, mine)
-                    if other[0] != doc:
-                        # Of two documents with equal strings, the later one repeats all of them.
-                        late = max(mine, other)
-                        held[string] = min(mine, other)
-                        settled += [(late[0], s, s + len(string)) for s in late[1]]
+                    settled += _meet(held, string, (doc, starts, part))
             if len(settled) > HELD_PLACES:
                 yield _settled(settled, groups)
                 settled = []
@@ -260,17 +258,18 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
         return found
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
-        found: list[tuple[int, int, int]] = []
+        held: dict[bytes, tuple[int, list[int], int]] = {}
+        now, found = None, []
         for group, places in _rows(batches):
-            strings, docs_of, starts = (c.to_pylist() for c in pa.ipc.open_stream(places).read_all().columns)
+            strings, docs_of, starts = _received(places)
             if strings[0] is None:
                 found += [(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])]
             else:
                 if group != now:
                     found += repeats_in(held)
-                    held, now = [], group
-                held += zip(strings, docs_of, starts)
+                    held, now = {}, group
+                for string, doc, places_of in zip(strings, docs_of, starts):
+                    found += _meet(held, string, (doc, places_of, group))
             if len(found) > HELD_ANCHORS:
                 yield _spans(found)
                 found = []
@@ -278,9 +277,10 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
         if found:
             yield _spans(found)
 
-    def repeats_in(held: list[tuple[bytes, int, list[int]]]) -> Iterator[tuple[int, int, int]]:
-        for i, at, size in earlier_repeats([h[0] for h in held], [h[1] for h in held], length):
-            yield from ((held[i][1], s + at, s + at + size) for s in held[i][2])
+    def repeats_in(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[tuple[int, int, int]]:
+        owners = list(held.values())
+        for i, at, size in earlier_repeats(list(held), [doc for doc, _, _ in owners], length):
+            yield from ((owners[i][0], s + at, s + at + size) for s in owners[i][1])
 
     lists = shared.groupBy("doc").agg(F.collect_list("hashes").alias("lists"))
     return (docs.join(lists, docs.id == lists.doc).select("id", "text", "lists")
@@ -289,6 +289,19 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
             .mapInArrow(compare, "doc long, spans binary"))
 
 
+def _meet(held: dict[bytes, tuple[int, list[int], int]], string: bytes,
+          mine: tuple[int, list[int], int]) -> list[tuple[int, int, int]]:
+    """Hold a string for its smallest document; return the spans of a later one, which repeats all of it."""
+    other = held.setdefault(string, mine)
+    if other is mine:
+        return []
+    if other[0] == mine[0]:
+        held[string] = mine[0], other[1] + mine[1], mine[2]
+        return []
+    held[string], late = (mine, other) if mine[0] < other[0] else (other, mine)
+    return [(late[0], start, start + len(string)) for start in late[1]]
+
+
 def _places(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[pa.RecordBatch]:
     """The gathered strings, one compressed row for each part; neighbours in order share much."""
     by_part: dict[int, list[bytes]] = {}
@@ -316,6 +329,12 @@ def _sent(part: int, strings: list[bytes] | None, docs: list[int], starts: list[
     return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [sink.getvalue().to_pybytes()]})
 
 
+def _received(places: bytes) -> tuple[list[bytes | None], list[int], list[list[int]]]:
+    batch = pa.ipc.open_stream(places).read_next_batch()
+    cuts, flat = batch.column(2).offsets.to_pylist(), batch.column(2).values.to_pylist()
+    return batch.column(0).to_pylist(), batch.column(1).to_pylist(), [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def earlier_repeats(strings: list[bytes], docs: list[int], length: int) -> Iterator[tuple[int, int, int]]:
     """Maximal repeats of at least ``length`` bytes: (string number, offset, size) of each occurrence
     that another one in a document with a smaller id precedes.
