@@ -22,7 +22,7 @@ LENGTH = 50
 ANCHOR = 16
 #: Anchors or surroundings that a task gathers before it hands them on.
 HELD_ANCHORS, HELD_PLACES = 2_000_000, 150_000
-#: Groups of anchors for each shuffle partition.
+#: Groups of anchors within each shuffle partition; a task unpacks and compares one at a time.
 GROUPS_PER_PARTITION = 8
 _MIX = 0x9E3779B97F4A7C15
 _LOW = np.uint64(0xFFFFFFFF)
@@ -258,22 +258,30 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
         return found
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, tuple[int, list[int], int]] = {}
-        now, found = None, []
-        for group, places in _rows(batches):
-            strings, docs_of, starts = _received(places)
-            if strings[0] is None:
-                found += [(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])]
-            else:
-                if group != now:
-                    found += repeats_in(held)
-                    held, now = {}, group
+        now, waiting = None, []
+        for part, places in _rows(batches):
+            if part != now:
+                yield from repeats_of(waiting)
+                now, waiting = part, []
+            waiting.append(places)
+        yield from repeats_of(waiting)
+
+    def repeats_of(waiting: list[list[bytes | None]]) -> Iterator[pa.RecordBatch]:
+        """Unpack one group of a part at a time."""
+        found: list[tuple[int, int, int]] = []
+        for group in range(GROUPS_PER_PARTITION):
+            held: dict[bytes, tuple[int, list[int], int]] = {}
+            for packed in (places[group] for places in waiting if places[group]):
+                strings, docs_of, starts = _received(packed)
+                if strings[0] is None:
+                    found += [(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])]
+                    continue
                 for string, doc, places_of in zip(strings, docs_of, starts):
                     found += _meet(held, string, (doc, places_of, group))
+            found += repeats_in(held)
             if len(found) > HELD_ANCHORS:
                 yield _spans(found)
                 found = []
-        found += repeats_in(held)
         if found:
             yield _spans(found)
 
@@ -284,7 +292,7 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
 
     lists = shared.groupBy("doc").agg(F.collect_list("hashes").alias("lists"))
     return (docs.join(lists, docs.id == lists.doc).select("id", "text", "lists")
-            .mapInArrow(surround, "part int, places binary")
+            .mapInArrow(surround, "part int, places array<binary>")
             .repartition("part").sortWithinPartitions("part")
             .mapInArrow(compare, "doc long, spans binary"))
 
@@ -303,12 +311,14 @@ def _meet(held: dict[bytes, tuple[int, list[int], int]], string: bytes,
 
 
 def _places(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[pa.RecordBatch]:
-    """The gathered strings, one compressed row for each part; neighbours in order share much."""
-    by_part: dict[int, list[bytes]] = {}
+    """The gathered strings, one row for each part with its groups compressed; neighbours in order share much."""
+    by_part: dict[int, dict[int, list[bytes]]] = {}
     for string in sorted(held):
-        by_part.setdefault(held[string][2], []).append(string)
-    for part, strings in by_part.items():
-        yield _sent(part, strings, [held[s][0] for s in strings], [held[s][1] for s in strings])
+        part, group = divmod(held[string][2], GROUPS_PER_PARTITION)
+        by_part.setdefault(part, {}).setdefault(group, []).append(string)
+    for part, groups in by_part.items():
+        yield _sent(part, {group: _compressed(strings, [held[s][0] for s in strings], [held[s][1] for s in strings])
+                           for group, strings in groups.items()})
 
 
 def _settled(spans: list[tuple[int, int, int]], groups: int) -> pa.RecordBatch:
@@ -316,17 +326,24 @@ def _settled(spans: list[tuple[int, int, int]], groups: int) -> pa.RecordBatch:
     by_doc: dict[int, list[int]] = {}
     for doc, start, end in _union(np.array(spans, np.int64)).tolist():
         by_doc.setdefault(doc, []).extend((start, end))
-    return _sent(spans[0][1] % groups, None, list(by_doc), list(by_doc.values()))
+    part, group = divmod(spans[0][0] % groups, GROUPS_PER_PARTITION)
+    return _sent(part, {group: _compressed(None, list(by_doc), list(by_doc.values()))})
+
+
+def _sent(part: int, places: dict[int, bytes]) -> pa.RecordBatch:
+    every = [places.get(group) for group in range(GROUPS_PER_PARTITION)]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([every], pa.list_(pa.binary()))],
+                                      ["part", "places"])
 
 
-def _sent(part: int, strings: list[bytes] | None, docs: list[int], starts: list[list[int]]) -> pa.RecordBatch:
+def _compressed(strings: list[bytes] | None, docs: list[int], starts: list[list[int]]) -> bytes:
     table = pa.RecordBatch.from_arrays(
         [pa.array(strings or [None] * len(docs), pa.binary()), pa.array(docs, pa.int64()),
          pa.array(starts, pa.list_(pa.int32()))], ["string", "doc", "starts"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(table)
-    return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [sink.getvalue().to_pybytes()]})
+    return sink.getvalue().to_pybytes()
 
 
 def _received(places: bytes) -> tuple[list[bytes | None], list[int], list[list[int]]]:
@@ -407,7 +424,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = partitions * GROUPS_PER_PARTITION
-    spans = _repeated_spans(docs, _shared_anchors(docs, groups, length), groups, length)
+    spans = _repeated_spans(docs, _shared_anchors(docs, partitions, length), groups, length)
     spans = spans.groupBy("doc").agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
