@@ -98,6 +98,13 @@ def test_repeats_equal_all_windows(spark):
         assert sum(s.end - s.start for s in row.removed) == sum(gone)
 
 
+def test_repeats_in_empty_tables_and_repeated_rows(spark):
+    docs = _docs(spark, ["x y " * 30, "before " + "x y " * 30, "short"])
+    assert repeats.remove_repeats(docs.limit(0)).isEmpty()
+    kept = sorted((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(docs.union(docs)).collect())
+    assert kept == 2 * [(0, b"x y " * 30)] + 2 * [(1, b"before")] + 2 * [(2, b"short")]
+
+
 def test_personal_data_and_terms_that_give_it_away(spark):
     # Made-up addresses and numbers.
     texts = ["mail a.b@c.org_x@d.org now", "at 1.2.3.4 not 1.2.3.999", "card 4111 1111 1111 1111, not 4111 1111 1111 1112",
