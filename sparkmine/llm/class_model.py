@@ -1,7 +1,7 @@
 """A class-based word bigram model that scores texts.
 
-Exchange clustering puts the most frequent words into classes so that the classes
-of neighbouring words predict each other well.  A text's probability multiplies, per
+Exchange clustering puts all words that occur often enough into classes so that the
+classes of neighbouring words predict each other well.  A text's probability multiplies, per
 word, the chance of its class after the class before and of the word within its class.
 """
 
@@ -20,18 +20,22 @@ from sparkmine.config import ensure_checkpoint_dir
 from sparkmine.llm.texts import annotate
 from sparkmine.sources.tables import read_table
 
-#: The most frequent words, which exchange clustering puts into classes; all others share one class.
-CLASSED_WORDS = 2048
+#: Occurrences from which a word's neighbours tell its class; rarer words share one class.
+#: Every task holds the words that have a class of their own; the counts of the others are joined.
+MIN_COUNT = 10
 CLASSES = 32
 ROUNDS = 8
-#: Frequent words whose counts every task holds; those of rarer words are joined.
-HELD_WORDS = 150_000
-#: Distinct words or pairs that a task counts before it hands them on.
+#: Distinct words that a task counts before it hands them on.
 COUNTED = 400_000
+#: Words whose pairs a task counts at a time.
+PAIRED = 1 << 22
 #: Added to every count of one class after another.
 SMOOTHING = 0.5
 #: Words whose neighbours are kept in one row.
-_ROW_WORDS = 32
+_ROW_WORDS = 128
+#: A neighbour of a word: the word's place in its row, doubled, plus one if the neighbour comes after it.
+_PART = np.dtype([("side", "u1"), ("neighbour", "<i4"), ("n", "<i4")])
+_SUM = np.dtype([("side", "u1"), ("neighbour", "<i4"), ("n", "<i8")])
 #: The end of a text, a word of its own.
 END = b""
 #: Texts for training: all but one fold of so many.
@@ -74,80 +78,121 @@ def _with_context(ids: np.ndarray, classed: int, end: int) -> np.ndarray:
     return np.concatenate([[end], ids])[np.concatenate([[0], last[:-1]])]
 
 
-def neighbour_counts(docs: DataFrame, index: dict[bytes, int], text: str = "text") -> DataFrame:
-    """Counts of neighbours for the classed words, in packed rows of ``_ROW_WORDS`` words.
+def _row_count(size: int) -> int:
+    """Rows for the neighbours of ``size`` words; word ``w`` is in row ``w`` modulo their number."""
+    return -(-size // _ROW_WORDS)
 
-    A key holds the word's place in its row, whether the neighbour comes after it, and the neighbour.
-    """
-    size = len(index)
+
+def neighbour_counts(docs: DataFrame, index: dict[bytes, int], text: str = "text") -> DataFrame:
+    """How often each word stands before and after each classed word: per ``row`` of words, its ``cells``."""
+    size, rows = len(index), _row_count(len(index))
     width = size + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held, n = [], 0
         for raw in _texts(batches):
             ids = np.fromiter((index.get(w, size) for w in words(raw)), np.int64)
             held.append(_with_context(ids, size, index[END]) * width + ids)
-            if len(held) >= 8192:
-                yield from pack(held)
-                held = []
+            n += len(ids)
+            if n >= PAIRED:
+                yield pack(held)
+                held, n = [], 0
         if held:
-            yield from pack(held)
+            yield pack(held)
 
-    def pack(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
         pairs, n = np.unique(np.concatenate(held), return_counts=True)
         before, after = pairs // width, pairs % width
         back = after < size  # the shared class of other words keeps no neighbours of its own
         word = np.concatenate([before, after[back]])
-        key = np.concatenate([width + after, before[back]]) + word % _ROW_WORDS * 2 * width
-        yield from packed(word // _ROW_WORDS, key, np.concatenate([n, n[back]]))
-
-    def packed(row: np.ndarray, key: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        cells = np.empty(len(word), _PART)
+        cells["side"] = word // rows * 2
+        cells["side"][:len(before)] += 1
+        cells["neighbour"] = np.concatenate([after, before[back]])
+        cells["n"] = np.concatenate([n, n[back]])
+        row = word % rows
         order = np.argsort(row, kind="stable")
-        cuts = np.flatnonzero(np.diff(row[order])) + 1
-        for part in np.split(order, cuts):
-            yield pa.RecordBatch.from_pydict({"row": pa.array([row[part[0]]], pa.int32()),
-                                              "keys": [key[part].astype(np.int32).tobytes()],
-                                              "counts": [n[part].astype(np.int32).tobytes()]})
+        starts = np.flatnonzero(np.diff(row[order], prepend=-1))
+        ends = np.append(starts, len(row)) * _PART.itemsize
+        packed = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(cells[order].tobytes())])
+        return pa.RecordBatch.from_arrays([pa.array(row[order][starts], pa.int32()), packed.cast(pa.binary())],
+                                          ["row", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        now, parts = None, []
         for batch in batches:
-            for row, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                total = sums.setdefault(row, np.zeros(_ROW_WORDS * 2 * width, np.int64))
-                np.add.at(total, np.frombuffer(keys, np.int32), np.frombuffer(counts, np.int32))
-        for row, total in sums.items():
-            yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "counts": [total.tobytes()]})
-
-    return (docs.select(text).mapInArrow(count, "row int, keys binary, counts binary")
-            .repartition("row").mapInArrow(merge, "row int, counts binary"))
+            for row, cells in zip(*(c.to_pylist() for c in batch.columns)):
+                if row != now and parts:
+                    yield total(now, parts)
+                    parts = []
+                now = row
+                parts.append(cells)
+        if parts:
+            yield total(now, parts)
+
+    def total(row: int, parts: list[bytes]) -> pa.RecordBatch:
+        cells = np.frombuffer(b"".join(parts), _PART)
+        key = cells["side"].astype(np.int64) * width + cells["neighbour"]
+        order = np.argsort(key)
+        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+        sums = np.empty(len(starts), _SUM)
+        sums["side"], sums["neighbour"] = np.divmod(key[order][starts], width)
+        sums["n"] = np.add.reduceat(cells["n"][order], starts, dtype=np.int64)
+        return pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "cells": [sums.tobytes()]})
+
+    return (docs.select(text).mapInArrow(count, "row int, cells binary")
+            .repartition("row").sortWithinPartitions("row").mapInArrow(merge, "row int, cells binary"))
 
 
 def _sums_by_class(raw: bytes, classes: np.ndarray, total: int) -> np.ndarray:
     """Per word of a row: how often each class comes before it, and after it."""
-    counts = np.frombuffer(raw, np.int64).reshape(_ROW_WORDS * 2, -1)
-    member = np.zeros((len(classes), total))
-    member[np.arange(len(classes)), classes] = 1
-    return (counts @ member).reshape(_ROW_WORDS, 2, total)
+    cells = np.frombuffer(raw, _SUM)
+    at = cells["side"].astype(np.int64) * total + classes[cells["neighbour"]]
+    return np.bincount(at, cells["n"], _ROW_WORDS * 2 * total).reshape(_ROW_WORDS, 2, total)
 
 
 def _gain(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def _best_class(table: np.ndarray, before: np.ndarray, after: np.ndarray, now: int, choices: int) -> int:
-    """The class that makes the class table most likely once a word is moved there."""
-    table = table.copy()
-    table[:, now] -= before
-    table[now, :] -= after
-    table = np.maximum(table, 0)
-    rows = _gain(table + after) - _gain(table)
-    columns = _gain(table + before[:, None]) - _gain(table)
-    own = np.diag(table)
-    diagonal = _gain(own + after + before) - _gain(own)
-    value = rows.sum(1) - np.diag(rows) + columns.sum(0) - np.diag(columns) + diagonal
-    for margin, more in ((table.sum(1), after.sum()), (table.sum(0), before.sum())):
-        value -= _gain(margin + more) - _gain(margin)
-    return int(value[:choices].argmax())
+def _gains(table: np.ndarray, own: np.ndarray, other: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """Per word and class: what the cells of the class's row gain by the word's counts ``own``.
+
+    The word is first taken out of its class ``now``: ``own`` from that row, ``other`` from that column.
+    The cell of a class with itself is left out.
+    """
+    word, column = np.nonzero(own)
+    n = own[word, column][:, None]
+    cells = table.T[column]
+    cells[np.arange(len(word)), now[word]] -= n[:, 0]
+    home = column == now[word]
+    cells[home] -= other[word[home]]
+    cells = np.maximum(cells, 0)
+    gained = _gain(cells + n) - _gain(cells)
+    gained[np.arange(len(word)), column] = 0
+    sums = np.zeros(own.shape)
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    if len(starts):
+        sums[word[starts]] = np.add.reduceat(gained, starts)
+    return sums
+
+
+def _best_classes(table: np.ndarray, before: np.ndarray, after: np.ndarray, now: np.ndarray,
+                  choices: int) -> np.ndarray:
+    """For each word, the class that makes the class table most likely once the word is moved there."""
+    each = np.arange(len(now))
+    value = _gains(table, after, before, now) + _gains(table.T, before, after, now)
+    own = np.tile(np.diag(table), (len(now), 1))
+    own[each, now] -= before[each, now] + after[each, now]
+    own = np.maximum(own, 0)
+    value += _gain(own + after + before) - _gain(own)
+    for margin, mine in ((table.sum(1), after), (table.sum(0), before)):
+        n = mine.sum(1)
+        left = np.tile(margin, (len(now), 1))
+        left[each, now] -= n
+        value -= _gain(left + n[:, None]) - _gain(left)
+    return value[:, :choices].argmax(1)
 
 
 def exchange_classes(neighbours: DataFrame, size: int, choices: int = CLASSES,
@@ -156,43 +201,47 @@ def exchange_classes(neighbours: DataFrame, size: int, choices: int = CLASSES,
 
     In every round each half of the words in turn moves to the class that suits it best.
     """
-    classes = np.append(np.arange(size) % choices, choices)
+    classes = np.append(np.arange(size) % choices, choices).astype(np.int16)
+    rows = _row_count(size)
 
-    def table_and_moves(turn: int | None, table: np.ndarray | None) -> dict[int, bytes]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, moves = np.zeros((choices + 1, choices + 1)), []
-            for batch in batches:
-                for row, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                    for k, (before, after) in enumerate(_sums_by_class(raw, classes, choices + 1)):
-                        word = row * _ROW_WORDS + k
-                        if word >= size:
-                            break
-                        if table is None:
-                            part[classes[word]] += after
-                        elif word % 2 == turn:
-                            moves.append((word, _best_class(table, before, after, classes[word], choices)))
-            if table is None:
-                moves = list(enumerate(part.ravel()))
-            if moves:
-                at, value = zip(*moves)
-                yield pa.RecordBatch.from_pydict({"at": at, "value": np.array(value, float)})
-        return dict(neighbours.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value")).collect())
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                word = np.arange(row, size, rows)
+                found = _sums_by_class(raw, classes, choices + 1)[:len(word)]
+                yield word, found[:, 0], found[:, 1]
 
     def class_table() -> np.ndarray:
-        cells = table_and_moves(None, None)
-        return np.array([cells.get(i, 0.0) for i in range((choices + 1) ** 2)]).reshape(choices + 1, -1)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = np.zeros((choices + 1, choices + 1))
+            for word, _, after in sums(batches):
+                np.add.at(part, classes[word], after)
+            yield pa.RecordBatch.from_pydict({"at": np.arange(part.size), "value": part.ravel()})
+
+        cells = neighbours.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value")).collect()
+        return np.array([value for _, value in sorted(cells)]).reshape(choices + 1, -1)
+
+    def moves(turn: int, table: np.ndarray) -> pa.Table:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for word, before, after in sums(batches):
+                moving = word // rows % 2 == turn
+                best = _best_classes(table, before[moving], after[moving], classes[word[moving]], choices)
+                yield pa.RecordBatch.from_pydict({"word": pa.array(word[moving], pa.int32()),
+                                                  "best": pa.array(best, pa.int16())})
+
+        return neighbours.mapInArrow(run, "word int, best short").toArrow()
 
     table = class_table()
     for turn in range(rounds):
-        for word, best in table_and_moves(turn % 2, table).items():
-            classes[word] = int(best)
+        moved = moves(turn % 2, table)
+        classes[moved["word"].to_numpy()] = moved["best"].to_numpy()
         table = class_table()
     return classes, table
 
 
 @dataclass
 class ClassModel:
-    """Everything that scoring needs but the counts of rare words."""
+    """Everything that scoring needs but the counts of rare words: those in ``index`` have a class."""
 
     tokens: int
     types: int
@@ -205,51 +254,43 @@ class ClassModel:
     def held_part(self, text: bytes) -> tuple[int, int, float, float, list[tuple[bytes, int]]]:
         """Number of words, of held ones, their part of both scores, and the other words with their counts."""
         found = words(text)
-        ids = np.fromiter((self.index.get(w, -1) for w in found), np.int64, len(found))
-        rare = Counter(w for w, i in zip(found, ids.tolist()) if i < 0) if ids.min() < 0 else {}
         classed = len(self.classes) - 1
-        ids_or_other = np.where((ids >= 0) & (ids < classed), ids, classed)
-        context = _with_context(ids_or_other, classed, self.index.get(END, classed))
-        kinds = self.classes[ids_or_other]
-        held = ids >= 0
-        counts = self.counts[ids[held]]
-        score = self.follows[self.classes[context], kinds].sum() + self._within(ids_or_other[held], counts).sum()
+        ids = np.fromiter((self.index.get(w, classed) for w in found), np.int64, len(found))
+        held = ids < classed
+        rare = {} if held.all() else Counter(w for w, h in zip(found, held.tolist()) if not h)
+        context = self.classes[_with_context(ids, classed, self.index.get(END, classed))]
+        kinds, counts = self.classes[ids], self.counts[ids[held]]
+        score = self.follows[context, kinds].sum() + (np.log10(counts) - self.class_sizes[kinds[held]]).sum()
         base = np.log10(counts + 1).sum() - len(ids) * np.log10(self.tokens + self.types + 1)
         return len(ids), int(held.sum()), float(base), float(score), list(rare.items())
 
-    def _within(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Chance of a word in its class; the shared class gives unseen words the part of one more word."""
-        classed = len(self.classes) - 1
-        return np.where(ids < classed, np.log10(np.maximum(counts, 1)) - self.class_sizes[self.classes[ids]],
-                        np.log10(counts + 1) - self.other)
-
     def __post_init__(self) -> None:
         classed = len(self.classes) - 1
         sizes = np.bincount(self.classes[:classed], self.counts[:classed], len(self.follows))
         self.class_sizes = np.log10(np.maximum(sizes, 1))
 
 
-def fit(docs: DataFrame, counts: DataFrame, text: str = "text", classed: int = CLASSED_WORDS,
+def fit(docs: DataFrame, counts: DataFrame, text: str = "text", least: int = MIN_COUNT,
         choices: int = CLASSES) -> ClassModel:
-    """Learn classes and their order from the texts of ``docs``, whose ``word_counts`` are ``counts``."""
+    """Learn classes and their order from the texts of ``docs``, whose ``word_counts`` are ``counts``.
+
+    Words that occur ``least`` times get a class, as does the end of a text.
+    """
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("n").desc(), "word").limit(HELD_WORDS).toArrow()
-    found, numbers = top["word"].to_pylist(), top["n"].to_numpy().astype(float)
-    if END in found[classed:]:  # few, very long texts: the end still needs a class
-        at = found.index(END)
-        found[classed - 1], found[at] = found[at], found[classed - 1]
-        numbers[[classed - 1, at]] = numbers[[at, classed - 1]]
-    index = {w: i for i, w in enumerate(found)}
-    size = min(classed, len(found))
+    frequent = counts.where((F.col("n") >= least) | (F.octet_length("word") == 0)).select("word", "n").toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    numbers = frequent["n"].to_numpy().astype(float)
+    index = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
+    size = len(index)
     if not size:
         return ClassModel(0, 0, {}, np.zeros(1), np.array([0]), np.zeros((1, 1)), 0.0)
-    neighbours = neighbour_counts(docs, {w: index[w] for w in found[:size]}, text).checkpoint()
+    neighbours = neighbour_counts(docs, index, text).checkpoint()
     classes, table = exchange_classes(neighbours, size, choices)
     # Classes that lost all their words get no part of the chances.
     used = np.isin(np.arange(len(table)), classes)
     follows = np.where(used, table + SMOOTHING, 0)
     chances = np.log10(np.maximum(follows, 1e-300) / follows.sum(1, keepdims=True))
-    rest = tokens - numbers[:size].sum() + (types - size) + 1
+    rest = tokens - numbers.sum() + (types - size) + 1
     return ClassModel(tokens, types, index, numbers, classes, chances, float(np.log10(rest)))
 
 

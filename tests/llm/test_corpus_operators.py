@@ -165,6 +165,20 @@ def test_class_model_predicts_held_out_texts_better_than_single_words(spark):
     assert class_model.fit(empty, class_model.word_counts(empty)).tokens == 0
 
 
+def test_every_word_with_enough_occurrences_gets_a_class_of_its_kind(spark):
+    pick = random.Random(6)
+    kinds = [[f"{k}{i}" for i in range(1500)] * 20 for k in "ab"]
+    for kind in kinds:
+        pick.shuffle(kind)
+    # Words of one kind always follow those of the other.
+    pairs = [f"{a} {b}" for a, b in zip(*kinds)]
+    docs = _docs(spark, [" ".join(pairs[i:i + 100]) for i in range(0, len(pairs), 100)] + ["seldom"])
+    model = class_model.fit(docs, class_model.word_counts(docs).cache(), choices=4)
+    assert len(model.index) == 3001 and b"seldom" not in model.index
+    found = {k: {int(model.classes[i]) for w, i in model.index.items() if w[:1] == k} for k in (b"a", b"b")}
+    assert not found[b"a"] & found[b"b"]
+
+
 def test_quality_scores_separate_made_up_kinds(spark):
     pick = random.Random(4)
     good = [" ".join(pick.choices(["calm", "river", "stone", "green", "walk"], k=40)) for _ in range(120)]
