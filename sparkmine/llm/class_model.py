@@ -299,31 +299,32 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, key: str
     """Per document, log10 probabilities of its whole text under the model and under single word counts.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.  Null and empty
-    texts consist of their end alone.  Rows are told apart by ``key``, which must not repeat
-    with another text.
+    texts consist of their end alone.  Each row of ``docs`` gives one row, also if its ``key`` is null or repeats.
     """
     held = annotate(docs, "held", "n long, known long, base double, score double, "
                     "rare array<struct<word: binary, times: long>>",
                     lambda texts: ((*p[:4], [{"word": w, "times": n} for w, n in p[4]])
                                    for p in map(model.held_part, texts)), text, [key])
     # One pass over the texts: a document's own row and those of its rare words part afterwards.
-    rows = held.select(key, F.explode(F.concat(
+    numbered = held.withColumn("at", F.monotonically_increasing_id())
+    rows = numbered.select(F.struct("at", F.col(key).alias("key")).alias("doc"), F.explode(F.concat(
         F.array(F.struct(F.lit(None).cast("binary").alias("word"), F.lit(1).cast("long").alias("times"))),
         "held.rare")).alias("w"), F.struct("held.n", "held.known", "held.base", "held.score").alias("own"))
     # A document's own row looks for a word with a blank inside, which is never found and never common.
     own = F.col("w.word").isNull()
-    nowhere = F.concat(F.lit(" "), F.col(key).cast("string")).cast("binary")
-    rows = rows.select(key, F.coalesce("w.word", nowhere).alias("word"), F.when(~own, F.col("w.times")).alias("times"),
+    nowhere = F.concat(F.lit(" "), F.col("doc.at").cast("string")).cast("binary")
+    rows = rows.select("doc", F.coalesce("w.word", nowhere).alias("word"), F.when(~own, F.col("w.times")).alias("times"),
                        F.when(own, F.col("own")).alias("own"))
     seen = rows.join(counts, "word", "left")
     count = F.coalesce("n", F.lit(0))
     rare = F.col("times")
     share = rare * F.log10(count + 1)
-    return seen.groupBy(key).agg(
+    return seen.groupBy("doc").agg(
         F.max("own.n").alias("n_tokens"),
         (F.max("own.known") + F.coalesce(F.sum(F.when(count > 0, rare)), F.lit(0))).alias("n_known"),
         (F.max("own.base") + F.coalesce(F.sum(share), F.lit(0.0))).alias("base_score"),
-        (F.max("own.score") + F.coalesce(F.sum(share - rare * model.other), F.lit(0.0))).alias("score"))
+        (F.max("own.score") + F.coalesce(F.sum(share - rare * model.other), F.lit(0.0))).alias("score")
+    ).select(F.col("doc.key").alias(key), "n_tokens", "n_known", "base_score", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,6 +179,15 @@ def test_every_word_with_enough_occurrences_gets_a_class_of_its_kind(spark):
     assert not found[b"a"] & found[b"b"]
 
 
+def test_class_model_scores_each_of_repeated_rows(spark):
+    docs = _docs(spark, ["often " * 20 + "rare words", "often rare"])
+    counts = class_model.word_counts(docs).cache()
+    model = class_model.fit(docs, counts)
+    once = class_model.score_texts(docs, counts, model).collect()
+    twice = class_model.score_texts(docs.union(docs), counts, model).collect()
+    assert sorted(twice) == sorted(once + once)
+
+
 def test_quality_scores_separate_made_up_kinds(spark):
     pick = random.Random(4)
     good = [" ".join(pick.choices(["calm", "river", "stone", "green", "walk"], k=40)) for _ in range(120)]
