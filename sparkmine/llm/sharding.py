@@ -1,6 +1,7 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents start on shards by a hash of their ids.  In each round, documents of a
+A group that fills whole shards gets these for itself; its rest is a group like others.
+All other documents start on the remaining shards by a hash of their ids.  In each round, documents of a
 group ask to move to the shard that holds most of the group, and each shard
 lets in no more of them than it has room for.  A last step evens out the rest.
 """
@@ -26,18 +27,19 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
     """``docs`` with a ``shard`` and a gapless ``slot`` in it; shard sizes differ by one row at most.
 
     Documents with the same ``group`` are linked; those with a null group are linked with none.
-    Groups larger than a shard are split.  Repeated rows are placed like different ones.
+    Groups larger than a shard are split over as few shards as can hold them, but for a few rows that
+    even out the sizes.  Repeated rows are placed like different ones.
     Columns called ``shard`` or ``slot`` are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     # The caller's columns travel inside one, so that none can clash with those used here.
     others = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(F.struct(*others).alias("row"), F.col(key).alias("key"), F.col(group).alias("group"),
-                         F.pmod(F.xxhash64(key), shards).cast("int").alias("shard")).checkpoint()
+    placed = docs.select(F.struct(*others).alias("row"), F.col(key).alias("key"), F.col(group).alias("group")).checkpoint()
     key, group = "key", "group"
     total = placed.count()
+    placed = _start(placed, key, group, shards, total)
     for step in range(rounds):
-        asked = _wishes(placed, group, total / shards)
+        asked = _wishes(placed, group)
         asks = F.col("wish") != F.col("shard")
         flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
         out = flows.groupBy("shard").agg(F.sum("n").alias("size"),
@@ -54,21 +56,32 @@ def assign_shards(docs: DataFrame, key: str, group: str, shards: int = SHARDS,
     return _even_out(placed, key, group, shards, total).select("row.*", "shard", "slot")
 
 
-def _wishes(placed: DataFrame, group: str, fits: float) -> DataFrame:
-    """Each row with the shard that holds most of its group, and whether the group is ``too_large`` for one.
-
-    Rows without links, or of such a group, wish to stay.
-    """
-    placed = placed.drop("too_large")
+def _start(placed: DataFrame, key: str, group: str, shards: int, total: int) -> DataFrame:
+    """The first ``shard`` of each row; a ``group`` larger than a shard becomes parts of a shard's size and a rest."""
+    sizes = placed.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("of")).agg(F.count("*").alias("n"))
+    # At most as many groups as there are shards fill one.
+    large = (sizes.where(F.col("n") * shards > total)
+             .select("of", (F.col("n") * shards / total).alias("needs")).withColumn("whole", F.floor("needs")))
+    before = Window.orderBy("whole", F.xxhash64("of"), "of").rowsBetween(Window.unboundedPreceding, -1)
+    large = large.withColumn("first", F.coalesce(F.sum("whole").over(before), F.lit(0))).checkpoint()
+    taken = large.agg(F.coalesce(F.sum("whole"), F.lit(0))).first()[0]
+    place = F.pmod(F.xxhash64(key, F.lit("part")), 1 << 30) / float(1 << 30)
+    part = F.floor(place * F.col("needs"))
+    others = taken + F.pmod(F.xxhash64(key), max(shards - taken, 1))
+    return (placed.join(F.broadcast(large), F.col(group) == F.col("of"), "left")
+            .withColumn("shard", F.when(part < F.col("whole"), F.col("first") + part).otherwise(others).cast("int"))
+            .withColumn(group, F.when(F.col(group).isNotNull(), F.struct(group, part.alias("part"))))
+            .drop("of", "needs", "whole", "first"))
+
+
+def _wishes(placed: DataFrame, group: str) -> DataFrame:
+    """Each row with the shard that holds most of its group as its ``wish``; rows without links wish to stay."""
     held = (placed.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("of"), "shard")
             .agg(F.count("*").alias("n")))
     most = held.groupBy("of").agg(
         F.max_by("shard", F.struct("n", F.xxhash64("of", "shard"))).alias("most"), F.sum("n").alias("n"))
-    most = most.where("n > 1").select("of", "most", (F.col("n") > fits).alias("too_large"))
-    return (placed.join(most, F.col(group) == F.col("of"), "left")
-            .withColumn("wish", F.when(F.col("too_large"), F.col("shard")).otherwise(F.coalesce("most", "shard")))
-            .drop("of", "most")
-            .withColumn("too_large", F.coalesce("too_large", F.lit(False))))
+    return (placed.join(most.where("n > 1").select("of", "most"), F.col(group) == F.col("of"), "left")
+            .withColumn("wish", F.coalesce("most", "shard")).drop("of", "most"))
 
 
 def _even_out(placed: DataFrame, key: str, group: str, shards: int, total: int) -> DataFrame:
@@ -76,8 +89,8 @@ def _even_out(placed: DataFrame, key: str, group: str, shards: int, total: int)
     def cell(column: Column) -> Column:
         return F.pmod(F.xxhash64(column), CELLS)
 
-    # Rows beyond the quota are the last ones: unlinked, or of groups that no shard can hold whole.
-    placed = placed.withColumn("cell", F.struct((F.col(group).isNull() | F.col("too_large")).alias("free"),
+    # Rows beyond the quota are the last ones, unlinked if there are any.
+    placed = placed.withColumn("cell", F.struct(F.col(group).isNull().alias("free"),
                                                 cell(F.col(group)).alias("g"),
                                                 cell(F.col(key)).alias("k")))
     cells = placed.groupBy("shard", "cell").agg(F.count("*").alias("n"))

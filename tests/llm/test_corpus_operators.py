@@ -151,6 +151,16 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sum(len(v) > 1 for k, v in groups.items() if k and k != "hot") <= 10
 
 
+@pytest.mark.parametrize("hot, needed", [(2700, 6), (520, 2)])
+def test_groups_larger_than_a_shard_fill_few_shards(spark, hot, needed):
+    rows = [(i, "hot" if i < hot else f"g{i // 4}") for i in range(8000)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "id long, of string"), "id", "of", 16).collect()
+    sizes = [sum(r.shard == s for r in placed) for s in range(16)]
+    assert sizes == [500] * 16
+    held = sorted((sum(r.shard == s and r.of == "hot" for r in placed) for s in range(16)), reverse=True)
+    assert sum(held[:needed]) > 0.95 * hot
+
+
 def test_class_model_predicts_held_out_texts_better_than_single_words(spark):
     pick = random.Random(1)
     kinds = [[f"{k}{i}" for i in range(30)] for k in "abc"]
