@@ -116,18 +116,21 @@ def _surroundings(text: Column, span: Column) -> Column:
 def telling_terms(found: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Pairs (``key``, ``term``): the documents in which a term stands that gives personal data away.
 
-    ``found`` has ``key``, ``entity`` and ``near``, the words around each piece of personal data.
+    ``found`` has ``row``, a number for each row of ``docs``, ``entity`` and ``near``, the words around each
+    piece of personal data.
     """
-    beside = found.select(key, "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
-    pairs = (beside.groupBy("entity", "term", "context").agg(F.approx_count_distinct(key).alias("docs"))
-             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("together"))
-             .where(F.col("contexts") >= MIN_CONTEXTS).checkpoint())
+    beside = found.select("row", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
+    contexts = (beside.select("entity", "term", "context").distinct()
+                .groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS))
+    pairs = (beside.select("entity", "term", "row").distinct()
+             .groupBy("entity", "term").agg(F.count("*").alias("together"))
+             .join(contexts, ["entity", "term"]).checkpoint())
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}@]+"))
     holders = docs.select(key, F.explode(words).alias("term"))
     with_term = holders.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = found.select(key, "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    with_entity = found.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = docs.count()
-    told = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
+    told = F.col("together") / F.col("with_term")
     telling = (with_term.join(pairs, "term").join(with_entity, "entity")
                .where((-F.log2(told) <= MAX_BITS_LEFT)
                       & (F.log2(told * total / F.col("with_entity")) >= MIN_BITS_TOLD))
@@ -148,7 +151,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.concat(s["kind"].cast("string"), F.lit(":"), F.lower(s["value"])).alias("entity"),
         _surroundings(F.col("text"), s).alias("near"))).alias("spans")).checkpoint()
-    found = spans.select(key, F.explode("spans").alias("s")).select(key, "s.entity", "s.near")
+    found = (spans.select(F.monotonically_increasing_id().alias("row"), "spans")
+             .select("row", F.explode("spans").alias("s")).select("row", "s.entity", "s.near"))
     terms = telling_terms(found, docs, key, "text").groupBy(key).agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}@])"))
     marked = docs.dropDuplicates([key]) if _repeats(spans, key) else docs

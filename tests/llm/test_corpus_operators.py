@@ -123,6 +123,14 @@ def test_personal_data_and_terms_that_give_it_away(spark):
     assert not re.search("zorblax|ann@", masked[13]) and masked[20] == "plain words"
 
 
+def test_a_word_often_beside_an_address_in_one_text_is_no_telling_term(spark):
+    # A made-up address.
+    texts = [" ".join(f"gateway 10.1.2.3 {a}{b}x" for a in "abcdefgh" for b in "abcdefgh")]
+    texts += ["the gateway is open"] * 100 + ["plain words"] * 200
+    found = sanitising.find_personal_data(_docs(spark, texts)).where("doc_id between 1 and 100")
+    assert found.where(F.size("spans") > 0).isEmpty()
+
+
 @pytest.mark.parametrize("dimensions", [1, 4])
 def test_products_equal_all_products(spark, dimensions):
     random_ = np.random.default_rng(2)
