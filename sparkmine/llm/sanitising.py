@@ -28,8 +28,9 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: Words on either side of personal data that may give it away.
 CONTEXT_WORDS = 4
-#: Different surroundings in which a word must stand beside the same personal data.
-MIN_CONTEXTS = 3
+#: Documents with a word, but without the personal data, that are added to its counts: chance weighs
+#: most on rare words, yet one that stands in a single document, beside the data, still tells enough.
+UNSEEN = 0.5
 #: A word tells too much if it leaves at most so many bits open about whose data it stands beside ...
 MAX_BITS_LEFT = 1.0
 #: ... and tells at least so many.
@@ -119,18 +120,14 @@ def telling_terms(found: DataFrame, docs: DataFrame, key: str, text: str) -> Dat
     ``found`` has ``row``, a number for each row of ``docs``, ``entity`` and ``near``, the words around each
     piece of personal data.
     """
-    beside = found.select("row", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
-    contexts = (beside.select("entity", "term", "context").distinct()
-                .groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS))
-    pairs = (beside.select("entity", "term", "row").distinct()
-             .groupBy("entity", "term").agg(F.count("*").alias("together"))
-             .join(contexts, ["entity", "term"]).checkpoint())
+    pairs = (found.select("row", "entity", F.explode("near").alias("term")).distinct()
+             .groupBy("entity", "term").agg(F.count("*").alias("together")).checkpoint())
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}@]+"))
     holders = docs.select(key, F.explode(words).alias("term"))
     with_term = holders.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = found.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = docs.count()
-    told = F.col("together") / F.col("with_term")
+    told = F.col("together") / (F.col("with_term") + UNSEEN)
     telling = (with_term.join(pairs, "term").join(with_entity, "entity")
                .where((-F.log2(told) <= MAX_BITS_LEFT)
                       & (F.log2(told * total / F.col("with_entity")) >= MIN_BITS_TOLD))

@@ -110,6 +110,7 @@ def test_personal_data_and_terms_that_give_it_away(spark):
     texts = ["mail a.b@c.org_x@d.org now", "at 1.2.3.4 not 1.2.3.999", "card 4111 1111 1111 1111, not 4111 1111 1111 1112",
              "call +49 (30) 1234-567 or +1 2", "7" * 20_000, *ODD]
     texts += [f"{w} zorblax ann@host.org {w}er end" for w in ("one", "two", "six", "ten")] + ["plain words"] * 200
+    texts += ["mail now at not card call or"] * 20  # words that stand in many texts tell nothing
     docs = _docs(spark, texts)
     found = {r.doc_id: [(sanitising.KINDS[s.kind], texts[r.doc_id][s.start:s.end]) for s in r.spans]
              for r in sanitising.find_personal_data(docs).collect()}
@@ -123,6 +124,13 @@ def test_personal_data_and_terms_that_give_it_away(spark):
     assert not re.search("zorblax|ann@", masked[13]) and masked[20] == "plain words"
 
 
+def test_a_name_beside_an_address_in_a_single_text_is_masked(spark):
+    # A made-up name and address.
+    docs = _docs(spark, ["write to zorblax at zb@host.org today", *["write to us at noon today"] * 200])
+    masked = sanitising.mask_personal_data(docs).where("doc_id < 2").orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["write to <TERM> at <EMAIL> today", "write to us at noon today"]
+
+
 def test_a_word_often_beside_an_address_in_one_text_is_no_telling_term(spark):
     # A made-up address.
     texts = [" ".join(f"gateway 10.1.2.3 {a}{b}x" for a in "abcdefgh" for b in "abcdefgh")]
