@@ -227,27 +227,32 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
     component is the smallest ``key`` (an integer column) reachable over links, the
     document's own included.  Texts without words, null ones too, share the fingerprint
     zero and are linked like any others.  Repeated rows stay, each with its component.
+    Rows without a ``key`` are linked with none and have a null component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = annotate(docs, "found", "code long",
                       lambda texts: ((fingerprint(t, size),) for t in texts), text, [key])
     codes = hashed.select(F.col(key).alias("id"), "found.code").checkpoint()
-    first = codes.groupBy("code").agg(F.min("id").alias("id")).checkpoint()
+    first = codes.where("id IS NOT NULL").groupBy("code").agg(F.min("id").alias("id")).checkpoint()
     parts = connected_components(near_links(first, distance))
     least = (first.join(parts, first.id == parts.node, "left")
              .select("code", F.coalesce("component", "id").alias("component")))
-    return codes.join(least, "code").select(
-        F.col("id").alias(key), F.col("code").alias("fingerprint"), "component")
+    return codes.join(least, "code", "left").select(
+        F.col("id").alias(key), F.col("code").alias("fingerprint"),
+        F.when(F.col("id").isNotNull(), F.col("component")).alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = SHINGLE_WORDS,
                          distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest ``key``."""
+    """``docs`` with one document of each group of near duplicates, the one with the smallest ``key``.
+
+    Rows without a ``key`` all stay.
+    """
     found = near_duplicates(docs, text, key, size, distance)
     first = found.where(F.col(key) == F.col("component")).groupBy(key).agg(F.count("*").alias("n"))
     kept = docs.join(first.select(key), key, "left_semi")
     unique = first.where("n > 1").isEmpty()
-    return kept if unique else kept.dropDuplicates([key])
+    return (kept if unique else kept.dropDuplicates([key])).union(docs.where(F.col(key).isNull()))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [rows[i].component for i in range(len(texts))] == component
 
 
+def test_near_duplicates_keep_rows_without_a_key(spark):
+    rows = [(1, "same text"), (2, "same text"), (None, "same text"), (None, "quite another one")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
