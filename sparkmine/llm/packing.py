@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sparkmine.config import ensure_checkpoint_dir
 from sparkmine.llm.texts import TEXTS_PER_CALL
@@ -30,8 +30,10 @@ MAX_TOKENS = 2048
 END_ID = 1
 #: Stretches of text between spaces that a task remembers before it starts afresh.
 MEMORY_STRETCHES = 1_500_000
-#: How the vocabulary's file cuts lower-case text into words, as far as printable ASCII goes.
-_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Stretches of visible ASCII and the accented letters of western European languages.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+#: How the vocabulary's file cuts such a stretch into words, once it is in lower case.
+_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -44,9 +46,11 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.model = tokenizer.model
+        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = _packed([t.id for t in self.model.tokenize(word)])
+        spelt = word if word.isascii() else self.spell(word)[0][0]
+        self[word] = ids = _packed([t.id for t in self.model.tokenize(spelt)])
         return ids
 
 
@@ -54,7 +58,7 @@ class StretchEncoder(dict):
     """Stretches of text without spaces -> packed token ids, for a tokenizer that drops white space.
 
     Plain stretches are put together from their words; those with special tokens or
-    characters beyond printable ASCII go through the whole tokenizer.
+    other characters go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -65,7 +69,7 @@ class StretchEncoder(dict):
         self.words = _Words(self.tokenizer)
 
     def __missing__(self, stretch: str) -> bytes:
-        if stretch.isascii() and stretch.isprintable() and "<|" not in stretch:
+        if _PLAIN.fullmatch(stretch) and "<|" not in stretch:
             ids = b"".join(map(self.words.__getitem__, _WORDS.findall(stretch.lower())))
         else:
             ids = _packed(self.tokenizer.encode(stretch, add_special_tokens=False).ids)
