@@ -80,8 +80,8 @@ def with_row_index(df: DataFrame, order_by: str, out: str = "row_index",
     """
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or spark.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(parts, order_by)
+    # Without a number, Spark deals as many partitions as the data needs, up to its shuffle setting.
+    ranged = (df.repartitionByRange(*[num_partitions] if num_partitions else [], order_by)
                 .sortWithinPartitions(order_by)
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint())
@@ -96,3 +96,10 @@ def with_row_index(df: DataFrame, order_by: str, out: str = "row_index",
     return (ranged.join(F.broadcast(offsets), "_part")
                   .withColumn(out, F.col("_offset") + F.col("_pos"))
                   .drop("_part", "_pos", "_offset"))
+
+
+def with_rank_in_group(df: DataFrame, group: str, order: list[str | Column], out: str = "rank") -> DataFrame:
+    """Add each row's place in its ``group``, from 1 in ``order``; a group may be spread over many tasks."""
+    indexed = with_row_index(df.withColumn("_order", F.struct(group, *order)), "_order", out="_index").drop("_order")
+    first = indexed.groupBy(group).agg(F.min("_index").alias("_first"))
+    return indexed.join(first, group).withColumn(out, F.col("_index") - F.col("_first") + 1).drop("_index", "_first")

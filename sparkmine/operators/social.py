@@ -134,3 +134,15 @@ def first_deliveries(feed: DataFrame, columns: tuple[str, ...] = (
     return (feed.groupBy("line").agg(first)
                 .select(*[F.col(f"first.{c}") if c != "line" else F.col("line")
                           for c in columns]))
+
+
+def mentions(tweets: DataFrame) -> DataFrame:
+    """Who mentions whom, as distinct ``src`` and ``dst`` names, trimmed and in lower case.
+
+    ``tweets`` has ``user`` and ``text``.  A piece of the text that starts with ``@`` mentions the
+    user named by the rest of it; users don't mention themselves.
+    """
+    pieces = F.filter(split_keep_empty("text", TWEET_DELIMITERS), lambda t: t.startswith("@"))
+    names = tweets.select("user", F.explode(pieces).alias("piece")).selectExpr("user AS src", "substring(piece, 2) AS dst")
+    named = names.select(normalized_user("src").alias("src"), normalized_user("dst").alias("dst"))
+    return named.where("src <> '' AND dst <> '' AND src <> dst").distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.config import run_path
-from sparkmine.operators import graph, sketches
+from sparkmine.operators import communities, components, graph, sketches, suggestions
 from sparkmine.operators.relational import top_k
 from sparkmine.sources.edges import quarantined_edges
 from sparkmine.sources.edges import scan_edges as parse_edges
@@ -136,6 +136,21 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("quantile", F.col("value").cast("long").alias("degree"))
 
 
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node with the smallest node id that a path of links joins to it."""
+    return components.connected_components(_simple(spark, data_dir))
+
+
+def detect_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node with its community, a group of nodes with many links among them."""
+    return communities.detect_communities(_simple(spark, data_dir))
+
+
+def suggest_links(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every node, the ``k`` unlinked nodes with which it shares the most neighbours."""
+    return suggestions.suggest_links(_simple_once(spark, data_dir), k)
+
+
 # ---------------------------------------------------------------- SQL statements
 
 GRAPH_SQL = r"""
@@ -198,3 +213,16 @@ SELECT count(*)::BIGINT AS nodes,
             ELSE sum(triangles)::DOUBLE / sum((degree * (degree - 1)) / 2)::DOUBLE END AS transitivity,
        coalesce(avg(coefficient), 0.0) AS mean_coefficient
 FROM coefficients"""
+SUGGEST_LINKS_SQL = GRAPH_SQL + """, shared AS (
+  SELECT a.node AS node, b.neighbor AS suggestion, count(*)::BIGINT AS shared
+  FROM sym a JOIN sym b ON a.neighbor = b.node WHERE a.node <> b.neighbor GROUP BY ALL
+)
+SELECT node, suggestion, shared FROM shared s
+WHERE NOT EXISTS (SELECT 1 FROM sym WHERE sym.node = s.node AND sym.neighbor = s.suggestion)
+QUALIFY row_number() OVER (PARTITION BY node ORDER BY shared DESC, suggestion) <= 10"""
+CONNECTED_COMPONENTS_SQL = GRAPH_SQL.replace("WITH edge_parts", "WITH RECURSIVE edge_parts") + """, reached AS (
+  SELECT node, node AS origin FROM deg
+  UNION
+  SELECT s.neighbor, r.origin FROM reached r JOIN sym s ON s.node = r.node WHERE s.neighbor > r.origin
+)
+SELECT node, min(origin) AS component FROM reached GROUP BY node"""

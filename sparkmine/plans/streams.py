@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.config import is_single_file, state_path
+from sparkmine.config import is_single_file, run_path, state_path
 from sparkmine.sources.tables import table_path
 from sparkmine.streaming import feed as streams
+from sparkmine.streaming.sinks import compact
 from sparkmine.plans import tweets
 
 
@@ -61,6 +62,34 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str,
     return streams.read_counts(spark, table, ["hashtag"])
 
 
+def _in_files(spark: SparkSession, data_dir: str, files: int) -> str:
+    """A folder with the feed in at least ``files`` files, rising by ``msg_id``: its own if it has that many."""
+    path = table_path(data_dir, "tweet_feed")
+    feed = spark.read.parquet(path)
+    if len(feed.inputFiles()) >= files:
+        return path
+    landed = run_path(spark, "landed_feed")
+    feed.repartitionByRange(files, "msg_id").write.parquet(landed)
+    return landed
+
+
+def compact_stream_counts(spark: SparkSession, data_dir: str, batches: int = 4, compact_every: int = 2) -> DataFrame:
+    """Running counts per user and per hashtag, compacted as the stream goes on and once more at its end.
+
+    The feed is read in about ``batches`` batches, whatever its size; a feed in fewer files is dealt out first.
+    """
+    source = _in_files(spark, data_dir, batches)
+    files = len(spark.read.parquet(source).inputFiles())
+    base, kinds = run_path(spark, "compact_stream_counts"), []
+    for kind, job in (("user", streams.user_counts), ("hashtag", streams.hashtag_counts)):
+        table = f"{base}/{kind}/table"
+        feed = streams.read_feed_stream(spark, source, None, -(-files // batches))
+        streams.run_upsert(job(feed), table, f"{base}/{kind}/checkpoint", [kind], compact_every)
+        compact(spark, table, [kind])
+        kinds.append(streams.read_counts(spark, table, [kind]).select(F.lit(kind).alias("kind"), F.col(kind).alias("value"), "n"))
+    return kinds[0].union(kinds[1])
+
+
 def stream_hourly_hashtags(spark: SparkSession, data_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Hashtag counts per hour of tweet creation, however late they land."""
@@ -103,3 +132,6 @@ STREAM_DEDUPE_FEED_SQL = """
 SELECT msg_id, landed_at, line FROM (
   SELECT *, row_number() OVER (PARTITION BY line ORDER BY msg_id) AS r FROM tweet_feed)
 WHERE r = 1"""
+COMPACT_STREAM_COUNTS_SQL = f"""
+SELECT 'user' AS kind, "user" AS value, n FROM ({STREAM_USER_COUNTS_SQL})
+UNION ALL SELECT 'hashtag', hashtag, n FROM ({STREAM_HASHTAG_COUNTS_SQL})"""

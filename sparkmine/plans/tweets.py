@@ -9,13 +9,15 @@ job of the same name returns; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmine.config import run_path
 from sparkmine.operators import social, sketches
+from sparkmine.operators.influence import page_rank
 from sparkmine.sources.sinks import read_lines, write_report, write_table, write_tsv
 from sparkmine.sources.tables import read_table
 from sparkmine.functions.strings import split_quoted
-from sparkmine.sources.tweets import (created_at, feed_user, feed_user_text, scan_quoted_feed,
+from sparkmine.sources.tweets import (created_at, feed_text, feed_user, feed_user_text, scan_quoted_feed,
                                       scan_retweets)
 
 
@@ -63,8 +65,6 @@ def tweet_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines per user value and UTC creation day; lines without a valid time are skipped."""
-    from pyspark.sql import functions as F
-
     split = _feed(spark, data_dir).select(split_quoted("line").alias("_fields"))
     # A valid creation time is a UTC 'YYYY-MM-DD HH:MM:SS'; its first ten characters are the day.
     day = F.when(created_at("_fields").isNotNull(),
@@ -156,6 +156,18 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct(_texts(spark, data_dir, keep=()), "user", 0.005, "users")
 
 
+def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every user who mentions or is mentioned, with the number of users who mention them."""
+    whole = scan_quoted_feed(_feed(spark, data_dir), keep=()).where("size(fields) >= 7")
+    links = social.mentions(whole.select(feed_user("fields").alias("user"), feed_text("fields").alias("text")))
+    path = run_path(spark, "mentions")
+    write_table(links, path)
+    links = spark.read.parquet(path)
+    named = links.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("mentioned_by"))
+    return page_rank(links).join(named, "node", "left").select(
+        F.col("node").alias("user"), "score", F.coalesce("mentioned_by", F.lit(0)).cast("long").alias("mentioned_by"))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 # The feed's quote-aware fields, user and text.  A comma after piece i splits

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmine.config import run_path
+
 
 def tsv_line(*cols) -> F.Column:
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]
@@ -75,6 +77,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of ``job`` and read back.
+
+    For the rounds of iterated jobs.  The plan starts afresh, as after a checkpoint, and Spark knows
+    the table's true size; after a checkpoint it goes on multiplying estimates from round to
+    round, until planning takes longer than running.
+    """
+    path = run_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def coordinate_rows(centroids: DataFrame, vector: str = "centroid",
                     keys: tuple[str, ...] = ("cluster",)) -> DataFrame:
     """One row per vector element: ``keys``, ``dim`` (0-based) and ``value``."""

@@ -116,11 +116,15 @@ def run_per_batch(stream: DataFrame, table: str, checkpoint: str, job) -> Stream
     return q
 
 
-def run_upsert(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Process everything available, upserting changed aggregates into ``table``, then stop."""
+def run_upsert(stream: DataFrame, table: str, checkpoint: str, keys: list[str] | None = None,
+               compact_every: int | None = None) -> StreamingQuery:
+    """Process everything available, upserting changed aggregates into ``table``, then stop.
+
+    With ``compact_every``, the table of rows with these ``keys`` is compacted after every so many batches.
+    """
     q = (stream.writeStream.outputMode("update")
                .option("checkpointLocation", checkpoint)
-               .foreachBatch(upsert_log_writer(table))
+               .foreachBatch(upsert_log_writer(table, keys, compact_every))
                .trigger(availableNow=True).start())
     q.awaitTermination()
     return q
