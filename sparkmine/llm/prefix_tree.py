@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.config import ensure_checkpoint_dir
+from sparkmine.sources.sinks import stored
 
 #: Characters of a text that decide which task sorts it; texts that agree so far meet in one task.
 _SORT_CHARACTERS = 64
@@ -148,7 +149,7 @@ def subtree_totals(nodes: DataFrame, **values: Column) -> DataFrame:
     own = own.withColumn("up", F.when(F.col("parent_conv_id").isNotNull(), link))
     children = own.where("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(
         F.count("*").alias("n_children"), F.bit_xor("id.c").alias("kid_c"), F.bit_xor("id.d").alias("kid_d"))
-    own = own.join(children, "id", "left").fillna(0, ["n_children", "kid_c", "kid_d"]).checkpoint()
+    own = stored(own.join(children, "id", "left").fillna(0, ["n_children", "kid_c", "kid_d"]), "prefix_tree")
 
     # ``here`` adds up what has been taken out below a node, ``link`` what has been taken out
     # between it and its parent.  The exclusive or of the children's ids is the last one's id.
@@ -161,7 +162,7 @@ def subtree_totals(nodes: DataFrame, **values: Column) -> DataFrame:
     while not tree.isEmpty():
         chosen = _every_other(tree, len(rounds), deepest, names)
         rounds.append((tree, chosen))
-        tree = _contracted(tree, chosen, names).checkpoint()
+        tree = stored(_contracted(tree, chosen, names), "prefix_tree")
 
     totals = None
     for tree, chosen in reversed(rounds):
@@ -170,7 +171,7 @@ def subtree_totals(nodes: DataFrame, **values: Column) -> DataFrame:
             passed = chosen.join(totals.withColumnRenamed("id", "kid"), "kid")
             known = known.union(totals).union(passed.select(
                 "id", *[(F.col(n) + F.col(f"here_{n}") + F.col(f"kid_link_{n}")).alias(n) for n in names]))
-        totals = known.checkpoint()
+        totals = stored(known, "prefix_tree")
     own = own.drop("up", "kid_c", "kid_d")
     return (own if totals is None else own.drop(*names).join(totals, "id")).drop("id")
 

@@ -36,6 +36,8 @@ MAX_BITS_LEFT = 1.0
 #: ... and tells at least so many.
 MIN_BITS_TOLD = 5.0
 SPAN = "struct<kind: int, start: int, end: int, value: string>"
+#: As many terms at most are sent to every task.
+FEW_TERMS = 100_000
 
 
 def _spans(text: Column, kind: int, pattern: Column) -> Column:
@@ -132,19 +134,22 @@ def telling_terms(found: DataFrame, docs: DataFrame, key: str, text: str) -> Dat
                .where((-F.log2(told) <= MAX_BITS_LEFT)
                       & (F.log2(told * total / F.col("with_entity")) >= MIN_BITS_TOLD))
                .select("term").distinct().checkpoint())
-    return holders.join(telling, "term", "left_semi")
+    # Few terms go to every task, so that no other word of any document is shuffled; many are joined.
+    few = telling.count() <= FEW_TERMS
+    return holders.join(F.broadcast(telling) if few else telling, "term", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key`` and ``spans``, all personal data and the terms that give it away.
 
     Spans are ordered by kind and start, and count code points.  Null and empty texts
-    have none.  Rows that repeat a key must repeat the text too; each gets the same spans.
+    have none.  A key may repeat or be null: spans belong to a row's own text, whose XXH64 value is
+    in ``text_hash``.  Terms are looked up by key, so texts without one lose only what these add.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     spans = docs.select(key, "text", personal_spans(F.col("text")).alias("spans"))
-    spans = spans.select(key, F.transform("spans", lambda s: F.struct(
+    spans = spans.select(key, F.xxhash64("text").alias("text_hash"), F.transform("spans", lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.concat(s["kind"].cast("string"), F.lit(":"), F.lower(s["value"])).alias("entity"),
         _surroundings(F.col("text"), s).alias("near"))).alias("spans")).checkpoint()
@@ -152,10 +157,12 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
              .select("row", F.explode("spans").alias("s")).select("row", "s.entity", "s.near"))
     terms = telling_terms(found, docs, key, "text").groupBy(key).agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}@])"))
-    marked = docs.dropDuplicates([key]) if _repeats(spans, key) else docs
-    marked = marked.join(terms, key).select(key, _spans(F.col("text"), len(PATTERNS), pattern).alias("more"))
+    marked = docs.withColumn("text_hash", F.xxhash64("text"))
+    marked = marked.dropDuplicates([key, "text_hash"]) if _repeats(spans, key) else marked
+    marked = marked.join(terms, key).select(
+        key, "text_hash", _spans(F.col("text"), len(PATTERNS), pattern).alias("more"))
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    return spans.join(marked, key, "left").select(key, F.concat(
+    return spans.join(marked, [key, "text_hash"], "left").select(key, "text_hash", F.concat(
         F.transform("spans", place),
         F.coalesce(F.transform("more", place), F.array().cast("array<struct<kind: int, start: int, end: int>>"))
     ).alias("spans"))
@@ -183,11 +190,14 @@ def mask(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data, and the terms that give it away, replaced by their kinds in the text."""
-    found = find_personal_data(docs, key, text).where(F.size("spans") > 0)
-    found = found.dropDuplicates([key]).select(F.col(key).alias("_masked"), F.col("spans").alias("_spans"))
-    masked = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(mask(F.col(text), F.col("_spans")))
-    return (docs.join(found, docs[key] == found["_masked"], "left")
-            .select(*[masked.alias(c) if c == text else F.col(c) for c in docs.columns]))
+    found = find_personal_data(docs, key, text).where(F.size("spans") > 0).dropDuplicates([key, "text_hash"])
+    found = found.select(F.col(key).alias("key"), "text_hash", "spans")
+    body = F.col("doc").getField(text)
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc").getField(key).eqNullSafe(F.col("key")) & (F.xxhash64(body) == F.col("text_hash"))
+    masked = F.when(F.col("spans").isNull(), body).otherwise(mask(body, F.col("spans")))
+    return rows.join(found, same, "left").select(
+        *[(masked if c == text else F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.config import ensure_checkpoint_dir
-from sparkmine.llm.components import connected_components
 from sparkmine.llm.texts import annotate
+from sparkmine.operators.components import connected_components
 from sparkmine.sources.tables import read_table
 
 SHINGLE_WORDS = 3

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm import (bpe, class_model, decontamination, products, quality, repeats, revisits, sanitising,
                            sharding, simhash)
-from sparkmine.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, score double, n_words string"
 
@@ -78,10 +77,14 @@ def test_near_duplicates_keep_rows_without_a_key(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
 
 
-def test_components_of_a_long_chain(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (7, 7)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.node: r.component for r in found} == {i: 0 for i in range(1, 41)} | {99: 98, 100: 98}
+def test_every_row_is_masked_by_its_own_text(spark):
+    # Made-up addresses; rows without a key, with one key for two texts, repeated, and columns that share names.
+    rows = [(None, "to a@b.org now", 1, 2), (None, None, 1, 2), (7, "a manager text before me@home.org", 3, 4),
+            (7, "write me@home.org", 5, 6), (7, "write me@home.org", 5, 6), (8, "", 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _spans int, _masked int").repartition(3)
+    want = [(k, t and t.replace("a@b.org", "<EMAIL>").replace("me@home.org", "<EMAIL>"), *more) for k, t, *more in rows]
+    assert sorted(map(tuple, sanitising.mask_personal_data(docs).collect()), key=str) == sorted(want, key=str)
+    assert sanitising.mask_personal_data(docs.limit(0)).isEmpty()
 
 
 def test_repeats_equal_all_windows(spark):
