@@ -433,3 +433,24 @@ def lloyd_step(samples: DataFrame, centroids: Centroids, seed: int = 42,
     if on_empty == "reseed":
         moved.update(reseed(samples, empty_clusters(centroids, sizes), seed, "step:1"))
     return moved, sizes
+
+
+def cluster_agreement(labelled: DataFrame, run: str = "k", kind: str = "kind") -> DataFrame:
+    """``run``, ``scored`` and ``agreement``, the adjusted Rand index between ``cluster`` and ``kind`` in each run.
+
+    1.0 means that both divide the samples alike, 0.0 no more than chance would; where the index is
+    undefined, as with a single cluster and kind, it is 1.0.  Only counts per cluster and kind are shuffled.
+    """
+    cells = labelled.groupBy(run, "cluster", kind).agg(F.count("*").alias("n"))
+    pairs = lambda n: n.cast("double") * (n - 1) / 2
+    # Cells, clusters and kinds are summed in one pass: the part that doesn't count is left out.
+    parts = F.explode(F.array(*[F.struct(F.lit(part).alias("part"), cluster.alias("c"), named.alias("d")) for part, cluster, named in (
+        ("both", F.col("cluster"), F.col(kind)), ("cluster", F.col("cluster"), F.lit(None).cast("string")),
+        ("kind", F.lit(None).cast("int"), F.col(kind)), ("all", F.lit(None).cast("int"), F.lit(None).cast("string")))]))
+    groups = cells.select(run, "n", parts.alias("p")).groupBy(run, "p").agg(F.sum("n").alias("n"))
+    sums = groups.groupBy(run).agg(
+        F.sum(F.when(F.col("p.part") == "all", F.col("n"))).alias("scored"),
+        *[F.sum(F.when(F.col("p.part") == part, pairs(F.col("n")))).alias(part) for part in ("both", "cluster", "kind", "all")])
+    expected = F.try_divide(F.col("cluster") * F.col("kind"), F.col("all"))
+    index = F.try_divide(F.col("both") - expected, (F.col("cluster") + F.col("kind")) / 2 - expected)
+    return sums.select(run, "scored", F.coalesce(index, F.lit(1.0)).alias("agreement"))

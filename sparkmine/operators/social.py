@@ -7,7 +7,7 @@ every row counts, repeats included, and case and white space matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.strings import TWEET_DELIMITERS, split_keep_empty
@@ -146,3 +146,32 @@ def mentions(tweets: DataFrame) -> DataFrame:
     names = tweets.select("user", F.explode(pieces).alias("piece")).selectExpr("user AS src", "substring(piece, 2) AS dst")
     named = names.select(normalized_user("src").alias("src"), normalized_user("dst").alias("dst"))
     return named.where("src <> '' AND dst <> '' AND src <> dst").distinct()
+
+
+def hashtag_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
+    """``hashtag_a``, ``hashtag_b`` (the larger) and ``n``, the texts that hold both.
+
+    Pairs are made row by row and counted before the shuffle, so a text with very many
+    hashtags is never held as a list of pairs.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter(split_keep_empty(text, TWEET_DELIMITERS), _is_hashtag)))
+    first = texts.select(tags.alias("tags")).where("size(tags) > 1").select("tags", F.posexplode("tags").alias("place", "hashtag_a"))
+    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
+    pairs = first.select("hashtag_a", F.explode(later).alias("hashtag_b"))
+    return pairs.groupBy("hashtag_a", "hashtag_b").agg(F.count("*").alias("n"))
+
+
+def trending_hashtags(tweets: DataFrame, k: int = 10) -> DataFrame:
+    """Per ``day``, the ``k`` hashtags whose count ``n`` rose most over the calendar day before.
+
+    ``tweets`` has ``day`` and ``text``.  ``previous_n`` is 0 for a hashtag not used the day before.
+    """
+    counts = hashtags(tweets, keep=("day",)).groupBy("day", "hashtag").agg(F.count("*").alias("n"))
+    # A day's count is also the next day's previous one: one grouping instead of a join.
+    both = counts.select("hashtag", F.explode(F.array(
+        F.struct("day", "n", F.lit(0).cast("long").alias("previous_n")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("n"), F.col("n").alias("previous_n")))).alias("c"))
+    change = both.groupBy("c.day", "hashtag").agg(F.sum("c.n").alias("n"), F.sum("c.previous_n").alias("previous_n"))
+    rise = Window.partitionBy("day").orderBy((F.col("n") - F.col("previous_n")).desc(), "hashtag")
+    return (change.where("n > previous_n").withColumn("place", F.row_number().over(rise))
+            .where(F.col("place") <= k).select("day", "hashtag", "n", "previous_n"))

@@ -127,6 +127,25 @@ def kmeans_run_reseed(spark: SparkSession, data_dir: str, k: int = 9, max_iter:
     return _run(spark, data_dir, k, "reseed", max_iter, seed)
 
 
+def score_clusters_by_kind(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
+    """How well the clusters of every given set of centroids match the samples' own kinds.
+
+    The runs drop clusters that lose all members.  Samples without a kind are clustered, not scored.
+    """
+    sets = read_table(spark, data_dir, "start_centroids", spread=False).select("k").distinct().collect()
+    runs = [kmeans.Run(str(k), _given(spark, data_dir, k)) for k in sorted(r["k"] for r in sets)]
+    samples = _samples(spark, data_dir)
+    kmeans.run_lloyd(samples, runs, max_iter)
+    kinds = read_table(spark, data_dir, "measurement_lines").select(
+        F.col("line_id").alias("id"), F.get(F.split("line", ","), 4).alias("kind")).where("kind <> ''")
+    placed = F.explode(F.array(*[F.struct(F.lit(int(r.name)).alias("k"), kmeans.nearest(F.col("features"), r.previous)["cluster"].alias("cluster"))
+                                 for r in runs]))
+    labelled = samples.join(kinds, "id").select("kind", placed.alias("p")).select("kind", "p.*")
+    left = spark.createDataFrame([(int(r.name), len(r.sizes)) for r in runs], "k int, clusters int")
+    return left.join(kmeans.cluster_agreement(labelled), "k", "left").select(
+        "k", "clusters", F.coalesce("scored", F.lit(0)).cast("long").alias("scored"), F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
+
+
 _SWEEP_SCHEMA = T.StructType([
     T.StructField("k", T.IntegerType()),
     T.StructField("on_empty", T.StringType()),

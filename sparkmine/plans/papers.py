@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkmine.config import run_path
 from sparkmine.functions.stopwords import STOP_WORDS
 from sparkmine.operators import documents as docs
+from sparkmine.operators import related
 from sparkmine.sources.papers import keep_tagged, scan_tagged_records, tagged_values
 from sparkmine.sources.sinks import write_table, write_tsv
 from sparkmine.sources.tables import read_table
@@ -95,6 +96,14 @@ def top_abstract_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 # ---------------------------------------------------------------- clustering
 
+def related_papers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every paper, up to ``k`` others with similar abstracts; a line listed twice is one paper."""
+    lines = read_table(spark, data_dir, "paper_lines").groupBy("line").agg(F.min("line_id").alias("line_id"))
+    terms = docs.remove_stop_words(docs.abstract_tokens(tagged_values(lines, "A", out="abstracts")))
+    worded = terms.select("line_id", F.filter("terms", lambda t: t != "").alias("terms"))
+    return related.related_papers(worded, k).withColumnRenamed("id", "line_id")
+
+
 def _fit(spark: SparkSession, terms: DataFrame) -> PipelineModel:
     """Fit the document model to the given papers and save it in a folder of its own."""
     model = docs.fit_documents(terms, NUM_CLUSTERS, MAX_ITER, TOLERANCE, SEED)

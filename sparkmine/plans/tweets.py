@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from sparkmine.config import run_path
 from sparkmine.operators import social, sketches
 from sparkmine.operators.influence import page_rank
-from sparkmine.sources.sinks import read_lines, write_report, write_table, write_tsv
+from sparkmine.sources.sinks import read_lines, stored, write_report, write_table, write_tsv
 from sparkmine.sources.tables import read_table
 from sparkmine.functions.strings import split_quoted
 from sparkmine.sources.tweets import (created_at, feed_text, feed_user, feed_user_text, scan_quoted_feed,
-                                      scan_retweets)
+                                      scan_retweets, typed_tweets)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +156,34 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct(_texts(spark, data_dir, keep=()), "user", 0.005, "users")
 
 
+def clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per tweet, from its first good delivery.
+
+    Writes the tweets to a ``table`` and every bad record, with its ``msg_id`` and unchanged
+    line, to a ``quarantine`` table beside it.
+    """
+    path = run_path(spark, "clean_tweets")
+    records = stored(typed_tweets(_feed(spark, data_dir)), "typed_tweets")
+    write_table(records.where("tweet IS NULL").select("msg_id", "line"), f"{path}/quarantine")
+    first = records.where("tweet IS NOT NULL").groupBy(F.col("tweet.tweet_id").alias("id")).agg(
+        F.min(F.struct("msg_id", "tweet")).alias("first"))
+    write_table(first.select("first.tweet.*", "first.msg_id"), f"{path}/table")
+    return spark.read.parquet(f"{path}/table")
+
+
+def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of hashtags used in the same tweet, with the number of feed rows that hold both."""
+    return social.hashtag_pairs(_texts(spark, data_dir, keep=()))
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every day of tweet creation, the ``k`` hashtags whose use rose most over the day before."""
+    fields = scan_quoted_feed(_feed(spark, data_dir), keep=())
+    dated = fields.select(created_at("fields").alias("created_at"), F.substring(F.get("fields", 1), 1, 10).alias("day"),
+                          feed_text("fields").alias("text"))
+    return social.trending_hashtags(dated.where("created_at IS NOT NULL").select(F.to_date("day").alias("day"), "text"), k)
+
+
 def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every user who mentions or is mentioned, with the number of users who mention them."""
     whole = scan_quoted_feed(_feed(spark, data_dir), keep=()).where("size(fields) >= 7")
@@ -266,3 +294,29 @@ DEDUPE_TWEET_FEED_SQL = """
 SELECT msg_id, shard, landed_at, file_name, line FROM (
   SELECT *, row_number() OVER (PARTITION BY line ORDER BY msg_id) AS r FROM tweet_feed)
 WHERE r = 1"""
+HASHTAG_COOCCURRENCE_SQL = FEED_SQL + """, tagged AS (SELECT DISTINCT msg_id, hashtag FROM feed_tags)
+SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*)::BIGINT AS n
+FROM tagged a JOIN tagged b ON a.msg_id = b.msg_id AND a.hashtag < b.hashtag GROUP BY 1, 2"""
+TRENDING_HASHTAGS_SQL = FEED_SQL + r""", daily AS (
+  SELECT CAST(CASE WHEN regexp_matches(fields[2], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                   THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS DATE) AS day, t.hashtag, count(*)::BIGINT AS n
+  FROM feed JOIN feed_tags t USING (msg_id) GROUP BY 1, 2
+)
+SELECT a.day, a.hashtag, a.n, coalesce(b.n, 0)::BIGINT AS previous_n
+FROM daily a LEFT JOIN daily b ON b.hashtag = a.hashtag AND b.day = a.day - 1
+WHERE a.day IS NOT NULL AND a.n > coalesce(b.n, 0)
+QUALIFY row_number() OVER (PARTITION BY a.day ORDER BY a.n - coalesce(b.n, 0) DESC, a.hashtag) <= 10"""
+# The same fields with empty ones at the end of a line kept.
+CLEAN_TWEETS_SQL = FEED_SQL.replace("regexp_replace(line, ',+$', '')", "line") + r""", typed AS (
+  SELECT CASE WHEN regexp_matches(fields[1], '^[0-9]+$') THEN TRY_CAST(fields[1] AS BIGINT) END AS tweet_id,
+         CASE WHEN regexp_matches(fields[2], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS created_at,
+         list_transform([fields[3], fields[4], fields[5], fields[7]], lambda v:
+           CASE WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+                THEN replace(substring(v, 2, length(v) - 2), '""', '"') ELSE v END) AS v,
+         CASE WHEN regexp_matches(fields[6], '^[0-9]+$') THEN TRY_CAST(fields[6] AS INTEGER) END AS retweets, msg_id
+  FROM feed WHERE len(fields) >= 7
+)
+SELECT tweet_id, created_at, v[1] AS "user", v[2] AS lang, v[3] AS place, retweets, v[4] AS text, msg_id
+FROM typed WHERE tweet_id IS NOT NULL AND created_at IS NOT NULL AND retweets IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY msg_id) = 1"""

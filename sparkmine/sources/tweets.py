@@ -99,3 +99,28 @@ def parse_delimited(df: DataFrame, schema: T.StructType, line: str = "line",
 def scan_retweets(retweet_log: DataFrame) -> DataFrame:
     """The retweet export as ``tweeter STRING, text STRING, retweet INT``."""
     return parse_delimited(retweet_log, RETWEET_SCHEMA)
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without the double quotes around it, and with each doubled quote inside made one."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def typed_tweets(feed: DataFrame) -> DataFrame:
+    """``msg_id``, ``line`` and ``tweet``, the typed record of a feed line, or null where it is bad.
+
+    A good record has at least seven fields, a ``tweet_id`` and ``retweets`` of ASCII digits that fit 64
+    and 32 bits, and a real creation time.  Fields after the seventh are ignored.
+    """
+    # Splitting drops empty fields at the end of a line, so the line gets a mark, and the last field loses it.
+    rows = feed.select("msg_id", "line", split_quoted(F.concat("line", F.lit("."))).alias("f"))
+    last = F.get("f", TEXT_FIELD)
+    text = F.when(F.size("f") == MIN_FIELDS, F.substr(last, F.lit(1), F.length(last) - 1)).otherwise(last)
+    digits = lambda i, kind: F.when(F.get("f", i).rlike(r"^[0-9]+\z"), F.get("f", i).try_cast(kind))
+    tweet_id, retweets, created = digits(0, "long"), digits(5, "int"), created_at("f")
+    good = (F.size("f") >= MIN_FIELDS) & tweet_id.isNotNull() & retweets.isNotNull() & created.isNotNull()
+    tweet = F.struct(tweet_id.alias("tweet_id"), created.alias("created_at"), _unquoted(F.get("f", USER_FIELD)).alias("user"),
+                     _unquoted(F.get("f", 3)).alias("lang"), _unquoted(F.get("f", 4)).alias("place"),
+                     retweets.alias("retweets"), _unquoted(text).alias("text"))
+    return rows.select("msg_id", "line", F.when(good, tweet).alias("tweet"))

@@ -104,15 +104,19 @@ def test_degree_quantiles_rank_bounds(spark, sf001):
         assert share_at_most(d) >= q - 0.01 and share_at_most(d - 1) <= q + 0.01
 
 
-def test_clustering_report_sorted(spark, sf0001):
-    from sparkmine.config import output_root
+def test_clustering_report_sorted(spark, sf0001, tmp_path):
+    from sparkmine.config import OUTPUT_DIR_CONF, output_root
     from sparkmine.sources.sinks import read_lines
 
-    rows = graph_jobs.clustering_coefficients(spark, sf0001).collect()
+    before = output_root(spark)
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))  # so that only this run's report is there
+    try:
+        rows = graph_jobs.clustering_coefficients(spark, sf0001).collect()
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, before)
     nodes = [r["node"] for r in rows]
     assert nodes == sorted(nodes)
-    reports = read_lines(spark, f"{output_root(spark)}/clustering_coefficients/*/report").distinct()
-    written = sorted(r["value"] for r in reports.collect())
+    written = sorted(r["value"] for r in read_lines(spark, f"{tmp_path}/clustering_coefficients/*/report").collect())
     assert written == sorted(f"{r['node']}\t{r['triangles']}\t{r['coefficient']}" for r in rows)
 
 
