@@ -174,3 +174,31 @@ def test_runs_match_lloyd_by_hand(spark, sf0001):
     reseed = {r["cluster"]: r["centroid"] for r in km_jobs.kmeans_run_reseed(spark, sf0001, k=3).collect()}
     if len(drop) == len(start):
         assert drop == reseed
+
+
+def test_cluster_agreement_equals_pair_counting(spark):
+    import itertools
+    import random
+
+    pick = random.Random(8)
+    runs = {1: [(pick.randrange(3), pick.choice("xyz")) for _ in range(60)], 2: [(i % 3, "xyz"[i % 3]) for i in range(30)],
+            3: [(0, "x")] * 5, 4: [(0, "x")]}
+    rows = [(k, c, kind) for k, run in runs.items() for c, kind in run]
+    got = {r.k: r for r in kmeans.cluster_agreement(spark.createDataFrame(rows, "k int, cluster int, kind string")).collect()}
+    for k, run in runs.items():
+        pairs = list(itertools.combinations(run, 2))
+        both = sum(a == b for a, b in pairs)
+        clusters, kinds = (sum(a[i] == b[i] for a, b in pairs) for i in (0, 1))
+        expected = clusters * kinds / len(pairs) if pairs else 0
+        spread = (clusters + kinds) / 2 - expected
+        assert got[k].scored == len(run)
+        assert got[k].agreement == pytest.approx((both - expected) / spread if spread else 1.0)
+
+
+def test_clusters_scored_by_kind(spark, sf0001):
+    rows = {r.k: r for r in km_jobs.score_clusters_by_kind(spark, sf0001).collect()}
+    assert sorted(rows) == [3, 6, 9]
+    for k, r in rows.items():
+        run = km_jobs.kmeans_run_drop(spark, sf0001, k=k)
+        assert r.clusters == run.count() and 0 < r.scored <= run.agg({"n": "sum"}).first()[0]
+        assert 0.2 < r.agreement <= 1.0

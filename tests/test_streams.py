@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from sparkmine.config import run_path
 from sparkmine.plans import streams as stream_jobs
 from sparkmine.plans import tweets
 from sparkmine.streaming import feed as streams
+from sparkmine.streaming import sinks
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -62,3 +65,30 @@ def test_created_at_parsing(spark):
     got = [r[0] for r in df.select(streams.created_at("fields")).collect()]
     assert got[0] is not None and got[0].strftime("%Y-%m-%d %H:%M:%S") == "2026-01-02 03:04:05"
     assert got[1:] == [None, None, None]
+
+
+def test_compaction_between_batches(spark, sf0001, monkeypatch):
+    folder, chunks = _landing(spark, sf0001, 4)
+    out = tempfile.mkdtemp(prefix="sparkmine-stream-")
+    table, counts = os.path.join(out, "table"), lambda: rows_of_spark(streams.read_counts(spark, table, ["user"]))
+    for i, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.parquet(os.path.join(folder, f"landed-{i}"))
+        source = streams.read_feed_stream(spark, os.path.join(folder, "*"), None, 1)
+        streams.run_upsert(streams.user_counts(source), table, os.path.join(out, "checkpoint"))
+        before = counts()
+        if i == 1:
+            # A compaction that stops after writing its rows, before it is listed as finished.
+            last, listed = sinks.last_compaction(spark, table), sinks._finished_list
+            with monkeypatch.context() as stops:
+                stops.setattr(sinks, "run_path", lambda *a: stops.setattr(sinks, "_finished_list", None) or run_path(*a))
+                with pytest.raises(TypeError):
+                    sinks.compact(spark, table, ["user"])
+            assert sinks._finished_list is listed and sinks.last_compaction(spark, table) == last
+        elif i != 2:
+            sinks.compact(spark, table, ["user"])
+            last = sinks.last_compaction(spark, table)
+            assert last["batch_id"] == i and spark.read.parquet(last["folder"]).count() == len(before)
+            sinks.compact(spark, table, ["user"])
+            assert sinks.last_compaction(spark, table) == last
+        assert_same_rows(counts(), before)
+    assert_same_rows(counts(), rows_of_spark(tweets.tweet_counts_by_user(spark, sf0001)))
