@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.operators.relational import spread_join
+
 
 def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     return edges.where(F.col(src) != F.col(dst))
@@ -70,10 +72,10 @@ def degrees(simple: DataFrame) -> DataFrame:
 
 
 def wedges(simple: DataFrame) -> DataFrame:
-    """Every two-link path ``lo - mid - hi`` with ``lo < mid < hi``."""
+    """Every two-link path ``lo - mid - hi`` with ``lo < mid < hi``; many tasks share a hub's paths."""
     a = simple.select(F.col("lo"), F.col("hi").alias("mid"))
     b = simple.select(F.col("lo").alias("mid"), F.col("hi"))
-    return a.join(b, "mid").select("lo", "mid", "hi")
+    return spread_join(a, b, "mid").select("lo", "mid", "hi")
 
 
 def hot_nodes(simple: DataFrame, deg: DataFrame, partitions: int | None = None) -> list[tuple[int, int]]:

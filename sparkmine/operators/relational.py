@@ -103,3 +103,18 @@ def with_rank_in_group(df: DataFrame, group: str, order: list[str | Column], out
     indexed = with_row_index(df.withColumn("_order", F.struct(group, *order)), "_order", out="_index").drop("_order")
     first = indexed.groupBy(group).agg(F.min("_index").alias("_first"))
     return indexed.join(first, group).withColumn(out, F.col("_index") - F.col("_first") + 1).drop("_index", "_first")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, rows: int = 1000) -> DataFrame:
+    """The inner join on ``key`` of two tables without nulls there, for keys with very many pairs.
+
+    The ``left`` rows of a key are dealt into blocks of about ``rows`` and its ``right`` rows are sent to each
+    of them, so the pairs of a frequent key come from many tasks.
+    """
+    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / rows).cast("long").alias("_blocks")).where("_blocks > 1")
+    dealt = left.join(blocks, key, "left").withColumn(
+        "_block", F.coalesce(F.pmod(F.xxhash64(*left.columns), F.col("_blocks")), F.lit(0))).drop("_blocks")
+    last = F.coalesce(F.col("_blocks") - 1, F.lit(0))
+    sent = right.join(blocks, key, "left").withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("_blocks")
+    return dealt.join(sent, [key, "_block"]).drop("_block")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators.graph import degrees, symmetric_edges
-from sparkmine.operators.relational import top_k, with_rank_in_group
+from sparkmine.operators.relational import spread_join, top_k, with_rank_in_group
 from sparkmine.sources.sinks import stored
 
 #: Nodes whose neighbours are never paired: 15 combinations at most.
@@ -29,30 +29,25 @@ def suggest_links(simple: DataFrame, k: int = 10) -> DataFrame:
     Every common neighbour counts, hubs too.  Ties go to the smaller suggestion.
     """
     links = symmetric_edges(simple)
-    counts = degrees(simple)
-    hubs = [r["node"] for r in top_k(counts, "degree", HUBS, "node").collect()]
+    hubs = [r["node"] for r in top_k(degrees(simple), "degree", HUBS, "node").collect()]
     if not hubs:
         return links.selectExpr("node", "neighbor AS suggestion", "node AS shared")
     bit = F.coalesce(*[F.when(F.col("neighbor") == hub, 1 << i) for i, hub in enumerate(hubs)], F.lit(0))
     nodes = stored(links.groupBy("node").agg(F.bit_or(bit).alias("hubs")), "suggestions")
 
     known = links.union(nodes.select("node", "node")).toDF("node", "suggestion")
-    pairs = _through_others(links, counts, hubs, nodes).union(_through_hubs(nodes, known, k))
+    pairs = _through_others(links, hubs, nodes).union(_through_hubs(nodes, known, k))
     best = Window.partitionBy("node").orderBy(F.col("shared").desc(), "suggestion")
     found = pairs.groupBy("node", "suggestion").agg(F.max("shared").alias("shared")).join(
         known, ["node", "suggestion"], "left_anti")
     return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
 
 
-def _through_others(links: DataFrame, counts: DataFrame, hubs: list[int], nodes: DataFrame) -> DataFrame:
+def _through_others(links: DataFrame, hubs: list[int], nodes: DataFrame) -> DataFrame:
     """Pairs with a common neighbour that is no hub, both ways round, with all common neighbours counted."""
-    blocks = F.ceil(F.col("degree") / BLOCK).cast("long")
-    middle = links.where(~F.col("node").isin(hubs)).join(counts, "node").withColumn("blocks", blocks)
-    # Each neighbour is in one block and meets those of every block, so many tasks share a node's pairs.
-    one = middle.select("node", F.pmod(F.xxhash64("neighbor"), "blocks").alias("block"), F.col("neighbor").alias("a"))
-    other = middle.select("node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                          F.col("neighbor").alias("b"))
-    counted = one.join(other, ["node", "block"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    middle = links.where(~F.col("node").isin(hubs))
+    pairs = spread_join(middle.withColumnRenamed("neighbor", "a"), middle.withColumnRenamed("neighbor", "b"), "node", BLOCK)
+    counted = pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
     for end in ("a", "b"):
         counted = counted.join(nodes.select(F.col("node").alias(end), F.col("hubs").alias(f"hubs_{end}")), end)
     shared = F.col("shared") + F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b")))

@@ -6,12 +6,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmine.operators import suggestions
 from sparkmine.operators.communities import detect_communities, modularity
 from sparkmine.operators.components import connected_components
 from sparkmine.operators.influence import page_rank
-from sparkmine.operators.relational import with_rank_in_group
+from sparkmine.operators.relational import spread_join, with_rank_in_group
 from sparkmine.operators.social import mentions
 from sparkmine.plans import graph as graph_jobs
 
@@ -142,3 +143,18 @@ def test_rank_in_group_spans_tasks(spark):
     for g in (0, 1, 2):
         ordered = sorted((r.v, r["rank"]) for r in got if r.g == g)
         assert [rank for _, rank in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_spread_join_deals_a_hubs_pairs_over_tasks(spark):
+    # Made-up hub 500 with 400 lower and 40 higher neighbours, beside a short path.
+    links = [(i, 500) for i in range(400)] + [(500, i) for i in range(600, 640)] + [(700, 701), (701, 702)]
+    simple = spark.createDataFrame(links, "lo long, hi long")
+    a, b = simple.selectExpr("lo", "hi AS mid"), simple.selectExpr("lo AS mid", "hi")
+    found = spread_join(a, b, "mid", rows=50)
+    whole = sorted(tuple(r) for r in a.join(b, "mid").select("lo", "mid", "hi").collect())
+    assert sorted(tuple(r) for r in found.select("lo", "mid", "hi").collect()) == whole
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert spread_join(a, b.hint("shuffle_merge"), "mid", rows=50).where("mid = 500").select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
