@@ -14,10 +14,11 @@ or not, makes more than O(m) candidate pairs and the total work is O(m^1.5).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.relational import spread_join
+from sparkmine.sources.sinks import stored
 
 
 def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -186,29 +187,51 @@ def clustering_summary(stats: DataFrame) -> DataFrame:
         F.coalesce("mean_coefficient", F.lit(0.0)).alias("mean_coefficient"))
 
 
-def approx_triangle_count(simple: DataFrame, seed: int = 42, budget: int = 20_000_000,
+def approx_triangle_count(simple: DataFrame, seed: int = 42, error: float = 0.05, pilot: int = 50_000,
                           deg: DataFrame | None = None) -> DataFrame:
-    """Estimate the triangle count, enumerating about ``budget`` candidate pairs at most.
-
-    Each triangle is found from exactly one out-link (its lowest-ranked corner
-    to its middle one) in the degree order.  The number W of candidate pairs is
-    known exactly from the out-degrees.  Out-links are kept with probability
-    p = min(1, budget / W), decided by a seeded hash of the link, and the closed
-    pairs found from kept links are scaled by 1 / p.  The estimate is unbiased,
-    repeatable for a seed, and exact when the budget covers all pairs.
+    """One row with an estimate of the number of ``triangles`` and the ``seed``, which alone decides it.
+
+    Each triangle closes one pair of links that leave its lowest corner in the degree order.  The
+    number of such pairs is known from the out-degrees, but only a sample is looked up.  About
+    ``pilot`` pairs tell which share closes; the final sample is then chosen so that ``error``, a share of
+    the count, is four standard deviations.  It never holds all pairs, and grows with the
+    share of open pairs rather than with the graph.
     """
-    deg = degrees(simple) if deg is None else deg
-    ranked = _ranked_edges(simple, deg)
-    out_deg = ranked.groupBy("u").agg(F.count(F.lit(1)).alias("k"))
-    total_pairs = out_deg.select(F.sum(F.col("k") * (F.col("k") - 1) / 2)).first()[0] or 0
-    p = 1.0 if total_pairs <= budget else budget / float(total_pairs)
-    unit = (F.xxhash64(F.lit(seed), "u", "v").bitwiseAND((1 << 53) - 1).cast("double")
-            / float(1 << 53))
-    kept = ranked.where(unit < p) if p < 1.0 else ranked
-    first = kept.select("u", "v", "dv")
-    second = ranked.select("u", F.col("v").alias("w"), F.col("dv").alias("dw"))
-    pairs = first.join(second, "u").where(F.struct("dv", "v") < F.struct("dw", "w"))
+    ranked = stored(_ranked_edges(simple, degrees(simple) if deg is None else deg), "ranked_links")
+    # In the degree order no node has more than sqrt(2 x links) out-links, so the lists stay short.
+    near = ranked.groupBy("u").agg(F.array_sort(F.collect_list(F.struct("dv", "v"))).alias("near"))
+    n = F.size("near").cast("long")
+    near = stored(near.where("size(near) > 1").withColumn("pairs", (n * (n - 1) / 2).cast("long")), "link_pairs")
+    total = near.agg(F.sum("pairs")).first()[0] or 0
     closing = ranked.select(F.col("u").alias("v"), F.col("v").alias("w"))
-    closed = pairs.join(closing, ["v", "w"], "left_semi")
-    return closed.agg((F.count(F.lit(1)) / F.lit(p)).alias("triangles")) \
-        .select("triangles", F.lit(seed).cast("long").alias("seed"))
+
+    def closed(rate: float, salt: str) -> int:
+        return _some_pairs(near, rate, f"{seed}:{salt}").join(closing, ["v", "w"], "left_semi").count()
+
+    estimate = 0.0
+    if total:
+        rate = pilot / (pilot + total)
+        share = (closed(rate, "pilot") + 1) / (rate * total + 1)
+        wanted = (4 / error) ** 2 / min(share, 1.0)
+        rate = wanted / (wanted + total)
+        estimate = closed(rate, "final") / rate
+    return simple.sparkSession.range(1).select(
+        F.lit(estimate).alias("triangles"), F.lit(seed).cast("long").alias("seed"))
+
+
+def _some_pairs(near: DataFrame, rate: float, salt: str) -> DataFrame:
+    """A sample of the pairs (``v``, ``w``) in each list, holding each with probability ``rate``.
+
+    A list's pairs are numbered and cut into stretches of 1 / ``rate``; a hash picks one from each.
+    """
+    def pick(i: Column) -> Column:
+        unit = F.pmod(F.xxhash64(F.lit(salt), "u", i), F.lit(1 << 30)) / float(1 << 30)
+        number = F.floor((i + unit) / rate)
+        upper = F.floor((1 + F.sqrt(1 + 8 * number)) / 2)
+        lower = number - upper * (upper - 1) / 2
+        return F.when(number < F.col("pairs"), F.struct(
+            F.get("near", lower.cast("int"))["v"].alias("v"), F.get("near", upper.cast("int"))["v"].alias("w")))
+
+    stretches = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("pairs") * rate) - 1)
+    picked = near.select(F.explode(F.transform(stretches, pick)).alias("pair"))
+    return picked.where("pair IS NOT NULL").select("pair.v", "pair.w")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.config import run_path
-from sparkmine.operators import communities, components, graph, sketches, suggestions
+from sparkmine.operators import communities, components, cores, graph, sketches, suggestions
 from sparkmine.operators.relational import top_k
 from sparkmine.sources.edges import quarantined_edges
 from sparkmine.sources.edges import scan_edges as parse_edges
@@ -124,9 +124,14 @@ def clustering_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.clustering_summary(_stats(spark, data_dir))
 
 
-def approx_triangle_count(spark: SparkSession, data_dir: str, seed: int = 42,
-                          budget: int = 20_000_000) -> DataFrame:
-    return graph.approx_triangle_count(_simple_once(spark, data_dir), seed=seed, budget=budget)
+def approx_triangle_count(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """An estimate of the number of triangles, within 5 %, from a sample of link pairs."""
+    return graph.approx_triangle_count(_simple_once(spark, data_dir), seed=seed)
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every node lies in the densely linked core of the network."""
+    return cores.core_numbers(_simple_once(spark, data_dir))
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

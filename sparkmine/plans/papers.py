@@ -94,6 +94,14 @@ def top_abstract_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Data
     return docs.top_terms_by_papers(_terms(spark, data_dir), k)
 
 
+def coauthor_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of authors with the number of papers that they wrote together; a paper listed twice is one."""
+    record = lambda tag: F.try_element_at("record", F.lit(tag))
+    papers = _records(spark, data_dir).select(
+        F.get(record("I"), 0).alias("paper"), F.filter(record("N"), lambda name: name != "").alias("authors"))
+    return docs.coauthors(papers.where("paper IS NOT NULL"))
+
+
 # ---------------------------------------------------------------- clustering
 
 def related_papers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -128,6 +136,11 @@ def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def document_top_terms_per_cluster(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that best describe each document cluster, from the labels that the clustering writes."""
+    return docs.top_terms_per_cluster(_terms(spark, data_dir).join(cluster_documents(spark, data_dir), "line_id"), k)
+
+
 def document_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers per non-empty cluster of a model fitted to them."""
     terms = _terms(spark, data_dir)
@@ -218,3 +231,13 @@ SELECT tf.line_id, tf.bucket, tf.tf * idf.idf AS weight FROM tf JOIN idf ON tf.b
 TOP_ABSTRACT_TERMS_SQL = PAPERS_SQL + """
 SELECT term, count(DISTINCT line_id)::BIGINT AS df FROM term_rows GROUP BY term
 ORDER BY df DESC, term COLLATE "C" ASC LIMIT 100"""
+COAUTHOR_NETWORK_SQL = PAPERS_SQL + """, authors AS (
+  SELECT DISTINCT paper, unnest(names) AS author, line_id FROM (
+    SELECT line_id, list_transform(list_filter(fs, lambda f: f[1] = 'I'), lambda f: lower(substring(f, 3)))[1] AS paper,
+           list_transform(list_filter(fs, lambda f: f[1] = 'N'), lambda f: lower(substring(f, 3))) AS names
+    FROM paper_fields)
+  WHERE paper IS NOT NULL
+)
+SELECT a.author AS author_a, b.author AS author_b, count(DISTINCT a.paper)::BIGINT AS papers
+FROM authors a JOIN authors b ON a.line_id = b.line_id AND a.author < b.author
+WHERE a.author <> '' GROUP BY ALL"""

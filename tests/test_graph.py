@@ -75,12 +75,20 @@ def test_triangles_match_brute_force_with_hub(spark):
 def test_approx_triangles_sampled(spark):
     simple = graph.distinct_edges(scan_edges(_random_graph(spark, nodes=120, links=4000))).cache()
     exact = graph.triangles(simple).count()
-    a = graph.approx_triangle_count(simple, seed=3, budget=20_000).first()
-    b = graph.approx_triangle_count(simple, seed=3, budget=20_000).first()
-    assert a["triangles"] == b["triangles"]
-    assert abs(a["triangles"] - exact) <= 0.05 * exact
-    full = graph.approx_triangle_count(simple, seed=3).first()["triangles"]
-    assert full == exact
+    estimates = [graph.approx_triangle_count(simple, seed=s, pilot=2000).first()["triangles"] for s in (3, 3, 4, 5)]
+    assert estimates[0] == estimates[1] and len(set(estimates)) > 1
+    assert all(abs(e - exact) <= 0.05 * exact for e in estimates)
+    star = spark.createDataFrame([(0, i) for i in range(1, 50)], "lo long, hi long")
+    assert [graph.approx_triangle_count(g).first()["triangles"] for g in (star, star.limit(0))] == [0.0, 0.0]
+
+
+def test_sampled_pairs_are_even(spark):
+    near = spark.range(400).select(F.col("id").alias("u"), F.transform(
+        F.sequence(F.lit(0), F.lit(9)), lambda v: F.struct(F.lit(1).alias("dv"), v.cast("long").alias("v"))).alias("near"))
+    near = near.withColumn("pairs", F.lit(45).cast("long"))
+    drawn = {(r.v, r.w): r["count"] for r in graph._some_pairs(near, 0.5, "s").groupBy("v", "w").count().collect()}
+    assert len(drawn) == 45 and all(v < w for v, w in drawn)
+    assert all(140 <= n <= 260 for n in drawn.values())  # 200 are expected of each
 
 
 def test_approx_triangle_job_within_five_percent(spark, sf001):

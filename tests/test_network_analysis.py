@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmine.operators import suggestions
 from sparkmine.operators.communities import detect_communities, modularity
 from sparkmine.operators.components import connected_components
+from sparkmine.operators.cores import core_numbers
 from sparkmine.operators.influence import page_rank
 from sparkmine.operators.relational import spread_join, with_rank_in_group
 from sparkmine.operators.social import mentions
@@ -158,3 +159,27 @@ def test_spread_join_deals_a_hubs_pairs_over_tasks(spark):
         assert spread_join(a, b.hint("shuffle_merge"), "mid", rows=50).where("mid = 500").select(F.spark_partition_id()).distinct().count() > 3
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _peeled(pairs):
+    """Core numbers by taking away the node with the fewest neighbours left, one at a time."""
+    near, cores, depth = defaultdict(set), {}, 0
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    while near:
+        node = min(near, key=lambda n: len(near[n]))
+        depth = max(depth, len(near[node]))
+        cores[node] = depth
+        for other in near.pop(node):
+            near[other].discard(node)
+    return cores
+
+
+def test_core_numbers_equal_peeling(spark):
+    draw = random.Random(5)
+    pairs = {tuple(sorted(draw.sample(range(40), 2))) for _ in range(220)}
+    pairs |= {(0, i) for i in range(100, 160)} | {(200 + i, 201 + i) for i in range(9)}  # a hub and a chain
+    found = core_numbers(_links(spark, pairs)).collect()
+    assert {r.node: r.core for r in found} == _peeled(pairs) and len(found) == len(_peeled(pairs))
+    assert core_numbers(spark.createDataFrame([], "lo long, hi long")).isEmpty()

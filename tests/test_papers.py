@@ -80,3 +80,27 @@ def test_document_clustering_checks(spark, sf0001):
         per_cluster.setdefault(r["cluster"], {})[r["bucket"]] = r["value"]
     signatures = {tuple(sorted(v.items())) for v in per_cluster.values()}
     assert len(signatures) == len(per_cluster)
+
+
+def test_top_terms_per_cluster_by_hand(spark):
+    from collections import Counter
+    from math import isclose, log
+
+    papers = [(0, ["a", "b", "b", "c"]), (0, ["b", "all"]), (0, []), (1, ["d", "e", "all"]), (1, ["all", "f", "d"]), (2, [])]
+    found = docs.top_terms_per_cluster(spark.createDataFrame(papers, "cluster int, terms array<string>"), k=2).collect()
+    holding = Counter(t for _, terms in papers for t in set(terms))
+    expected = {}
+    for cluster in (0, 1):
+        mine = [terms for c, terms in papers if c == cluster]
+        weights = {t: n * log(7 / (holding[t] + 1)) / len(mine) for t, n in Counter(sum(mine, [])).items()}
+        for term in sorted(weights, key=lambda t: (-weights[t], t))[:2]:
+            expected[cluster, term] = len(mine), weights[term]
+    assert {(r.cluster, r.term) for r in found} == set(expected) and len(found) == len(expected)
+    for r in found:
+        assert r.papers == expected[r.cluster, r.term][0] and isclose(r.weight, expected[r.cluster, r.term][1])
+
+
+def test_coauthors_count_papers_once(spark):
+    papers = [("p", ["b", "a", "a"]), ("p", ["a", "b"]), ("q", ["a", "b", "c"]), ("r", ["a"]), ("s", None)]
+    found = docs.coauthors(spark.createDataFrame(papers, "paper string, authors array<string>")).collect()
+    assert sorted(tuple(r) for r in found) == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
