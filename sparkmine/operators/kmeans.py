@@ -1,9 +1,10 @@
 """Lloyd k-means over ``(id, features ARRAY<DOUBLE>)`` samples.
 
-Centroid sets are small (k rows), so they live on the driver between steps.
+Centroid sets have k rows, so they live on the driver between steps.
 One-shot jobs (distances, assignment, means, cost) inline them as SQL
 literals: every sample finds its nearest centroid inside its own row, with no
-join and no shuffle.  Iterated runs ship them in the closure of a vectorised
+join and no shuffle.  Sets too large for SQL text are shipped to the tasks, which
+compare one centroid at a time and keep the nearest so far.  Iterated runs ship them in the closure of a vectorised
 step over the cached samples instead, so every step runs the same code; each
 task returns one summary row per cluster, and only those k-bounded summaries
 reach the driver.  Every step starts a fresh plan from the cached samples, so
@@ -25,13 +26,10 @@ from pyspark.sql import types as T
 
 from sparkmine.operators.relational import cache_compact, sample_rows
 
-# Largest centroid set inlined as literals (clusters x dimensions).
-MAX_INLINE_VALUES = 100_000
+# Largest centroid set inlined as literals (clusters x dimensions); larger ones are shipped as arrays.
+MAX_INLINE_VALUES = 5_000
 # Samples per task while iterating; the NumPy step handles this many in tens of milliseconds.
 SAMPLES_PER_TASK = 250_000
-# Per-task Lloyd summaries (partitions x clusters) merged on the driver rather
-# than with a shuffle; beyond this a grouped sum merges them on the executors.
-MAX_DRIVER_PARTIALS = 20_000
 
 CENTROID_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType()),
@@ -64,10 +62,11 @@ def _check(centroids: Centroids) -> int:
     dims = {len(v) for v in centroids.values()}
     if len(dims) != 1:
         raise ValueError(f"centroids have different dimensions: {sorted(dims)}")
-    dim = dims.pop()
-    if dim * len(centroids) > MAX_INLINE_VALUES:
-        raise ValueError("centroid set too large to inline; use the MLlib k-means")
-    return dim
+    return dims.pop()
+
+
+def _is_large(centroids: Centroids) -> bool:
+    return _check(centroids) * len(centroids) > MAX_INLINE_VALUES
 
 
 def squared_distance(features: Column, centroid: list[float]) -> Column:
@@ -94,9 +93,84 @@ def nearest(features: Column, centroids: Centroids) -> Column:
     return F.array_min(F.array(*options))
 
 
+def _kernel(dim: int):
+    """Functions for use inside tasks, nested so that they ship to the workers by value.
+
+    The first turns a batch's features into a matrix; the second gives the distances to each centroid in
+    turn, summed over dimensions left to right; the third the place and distance of the nearest, the first on a tie.
+    """
+    import numpy as np
+
+    def matrix_of(batch):
+        feats = batch.column(batch.schema.get_field_index("features"))
+        lengths = feats.value_lengths().to_numpy(zero_copy_only=False)
+        if len(lengths) and (lengths != dim).any():
+            raise ValueError(f"sample dimension differs from centroid dimension {dim}")
+        return feats.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+
+    def distances(x, centres):
+        for centre in centres:
+            total = 0.0
+            for i in range(dim):
+                diff = x[:, i] - centre[i]
+                total = total + diff * diff
+            yield np.sqrt(total)
+
+    def nearest_of(x, centres):
+        best, place = np.full(len(x), np.inf), np.zeros(len(x), np.int64)
+        for j, far in enumerate(distances(x, centres)):
+            closer = far < best
+            best[closer], place[closer] = far[closer], j
+        return place, best
+
+    return matrix_of, distances, nearest_of
+
+
+def _arrays(centroids: Centroids):
+    import numpy as np
+
+    ids = sorted(centroids)
+    return np.array(ids, np.int32), np.array([centroids[c] for c in ids], float)
+
+
+def _with_nearest(samples: DataFrame, centroids: Centroids, out: str) -> DataFrame:
+    """``samples`` with the nearest centroid's id as ``out``, for sets of any size."""
+    matrix_of, _, nearest_of = _kernel(_check(centroids))
+    ids, centres = _arrays(centroids)
+    source = samples.select(*[c for c in samples.columns if c != out])
+
+    def label(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            nearest_ids = pa.array(ids[nearest_of(matrix_of(batch), centres)[0]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, nearest_ids], [*batch.schema.names, out])
+
+    return source.mapInArrow(label, T.StructType([*source.schema.fields, T.StructField(out, T.IntegerType())]))
+
+
+def _all_distances(samples: DataFrame, centroids: Centroids) -> DataFrame:
+    matrix_of, distances, _ = _kernel(_check(centroids))
+    ids, centres = _arrays(centroids)
+
+    def measure(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            for cluster, far in zip(ids, distances(matrix_of(batch), centres)):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(np.full(len(far), cluster)), pa.array(far)], ["id", "cluster", "distance"])
+
+    source = samples.select("id", "features")
+    return source.mapInArrow(measure, T.StructType([
+        source.schema["id"], T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())]))
+
+
 def centroid_distances(samples: DataFrame, centroids: Centroids) -> DataFrame:
     """``(id, cluster, distance)`` for every sample and centroid."""
-    _check(centroids)
+    if _is_large(centroids):
+        return _all_distances(samples, centroids)
     f = F.col("features")
     pairs = F.array(*[F.struct(F.lit(c).alias("cluster"), distance(f, v).alias("distance"))
                       for c, v in sorted(centroids.items())])
@@ -105,6 +179,8 @@ def centroid_distances(samples: DataFrame, centroids: Centroids) -> DataFrame:
 
 def assign(samples: DataFrame, centroids: Centroids, out: str = "cluster") -> DataFrame:
     """Add the nearest centroid's id as ``out``."""
+    if _is_large(centroids):
+        return _with_nearest(samples, centroids, out)
     return samples.withColumn(out, nearest(F.col("features"), centroids)["cluster"])
 
 
@@ -125,7 +201,9 @@ def cluster_sizes(labelled: DataFrame) -> DataFrame:
 
 def kmeans_cost(samples: DataFrame, centroids: Centroids) -> DataFrame:
     """One row: k, sample count and the sum of squared distances to the nearest centroid."""
-    _check(centroids)
+    if _is_large(centroids):
+        cost = run_costs(samples, {"all": centroids})["all"]
+        return samples.agg(F.lit(len(centroids)).alias("k"), F.count(F.lit(1)).alias("samples"), F.lit(cost).alias("cost"))
     f = F.col("features")
     best = F.least(*[squared_distance(f, v) for _, v in sorted(centroids.items())]) \
         if len(centroids) > 1 else squared_distance(f, next(iter(centroids.values())))
@@ -241,38 +319,23 @@ def _partial_step(specs, dim: int):
     """Per-task Lloyd partials for several runs: members, changed labels and sums per cluster.
 
     The samples of a task arrive as Arrow batches; assignment and sums are
-    vectorised with NumPy, and each task emits at most (runs x k) rows.  The
-    helpers are nested so that the closure ships to the workers by value.
+    vectorised with NumPy, and each task emits at most (runs x k) rows.
     """
+    matrix_of, _, nearest_of = _kernel(dim)
+
     def fn(batches):
         import numpy as np
         import pyarrow as pa
 
-        def nearest_index(x, matrix):
-            # Distances summed over dimensions left to right; argmin keeps the
-            # first (lowest) cluster on a tie.
-            dist = np.empty((x.shape[0], matrix.shape[0]))
-            for j in range(matrix.shape[0]):
-                total = None
-                for i in range(x.shape[1]):
-                    diff = x[:, i] - matrix[j, i]
-                    total = diff * diff if total is None else total + diff * diff
-                dist[:, j] = np.sqrt(total)
-            return np.argmin(dist, axis=1)
-
         acc = {}
         for batch in batches:
-            feats = batch.column(batch.schema.get_field_index("features"))
-            lengths = feats.value_lengths().to_numpy(zero_copy_only=False)
-            if len(lengths) and (lengths != dim).any():
-                raise ValueError(f"sample dimension differs from centroid dimension {dim}")
-            x = feats.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            x = matrix_of(batch)
             for name, ids, cur, prev_ids, prev in specs:
-                lab = nearest_index(x, cur)
+                lab = nearest_of(x, cur)[0]
                 if prev is None:
                     changed = np.ones(len(lab), dtype=np.int64)
                 else:
-                    changed = (np.asarray(prev_ids)[nearest_index(x, prev)]
+                    changed = (np.asarray(prev_ids)[nearest_of(x, prev)[0]]
                                != np.asarray(ids)[lab]).astype(np.int64)
                 k = len(ids)
                 n = np.bincount(lab, minlength=k)
@@ -363,21 +426,11 @@ def _step_stats(samples: DataFrame, runs: list[Run], dim: int) -> dict[str, dict
                           + [T.StructField(f"s{i}", T.DoubleType()) for i in range(dim)])
     partial = samples.select("features").mapInArrow(_partial_step(specs, dim), schema)
     out: dict[str, dict[int, tuple]] = {r.name: {} for r in runs}
-    k_total = sum(len(r.centroids) for r in runs)
-    if samples.rdd.getNumPartitions() * k_total <= MAX_DRIVER_PARTIALS:
-        # Few partitions: the per-task summaries are merged on the driver,
-        # which saves a shuffle stage per step.
-        rows = partial.collect()
-    else:
-        rows = (partial.groupBy("run", "cluster")
-                .agg(F.sum("n").alias("n"), F.sum("changed").alias("changed"),
-                     *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
-                .collect())
-    for row in rows:
-        cur = out[row["run"]].get(int(row["cluster"]), (0, 0, [0.0] * dim))
+    rows = partial.groupBy("run", "cluster").agg(
+        F.sum("n").alias("n"), F.sum("changed").alias("changed"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
+    for row in rows.collect():
         out[row["run"]][int(row["cluster"])] = (
-            cur[0] + int(row["n"]), cur[1] + int(row["changed"]),
-            [a + row[f"s{i}"] for i, a in enumerate(cur[2])])
+            int(row["n"]), int(row["changed"]), [row[f"s{i}"] for i in range(dim)])
     return out
 
 

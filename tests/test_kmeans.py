@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +203,18 @@ def test_clusters_scored_by_kind(spark, sf0001):
         run = km_jobs.kmeans_run_drop(spark, sf0001, k=k)
         assert r.clusters == run.count() and 0 < r.scored <= run.agg({"n": "sum"}).first()[0]
         assert 0.2 < r.agreement <= 1.0
+
+
+def test_centroid_sets_of_any_size(spark):
+    """A set too large for SQL text gives the same labels, distances and cost as plain NumPy."""
+    draw = np.random.default_rng(3)
+    points, centres = draw.integers(0, 40, (60, 3)).astype(float), draw.integers(0, 40, (40_000, 3)).astype(float)
+    far = np.sqrt(((points[:, None] - centres[None]) ** 2).sum(axis=2))
+    samples = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], "id long, features array<double>, cluster string")
+    centroids = {i: c.tolist() for i, c in enumerate(centres)}
+    labels = {r.id: r.cluster for r in kmeans.assign(samples, centroids).collect()}
+    assert labels == dict(enumerate(far.argmin(axis=1).tolist()))
+    row = kmeans.kmeans_cost(samples, centroids).first()
+    assert (row.k, row.samples) == (40_000, 60) and np.isclose(row.cost, (far.min(axis=1) ** 2).sum())
+    found = kmeans.centroid_distances(samples.limit(2), centroids).where("cluster % 9999 = 0").collect()
+    assert len(found) == 10 and all(np.isclose(r.distance, far[r.id, r.cluster]) for r in found)
