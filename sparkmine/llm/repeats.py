@@ -417,11 +417,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     A byte goes if a string of ``length`` bytes around it also starts in a document with a
     smaller ``key`` (an integer column); what is left is not judged again.  Null and empty
-    texts keep nothing and lose nothing; rows without ``key`` are left out, and rows that
-    repeat one are not compared with each other.
+    texts keep nothing and lose nothing; rows without ``key`` keep their whole text and take none
+    from others, and rows that repeat a key are not compared with each other.
     """
-    docs = docs.where(F.col(key).isNotNull()).select(
+    docs = docs.select(
         F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    spans_type = "array<struct<start: long, end: long>>"
+    unkeyed = docs.where("id IS NULL").select("id", "text", F.array().cast(spans_type))
+    docs = docs.where("id IS NOT NULL")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = partitions * GROUPS_PER_PARTITION
     spans = _repeated_spans(docs, _shared_anchors(docs, partitions, length), groups, length)
@@ -436,8 +439,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     types = (pa.int64(), pa.binary(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
     return (docs.join(spans, docs.id == spans.doc, "left").select("id", "text", "spans")
-            .mapInArrow(cut, "id long, kept binary, removed array<struct<start: long, end: long>>")
-            .withColumnRenamed("id", key))
+            .mapInArrow(cut, f"id long, kept binary, removed {spans_type}")
+            .union(unkeyed).withColumnRenamed("id", key))
 
 
 def _without(text: bytes, spans: list[bytes] | None) -> tuple[bytes, list[dict]]:

@@ -250,7 +250,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     """
     found = near_duplicates(docs, text, key, size, distance)
     first = found.where(F.col(key) == F.col("component")).groupBy(key).agg(F.count("*").alias("n"))
-    kept = docs.join(first.select(key), key, "left_semi")
+    kept = docs.join(first.select(key), key, "left_semi").select(*docs.columns)
     unique = first.where("n > 1").isEmpty()
     return (kept if unique else kept.dropDuplicates([key])).union(docs.where(F.col(key).isNull()))
 
