@@ -26,7 +26,7 @@ def _col(c) -> Column:
 
 
 def strip_trailing_commas(line) -> Column:
-    return F.regexp_replace(_col(line), r",+\z", "")
+    return F.rtrim(_col(line), F.lit(","))
 
 
 def quote_count(s) -> Column:

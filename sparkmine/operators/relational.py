@@ -23,6 +23,15 @@ def sum_by_key(df: DataFrame, key: str, value: str, out: str = "total") -> DataF
     return df.groupBy(key).agg(F.sum(F.col(value).cast("long")).alias(out))
 
 
+def computed_once(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``column`` worked out once per row, whatever is done with it later.
+
+    Spark copies an expression into each filter that uses it, and there evaluates every use anew.  It
+    never does that with what a generator returns.
+    """
+    return df.select(*[F.explode(F.array(c)).alias(c) if c == column else c for c in df.columns])
+
+
 def top_k(df: DataFrame, by: str, k: int, tie_break: str | list[str]) -> DataFrame:
     """The ``k`` rows with the largest ``by``, ties broken by ascending ``tie_break``.
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from sparkmine.config import run_path
 from sparkmine.operators import social, sketches
 from sparkmine.operators.influence import page_rank
+from sparkmine.operators.relational import computed_once
 from sparkmine.sources.sinks import read_lines, stored, write_report, write_table, write_tsv
 from sparkmine.sources.tables import read_table
-from sparkmine.functions.strings import split_quoted
 from sparkmine.sources.tweets import (created_at, feed_text, feed_user, feed_user_text, scan_quoted_feed,
                                       scan_retweets, typed_tweets)
 
@@ -65,11 +65,11 @@ def tweet_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines per user value and UTC creation day; lines without a valid time are skipped."""
-    split = _feed(spark, data_dir).select(split_quoted("line").alias("_fields"))
+    split = scan_quoted_feed(_feed(spark, data_dir), keep=())
     # A valid creation time is a UTC 'YYYY-MM-DD HH:MM:SS'; its first ten characters are the day.
-    day = F.when(created_at("_fields").isNotNull(),
-                 F.to_date(F.substring(F.get(F.col("_fields"), 1), 1, 10)))
-    dated = split.select(feed_user("_fields").alias("user"), day.alias("day"))
+    day = F.when(created_at("fields").isNotNull(),
+                 F.to_date(F.substring(F.get(F.col("fields"), 1), 1, 10)))
+    dated = computed_once(split.select(feed_user("fields").alias("user"), day.alias("day")), "day")
     return dated.where(F.col("day").isNotNull()).groupBy("user", "day") \
         .agg(F.count(F.lit(1)).alias("n"))
 

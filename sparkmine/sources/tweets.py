@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.functions.strings import field_or_default, split_quoted, strict_int
+from sparkmine.operators.relational import computed_once
 
 # Field positions of the quoted feed.
 USER_FIELD = 2
@@ -59,7 +60,7 @@ def created_at(fields) -> Column:
 
 def scan_quoted_feed(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """``keep`` columns plus ``fields``, the quote-aware split of each line."""
-    return feed.select(*keep, split_quoted("line").alias("fields"))
+    return computed_once(feed.select(*keep, split_quoted("line").alias("fields")), "fields")
 
 
 def feed_user_text(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:

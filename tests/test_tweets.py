@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.operators import sketches, social
@@ -134,3 +135,14 @@ def test_normalized_names_merge_spellings(spark):
     users = spark.createDataFrame([("Ann",), (" ann",), ("ann",), ("bo",)], "user string")
     top = [tuple(r) for r in social.top_normalized_users(users, 1).collect()]
     assert top == [("ann", 3, 3)]
+
+
+@pytest.mark.parametrize("job", [
+    tweets.tweet_counts_by_day,
+])
+def test_no_filter_splits_lines_anew(spark, tmp_path, capsys, job):
+    _feed(spark, FEED_LINES).write.parquet(f"{tmp_path}/tweet_feed.parquet")
+    job(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert any("regexp_extract_all" in line for line in plan)
+    assert not any("regexp_extract_all" in line for line in plan if "Filter " in line)
