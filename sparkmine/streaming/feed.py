@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmine.operators.social import hashtags
-from sparkmine.sources.tweets import created_at, feed_text, feed_user
-from sparkmine.functions.strings import split_quoted
+from sparkmine.sources.tweets import created_at, feed_text, feed_user, scan_quoted_feed
 from sparkmine.streaming.sinks import current_rows, upsert_log_writer
 
 FEED_SCHEMA = T.StructType([
@@ -46,8 +45,7 @@ def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str | None
 
 
 def _parsed(feed: DataFrame) -> DataFrame:
-    fields = split_quoted("line")
-    return feed.select("msg_id", "landed_at", fields.alias("fields"))
+    return scan_quoted_feed(feed, keep=("msg_id", "landed_at"))
 
 
 def ingest_feed(feed: DataFrame) -> DataFrame:

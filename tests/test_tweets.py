@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkmine.operators import sketches, social
 from sparkmine.plans import tweets
 from sparkmine.sources.tweets import feed_user_text, scan_retweets
+from sparkmine.streaming import feed
 
 
 def _feed(spark, lines):
@@ -139,6 +140,7 @@ def test_normalized_names_merge_spellings(spark):
 
 @pytest.mark.parametrize("job", [
     tweets.tweet_counts_by_day,
+    lambda spark, folder: feed.hourly_hashtags(spark.read.parquet(f"{folder}/tweet_feed.parquet").withColumn("landed_at", F.now())),
 ])
 def test_no_filter_splits_lines_anew(spark, tmp_path, capsys, job):
     _feed(spark, FEED_LINES).write.parquet(f"{tmp_path}/tweet_feed.parquet")
