@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.strings import TWEET_DELIMITERS, split_keep_empty
-from sparkmine.operators.relational import count_by_key, sum_by_key, top_k
+from sparkmine.operators.relational import computed_once, count_by_key, sum_by_key, top_k
 
 
 def tweet_tokens(texts: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -155,7 +155,7 @@ def hashtag_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
     hashtags is never held as a list of pairs.
     """
     tags = F.array_sort(F.array_distinct(F.filter(split_keep_empty(text, TWEET_DELIMITERS), _is_hashtag)))
-    first = texts.select(tags.alias("tags")).where("size(tags) > 1").select("tags", F.posexplode("tags").alias("place", "hashtag_a"))
+    first = computed_once(texts.select(tags.alias("tags")), "tags").where("size(tags) > 1").select("tags", F.posexplode("tags").alias("place", "hashtag_a"))
     later = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = first.select("hashtag_a", F.explode(later).alias("hashtag_b"))
     return pairs.groupBy("hashtag_a", "hashtag_b").agg(F.count("*").alias("n"))

@@ -142,6 +142,7 @@ def test_normalized_names_merge_spellings(spark):
     tweets.tweet_counts_by_day,
     lambda spark, folder: feed.hourly_hashtags(spark.read.parquet(f"{folder}/tweet_feed.parquet").withColumn("landed_at", F.now())),
     tweets.trending_hashtags,
+    tweets.hashtag_cooccurrence,
 ])
 def test_no_filter_splits_lines_anew(spark, tmp_path, capsys, job):
     _feed(spark, FEED_LINES).write.parquet(f"{tmp_path}/tweet_feed.parquet")
