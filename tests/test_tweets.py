@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import sketches, social
 from sparkmine.plans import tweets
-from sparkmine.sources.tweets import feed_user_text, scan_retweets
+from sparkmine.sources.tweets import feed_text, feed_user, feed_user_text, scan_quoted_feed, scan_retweets
 from sparkmine.streaming import feed
 
 
@@ -141,6 +141,8 @@ def test_normalized_names_merge_spellings(spark):
 @pytest.mark.parametrize("job", [
     tweets.tweet_counts_by_day,
     lambda spark, folder: feed.hourly_hashtags(spark.read.parquet(f"{folder}/tweet_feed.parquet").withColumn("landed_at", F.now())),
+    lambda spark, folder: social.mentions(scan_quoted_feed(spark.read.parquet(f"{folder}/tweet_feed.parquet")).where("size(fields) >= 7").select(
+        feed_user("fields").alias("user"), feed_text("fields").alias("text"))),
     tweets.trending_hashtags,
     tweets.hashtag_cooccurrence,
 ])
