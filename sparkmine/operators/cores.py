@@ -20,10 +20,11 @@ def core_numbers(simple: DataFrame) -> DataFrame:
     ends = stored(symmetric_edges(simple), "core_links")
     cores = stored(degrees(simple).select("node", F.col("degree").cast("long").alias("core")), "cores")
     state = cores.agg(F.sum("core")).first()
+    # A table of all nodes packs so well on disk that Spark would send it whole to every task: hence the hint.
     # Counts per value come first, so that a node with very many neighbours has few rows in the window.
     falling = Window.partitionBy("node").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
     while True:
-        counts = (ends.join(cores.withColumnRenamed("node", "neighbor"), "neighbor")
+        counts = (ends.join(cores.withColumnRenamed("node", "neighbor").hint("merge"), "neighbor")
                   .groupBy("node", "core").agg(F.count("*").alias("n")))
         reached = counts.select("node", F.least("core", F.sum("n").over(falling)).alias("core"))
         cores = stored(reached.groupBy("node").agg(F.max("core").alias("core")), "cores")

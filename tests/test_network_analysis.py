@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators import suggestions
+from sparkmine.operators import cores, suggestions
 from sparkmine.operators.communities import detect_communities, modularity
 from sparkmine.operators.components import connected_components
 from sparkmine.operators.cores import core_numbers
@@ -183,3 +183,21 @@ def test_core_numbers_equal_peeling(spark):
     found = core_numbers(_links(spark, pairs)).collect()
     assert {r.node: r.core for r in found} == _peeled(pairs) and len(found) == len(_peeled(pairs))
     assert core_numbers(spark.createDataFrame([], "lo long, hi long")).isEmpty()
+
+
+@pytest.mark.parametrize("module, job", [
+    (cores, cores.core_numbers),
+])
+def test_rounds_send_no_table_of_all_nodes_to_every_task(spark, monkeypatch, capsys, module, job):
+    write, plans = module.stored, []
+
+    def recorded(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return write(df, name)
+
+    monkeypatch.setattr(module, "stored", recorded)
+    job(spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "lo long, hi long"))
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
