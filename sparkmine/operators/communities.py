@@ -48,15 +48,15 @@ def detect_communities(simple: DataFrame, seed: int = 42) -> DataFrame:
         if found == size:
             break
         step = placed.select(F.col("node").alias("community"), F.col("community").alias("next"))
-        members = stored(members.join(step, "community").select("node", F.col("next").alias("community")), _JOB)
-        ends = links.join(placed.select("node", "community"), "node").join(
-            placed.select(F.col("node").alias("neighbor"), F.col("community").alias("other")), "neighbor")
+        members = stored(members.join(step.hint("merge"), "community").select("node", F.col("next").alias("community")), _JOB)
+        ends = links.join(placed.select("node", "community").hint("merge"), "node").join(
+            placed.select(F.col("node").alias("neighbor"), F.col("community").alias("other")).hint("merge"), "neighbor")
         between = ends.where("community <> other").groupBy(F.col("community").alias("node"), F.col("other").alias("neighbor"))
         links = stored(between.agg(F.sum("weight").alias("weight")), _JOB)
         nodes = stored(placed.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")), _JOB)
         size = found
     names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return members.join(names, "community").select("node", F.col("name").alias("community"))
+    return members.join(names.hint("merge"), "community").select("node", F.col("name").alias("community"))
 
 
 def _settled(links: DataFrame, nodes: DataFrame, total: float, size: int, seed: int) -> DataFrame:
@@ -72,16 +72,17 @@ def _settled(links: DataFrame, nodes: DataFrame, total: float, size: int, seed:
 def _moved(links: DataFrame, placed: DataFrame, total: float, free: F.Column) -> DataFrame:
     """Every ``free`` node in the neighbouring community where it adds most to modularity."""
     sizes = placed.groupBy("community").agg(F.sum("degree").alias("size"))
-    there = placed.select(F.col("node").alias("neighbor"), "community")
+    # Tables of all nodes pack so well on disk that Spark would send them whole to every task: hence the hints.
+    there = placed.select(F.col("node").alias("neighbor"), "community").hint("merge")
     near = links.where(free).join(there, "neighbor").groupBy("node", "community").agg(F.sum("weight").alias("weight"))
     own = placed.select("node", "degree", F.col("community").alias("own"))
     others = F.col("size") - F.when(F.col("community") == F.col("own"), F.col("degree")).otherwise(0.0)
-    choices = near.join(sizes, "community").join(own, "node").select(
+    choices = near.join(sizes.hint("merge"), "community").join(own.hint("merge"), "node").select(
         "node", "own", "community", (F.col("weight") - F.col("degree") * others / total).alias("gain"))
     best = choices.groupBy("node").agg(
         F.max(F.struct("gain", (-F.col("community")).alias("id"))).alias("best"),
         F.max(F.when(F.col("community") == F.col("own"), F.col("gain"))).alias("stay"))
     better = best.where(F.col("best.gain") > F.greatest(F.coalesce("stay", F.lit(0.0)), F.lit(0.0)) + 1e-9)
     moves = better.select("node", (-F.col("best.id")).alias("next"))
-    return placed.drop("moved").join(moves, "node", "left").select(
+    return placed.drop("moved").join(moves.hint("merge"), "node", "left").select(
         "node", "degree", F.coalesce("next", "community").alias("community"), F.col("next").isNotNull().alias("moved"))

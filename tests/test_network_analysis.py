@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators import cores, suggestions
+from sparkmine.operators import communities, cores, suggestions
 from sparkmine.operators.communities import detect_communities, modularity
 from sparkmine.operators.components import connected_components
 from sparkmine.operators.cores import core_numbers
@@ -187,6 +187,7 @@ def test_core_numbers_equal_peeling(spark):
 
 @pytest.mark.parametrize("module, job", [
     (cores, cores.core_numbers),
+    (communities, communities.detect_communities),
 ])
 def test_rounds_send_no_table_of_all_nodes_to_every_task(spark, monkeypatch, capsys, module, job):
     write, plans = module.stored, []
