@@ -57,3 +57,15 @@ def test_odd_papers(spark, monkeypatch, block):
     assert not {a for a, *_ in got} & {1, 8}
     assert all(0 < s <= 1 + 1e-12 for *_, s in got)
     assert related.related_papers(rows.limit(0)).isEmpty()
+
+
+def test_pairs_of_papers_are_neither_joined_nor_all_held(spark, monkeypatch, capsys):
+    # Made-up papers that all share a word.
+    papers = {i: ["shared", f"pair{i // 2}", f"own{i}"] for i in range(40)}
+    rows = spark.createDataFrame([*papers.items()], "line_id long, terms array<string>")
+    monkeypatch.setattr(related, "HELD", 30, raising=False)
+    found = related.related_papers(rows, top=1)
+    capsys.readouterr()
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {r["id"]: r["related_id"] for r in found.collect()} == {i: i ^ 1 for i in papers}
