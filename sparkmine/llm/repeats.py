@@ -26,6 +26,8 @@ HELD_ANCHORS, HELD_PLACES = 2_000_000, 150_000
 GROUPS_PER_PARTITION = 8
 _MIX = 0x9E3779B97F4A7C15
 _LOW = np.uint64(0xFFFFFFFF)
+#: Strings by group, each with its smallest document and where it starts there.
+Held = dict[tuple[int, bytes], tuple[int, list[int]]]
 
 
 def _sliding(values: np.ndarray, width: int, join) -> np.ndarray:
@@ -88,10 +90,10 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, 256).columns))
 
 
-def _some_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _some_texts(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Rows whose second column is a text, in short lists, whose arrays stay in the cache of a core."""
     held, size = [], 0
-    for row in _rows(batches):
+    for row in rows:
         held.append(row)
         size += len(row[1])
         if size > 100_000:
@@ -101,23 +103,24 @@ def _some_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield held
 
 
-def _keys(hashes: np.ndarray, groups: int) -> np.ndarray:
-    """What anchors meet by: a group in the upper half, 32 bits of the hash in the lower one."""
-    return (hashes >> np.uint64(32)) % np.uint64(groups) << np.uint64(32) | hashes & _LOW
+def _keys(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """What anchors meet by: a slot in the upper half, 32 bits of the hash in the lower one."""
+    return (hashes >> np.uint64(32)) % np.uint64(slots) << np.uint64(32) | hashes & _LOW
 
 
-def _shared_anchors(docs: DataFrame, groups: int, length: int) -> DataFrame:
-    """Per document, anchors that stand in another document too (``doc``, ``hashes``: 32 bits of each).
+def _shared_anchors(docs: DataFrame, slots: int, groups: int, length: int) -> DataFrame:
+    """Anchors that stand in several documents, packed for each slot of documents (``part``, ``hashes``, ``docs``).
 
-    A task settles what its own documents share, and hands on one document per anchor.
+    Each comes with the group, one of ``groups``, where its surroundings meet.  The first document that holds
+    an anchor decides its group, so the anchors of a passage go to one group together.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         count = 0
-        for rows in _some_texts(batches):
+        for rows in _some_texts(_rows(batches)):
             ids, texts = zip(*rows)
             owner, hashes, _, _ = anchors(list(texts), length)
-            held.append((_keys(hashes, groups), np.array(ids, np.int64)[owner]))
+            held.append((_keys(hashes, slots), np.array(ids, np.int64)[owner]))
             count += len(hashes)
             if count > HELD_ANCHORS:
                 yield from hand_on(held)
@@ -131,58 +134,73 @@ def _shared_anchors(docs: DataFrame, groups: int, length: int) -> DataFrame:
         keys, docs_of = keys[order], docs_of[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (docs_of[1:] != docs_of[:-1]))
         keys, docs_of = keys[new], docs_of[new]
-        first = np.append(True, keys[1:] != keys[:-1])
-        shared = ~first | np.append(~first[1:], False)
-        cuts = np.searchsorted(keys[first], np.arange(groups + 1, dtype=np.uint64) << np.uint64(32))
-        lows, ones = (keys[first] & _LOW).astype(np.uint32), docs_of[first]
-        for group in np.flatnonzero(np.diff(cuts)).tolist():
-            part = slice(cuts[group], cuts[group + 1])
-            yield _packed(group, 0, lows[part], ones[part])
-        by_doc = np.argsort(docs_of[shared], kind="stable")
-        lows, ones = (keys[shared] & _LOW).astype(np.uint32)[by_doc], docs_of[shared][by_doc]
-        for start in range(0, len(lows), 50_000):
-            yield _packed(start // 50_000 % groups, 1, lows[start:start + 50_000], ones[start:start + 50_000])
+        cuts = np.searchsorted(keys, np.arange(slots + 1, dtype=np.uint64) << np.uint64(32))
+        lows = (keys & _LOW).astype(np.uint32)
+        for slot in np.flatnonzero(np.diff(cuts)).tolist():
+            part = slice(cuts[slot], cuts[slot + 1])
+            yield _packed(slot, lows[part], docs_of[part])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now, found, count = [], None, [], 0
-        for group, known, hashes, docs_of in _rows(batches):
-            pair = np.frombuffer(hashes, np.uint32), _unpacked_ids(docs_of, len(hashes) // 4)
-            if known:
-                found.append(pair)
-                count += len(pair[0])
-            else:
-                if group != now:
-                    found.append(in_several(held))
-                    count += len(found[-1][0])
-                    held, now = [], group
-                held.append(pair)
-            if count > HELD_ANCHORS:
-                yield from _by_document(found)
-                found, count = [], 0
-        yield from _by_document([*found, in_several(held)])
+        for slot, hashes, docs_of in _rows(batches):
+            if slot != now:
+                found.append(in_several(held))
+                count += len(found[-1][0])
+                held, now = [], slot
+                if count > HELD_ANCHORS:
+                    yield from to_documents(found)
+                    found, count = [], 0
+            held.append((np.frombuffer(hashes, np.uint32), _unpacked_ids(docs_of, len(hashes) // 4)))
+        yield from to_documents([*found, in_several(held)])
+
+    def to_documents(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        shared, docs_of = (np.concatenate(x) for x in zip(*found))
+        slot = _slot(docs_of, slots)
+        order = np.lexsort((docs_of, slot))
+        cuts = np.searchsorted(slot[order], np.arange(slots + 1))
+        for n in np.flatnonzero(np.diff(cuts)).tolist():
+            part = order[cuts[n]:cuts[n + 1]]
+            yield _packed(n, shared[part], docs_of[part])
 
     def in_several(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         if not held:
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+            return np.zeros(0, meeting), np.zeros(0, np.int64)
         hashes, docs_of = (np.concatenate(x) for x in zip(*held))
         order = np.argsort(hashes)
         hashes, docs_of = hashes[order], docs_of[order]
-        same = hashes[1:] == hashes[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        return hashes[shared], docs_of[shared]
-
-    packed = "part int, known int, hashes binary, docs binary"
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        counts = np.diff(np.append(starts, len(hashes)))
+        first = np.minimum.reduceat(docs_of, starts).astype(np.uint64) * np.uint64(_MIX) >> np.uint64(32)
+        shared = np.repeat(counts > 1, counts)
+        found = np.zeros(np.count_nonzero(shared), meeting)
+        found["hash"] = hashes[shared]
+        found["group"] = np.repeat(first % np.uint64(groups), counts)[shared]
+        return found, docs_of[shared]
+
+    meeting = _meeting(groups)
+    packed = "part int, hashes binary, docs binary"
     return (docs.mapInArrow(gather, packed).repartition("part").sortWithinPartitions("part")
-            .mapInArrow(settle, "doc long, hashes binary"))
+            .mapInArrow(settle, packed))
+
+
+def _slot(ids, slots: int):
+    """The slot of a document, from a column or an array of ids; regular ids are spread evenly, too."""
+    prime = (1 << 31) - 1
+    return (ids % prime + prime) % prime * 1_583_458_089 % prime % slots
+
 
+def _meeting(groups: int) -> np.dtype:
+    """A shared anchor: 32 bits of its hash, and its group in as few bytes as the number of groups needs."""
+    return np.dtype([("hash", np.uint32), ("group", np.min_scalar_type(groups))])
 
-def _packed(group: int, known: int, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+
+def _packed(slot: int, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """Ids are kept as distances from the least one, in as few bytes as these need."""
     least = ids.min()
     far = ids - least
     short = far.astype(np.min_scalar_type(far.max()))
     return pa.RecordBatch.from_pydict({
-        "part": pa.array([group], pa.int32()), "known": pa.array([known], pa.int32()),
+        "part": pa.array([slot], pa.int32()),
         "hashes": [hashes.tobytes()], "docs": [np.int64(least).tobytes() + short.tobytes()]})
 
 
@@ -191,13 +209,6 @@ def _unpacked_ids(raw: bytes, count: int) -> np.ndarray:
     return np.frombuffer(raw, np.int64, 1)[0] + np.frombuffer(raw, width, offset=8).astype(np.int64)
 
 
-def _by_document(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    hashes, ids = (np.concatenate(x) for x in zip(*found))
-    if len(ids):
-        order = np.argsort(ids, kind="stable")
-        yield _bytes_by_document(ids[order], hashes[order], "hashes")
-
-
 def _bytes_by_document(ids: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
     """One row for each run of equal ids, with the bytes of its values."""
     starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
@@ -226,35 +237,62 @@ def _spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
 def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int) -> DataFrame:
     """Packed spans (``doc``, ``spans``) that repeat strings of documents with smaller ids."""
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, tuple[int, list[int], int]] = {}
-        settled: list[tuple[int, int, int]] = []
-        for rows in _some_texts(batches):
+        held: Held = {}
+        settled: list[tuple[int, int, int, int]] = []
+        for rows in _some_texts(with_shared(batches)):
             ids, texts, lists = zip(*rows)
-            for n, own in enumerate(wanted_strings(texts, lists)):
-                doc = ids[n]
-                for string, (starts, part) in own.items():
-                    settled += _meet(held, string, (doc, starts, part))
+            for doc, own in zip(ids, wanted_strings(texts, lists)):
+                for key, starts in own.items():
+                    settled += [(key[0], *span) for span in _meet(held, key, (doc, starts))]
             if len(settled) > HELD_PLACES:
-                yield _settled(settled, groups)
+                yield from _settled(settled)
                 settled = []
             if len(held) > HELD_PLACES:
                 yield from _places(held)
                 held = {}
         yield from _places(held)
-        if settled:
-            yield _settled(settled, groups)
+        yield from _settled(settled)
 
-    def wanted_strings(texts: tuple[bytes], lists: tuple[list[bytes]]) -> list[dict[bytes, tuple[list[int], int]]]:
-        """Per text, the strings that the windows of its shared anchors cover, with their starts and group."""
+    def with_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """Documents with their shared anchors, which come before the texts of their slot."""
+        now, waiting, cuts = None, [], None
+        for part, doc, text, hashes, docs_of in _rows(batches):
+            if part != now:
+                now, waiting, cuts = part, [], None
+            if doc is None:
+                found = np.frombuffer(hashes, meeting)
+                waiting.append((found, _unpacked_ids(docs_of, len(found))))
+                continue
+            if cuts is None:
+                cuts = {}
+                if waiting:
+                    every, owners = (np.concatenate(x) for x in zip(*waiting))
+                    order = np.argsort(owners, kind="stable")
+                    every, owners = every[order], owners[order]
+                    starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+                    ends = np.append(starts[1:], len(owners))
+                    cuts = dict(zip(owners[starts].tolist(), zip(starts.tolist(), ends.tolist())))
+            if doc in cuts:
+                yield doc, text, every[slice(*cuts[doc])]
+
+    def wanted_strings(texts: tuple[bytes], shared: tuple[np.ndarray]) -> list[dict[tuple[int, bytes], list[int]]]:
+        """Per text, the strings that the windows of its shared anchors cover, by group, with their starts."""
         owner, hashes, first, last = anchors(list(texts), length)
-        shared = [np.frombuffer(b"".join(x), np.uint32) for x in lists]
         number = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(x) for x in shared]) << np.uint64(32)
-        wanted = np.isin(owner.astype(np.uint64) << np.uint64(32) | hashes & _LOW, number | np.concatenate(shared))
-        group = (_keys(hashes[wanted], groups) >> np.uint64(32)).tolist()
-        found: list[dict[bytes, tuple[list[int], int]]] = [{} for _ in texts]
+        every = np.concatenate(shared)
+        known = number | every["hash"]
+        order = np.argsort(known)
+        known, groups_of = known[order], every["group"][order]
+        # Anchors of one text whose 32 bits agree go to the groups of both.
+        own = owner.astype(np.uint64) << np.uint64(32) | hashes & _LOW
+        begin, end = np.searchsorted(known, own), np.searchsorted(known, own, "right")
+        wanted = np.repeat(np.arange(len(own)), end - begin)
+        nth = np.arange(len(wanted)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin)
+        group = groups_of[begin[wanted] + nth].tolist()
+        found: list[dict[tuple[int, bytes], list[int]]] = [{} for _ in texts]
         ends = last[wanted] + length
         for n, start, end, part in zip(owner[wanted].tolist(), first[wanted].tolist(), ends.tolist(), group):
-            found[n].setdefault(texts[n][start:end], ([], part))[0].append(start)
+            found[n].setdefault((part, texts[n][start:end]), []).append(start)
         return found
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,14 +308,14 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
         """Unpack one group of a part at a time."""
         found: list[tuple[int, int, int]] = []
         for group in range(GROUPS_PER_PARTITION):
-            held: dict[bytes, tuple[int, list[int], int]] = {}
+            held: Held = {}
             for packed in (places[group] for places in waiting if places[group]):
                 strings, docs_of, starts = _received(packed)
                 if strings[0] is None:
                     found += [(d, a, b) for d, s in zip(docs_of, starts) for a, b in zip(s[::2], s[1::2])]
                     continue
                 for string, doc, places_of in zip(strings, docs_of, starts):
-                    found += _meet(held, string, (doc, places_of, group))
+                    found += _meet(held, (group, string), (doc, places_of))
             found += repeats_in(held)
             if len(found) > HELD_ANCHORS:
                 yield _spans(found)
@@ -285,49 +323,54 @@ def _repeated_spans(docs: DataFrame, shared: DataFrame, groups: int, length: int
         if found:
             yield _spans(found)
 
-    def repeats_in(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[tuple[int, int, int]]:
+    def repeats_in(held: Held) -> Iterator[tuple[int, int, int]]:
         owners = list(held.values())
-        for i, at, size in earlier_repeats(list(held), [doc for doc, _, _ in owners], length):
+        for i, at, size in earlier_repeats([string for _, string in held], [doc for doc, _ in owners], length):
             yield from ((owners[i][0], s + at, s + at + size) for s in owners[i][1])
 
-    lists = shared.groupBy("doc").agg(F.collect_list("hashes").alias("lists"))
-    return (docs.join(lists, docs.id == lists.doc).select("id", "text", "lists")
+    meeting = _meeting(groups)
+    slot = _slot(F.col("id"), groups // GROUPS_PER_PARTITION).cast("int").alias("part")
+    return (shared.select("part", F.lit(None).cast("long").alias("id"), F.lit(None).cast("binary").alias("text"), "hashes", "docs")
+            .union(docs.select(slot, "id", "text", F.lit(None).cast("binary"), F.lit(None).cast("binary")))
+            .repartition("part").sortWithinPartitions("part", "id")
             .mapInArrow(surround, "part int, places array<binary>")
             .repartition("part").sortWithinPartitions("part")
             .mapInArrow(compare, "doc long, spans binary"))
 
 
-def _meet(held: dict[bytes, tuple[int, list[int], int]], string: bytes,
-          mine: tuple[int, list[int], int]) -> list[tuple[int, int, int]]:
+def _meet(held: Held, key: tuple[int, bytes], mine: tuple[int, list[int]]) -> list[tuple[int, int, int]]:
     """Hold a string for its smallest document; return the spans of a later one, which repeats all of it."""
-    other = held.setdefault(string, mine)
+    other = held.setdefault(key, mine)
     if other is mine:
         return []
     if other[0] == mine[0]:
-        held[string] = mine[0], other[1] + mine[1], mine[2]
+        held[key] = mine[0], other[1] + mine[1]
         return []
-    held[string], late = (mine, other) if mine[0] < other[0] else (other, mine)
-    return [(late[0], start, start + len(string)) for start in late[1]]
+    held[key], late = (mine, other) if mine[0] < other[0] else (other, mine)
+    return [(late[0], start, start + len(key[1])) for start in late[1]]
 
 
-def _places(held: dict[bytes, tuple[int, list[int], int]]) -> Iterator[pa.RecordBatch]:
+def _places(held: Held) -> Iterator[pa.RecordBatch]:
     """The gathered strings, one row for each part with its groups compressed; neighbours in order share much."""
-    by_part: dict[int, dict[int, list[bytes]]] = {}
-    for string in sorted(held):
-        part, group = divmod(held[string][2], GROUPS_PER_PARTITION)
-        by_part.setdefault(part, {}).setdefault(group, []).append(string)
+    by_part: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
+    for key in sorted(held):
+        part, group = divmod(key[0], GROUPS_PER_PARTITION)
+        by_part.setdefault(part, {}).setdefault(group, []).append(key)
     for part, groups in by_part.items():
-        yield _sent(part, {group: _compressed(strings, [held[s][0] for s in strings], [held[s][1] for s in strings])
-                           for group, strings in groups.items()})
+        yield _sent(part, {group: _compressed([s for _, s in keys], *map(list, zip(*(held[k] for k in keys))))
+                           for group, keys in groups.items()})
 
 
-def _settled(spans: list[tuple[int, int, int]], groups: int) -> pa.RecordBatch:
-    """Finished spans travel with the rest, joined and without strings."""
-    by_doc: dict[int, list[int]] = {}
-    for doc, start, end in _union(np.array(spans, np.int64)).tolist():
-        by_doc.setdefault(doc, []).extend((start, end))
-    part, group = divmod(spans[0][0] % groups, GROUPS_PER_PARTITION)
-    return _sent(part, {group: _compressed(None, list(by_doc), list(by_doc.values()))})
+def _settled(spans: list[tuple[int, int, int, int]]) -> Iterator[pa.RecordBatch]:
+    """Finished spans (group, document, start, end) travel with the rest of their passage, joined and without strings."""
+    by_part: dict[int, list[tuple[int, int, int]]] = {}
+    for group, *span in spans:
+        by_part.setdefault(group // GROUPS_PER_PARTITION, []).append(span)
+    for part, some in by_part.items():
+        by_doc: dict[int, list[int]] = {}
+        for doc, start, end in _union(np.array(some, np.int64)).tolist():
+            by_doc.setdefault(doc, []).extend((start, end))
+        yield _sent(part, {0: _compressed(None, list(by_doc), list(by_doc.values()))})
 
 
 def _sent(part: int, places: dict[int, bytes]) -> pa.RecordBatch:
@@ -427,7 +470,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     docs = docs.where("id IS NOT NULL")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = partitions * GROUPS_PER_PARTITION
-    spans = _repeated_spans(docs, _shared_anchors(docs, partitions, length), groups, length)
+    spans = _repeated_spans(docs, _shared_anchors(docs, partitions, groups, length), groups, length)
     spans = spans.groupBy("doc").agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

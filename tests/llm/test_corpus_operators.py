@@ -107,6 +107,19 @@ def test_repeats_equal_all_windows(spark):
         assert sum(s.end - s.start for s in row.removed) == sum(gone)
 
 
+def test_a_repeated_passage_is_compared_in_one_place(spark):
+    # Made-up texts: one long passage between words of each document's own.
+    pick = random.Random(4)
+    words = lambda n: " ".join("".join(pick.choices("abcdefgh", k=7)) for _ in range(n))
+    passage = words(200)
+    docs = spark.createDataFrame([(i, f"{words(20)} {passage} {words(20)}".encode()) for i in range(100)], "id long, text binary")
+    slots, groups = 8, 8 * repeats.GROUPS_PER_PARTITION
+    shared = repeats._shared_anchors(docs, slots, groups, 50)
+    assert 0 < shared.count() <= slots * slots
+    spans = repeats._repeated_spans(docs, shared, groups, 50).collect()
+    assert len(spans) == len({r.doc for r in spans}) == 99
+
+
 def test_repeats_in_empty_tables_and_repeated_rows(spark):
     docs = _docs(spark, ["x y " * 30, "before " + "x y " * 30, "short"])
     assert repeats.remove_repeats(docs.limit(0)).isEmpty()
