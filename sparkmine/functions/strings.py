@@ -14,10 +14,11 @@ TWEET_DELIMITERS = '[ .,?!:"]'
 # Characters that cut a paper abstract into tokens: space , . ; ( and ).
 ABSTRACT_DELIMITERS = "[ ,.;()]"
 
-# One field of a comma-separated line in which double quotes pair up from the
-# left (runs of characters other than comma and quote, or whole quoted spans),
-# with the comma or the line end after it.
-_FIELD = r'((?:[^,"]|"[^"]*")*+)(?:,|\z)'
+# One field of a line and the comma after it: runs without comma and quote, and whole quoted spans.
+_REST = r'(?:[^,"]++|"[^"]*+")*+'
+_FIELD = rf"({_REST}),"
+# The same for a line that begins inside a quoted span.
+_FIELD_FROM_INSIDE = rf'((?:\A[^"]*+")?+{_REST}),'
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
@@ -26,7 +27,8 @@ def _col(c) -> Column:
 
 
 def strip_trailing_commas(line) -> Column:
-    return F.rtrim(_col(line), F.lit(","))
+    line = _col(line)
+    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
 
 
 def quote_count(s) -> Column:
@@ -43,25 +45,19 @@ def split_quoted(line) -> Column:
     A line without quotes is simply cut at its commas.  In others, a comma is
     followed by an even number of quotes exactly when the number of quotes before it
     has the parity of the line's total.  With an even total that means outside a
-    left-to-right quoted span, which one regex scan finds.  With an odd total a quote
-    is put in front, which flips the parity of every prefix, and is taken off the
-    first field again.
+    left-to-right quoted span, which one regex scan finds.  With an odd total the
+    line begins inside such a span.  Each line is scanned once: no costly part of
+    the expression is used twice, as Spark may work out every use anew.
     """
     stripped = strip_trailing_commas(line)
-    return F.when(F.contains(stripped, F.lit('"')), _split_quoted_linear(stripped)) \
+    return F.when(F.contains(_col(line), F.lit('"')), _split_quoted_linear(stripped)) \
         .otherwise(F.split(stripped, ",", -1))
 
 
 def _split_quoted_linear(stripped: Column) -> Column:
-    odd = (quote_count(stripped) % 2) == 1
-    padded = F.when(odd, F.concat(F.lit('"'), stripped)).otherwise(stripped)
-    # Every field match ends at a comma or at the line end; the scan then finds
-    # one more, empty match at the line end, which is not a field.
-    matches = F.regexp_extract_all(padded, F.lit(_FIELD), 1)
-    n = F.size(matches) - 1
-    first = F.array(F.substring(F.get(matches, 0), 2, 1 << 30))
-    fixed = F.when(odd, F.concat(first, F.slice(matches, 2, n - 1))).otherwise(F.slice(matches, 1, n))
-    return F.when(stripped == "", F.array(F.lit(""))).otherwise(fixed)
+    ended = F.concat(stripped, F.lit(","))
+    return F.when(quote_count(stripped) % 2 == 1, F.regexp_extract_all(ended, F.lit(_FIELD_FROM_INSIDE), 1)) \
+        .otherwise(F.regexp_extract_all(ended, F.lit(_FIELD), 1))
 
 
 def field_or_default(fields, index: int, min_fields: int = 7, default: str = "") -> Column:
@@ -75,6 +71,12 @@ def split_keep_empty(s, delimiters: str) -> Column:
     return F.split(_col(s), delimiters, -1)
 
 
+def pieces_from(s, mark: str, delimiters: str) -> Column:
+    """The pieces of ``s``, cut as in :func:`split_keep_empty`, that start with the character ``mark``."""
+    inside = f"[^{delimiters[1:]}"
+    return F.regexp_extract_all(_col(s), F.lit(f"{mark}(?<!{inside}{mark}){inside}*+"), 0)
+
+
 def strict_int(s) -> Column:
     """INT when ``s`` is an optional sign then ASCII digits within 32 bits, else null."""
     s = _col(s)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.functions.strings import TWEET_DELIMITERS, split_keep_empty
+from sparkmine.functions.strings import TWEET_DELIMITERS, pieces_from, split_keep_empty
 from sparkmine.operators.relational import computed_once, count_by_key, sum_by_key, top_k
 
 
@@ -39,8 +39,8 @@ def hashtag_occurrences(texts: DataFrame, keep: tuple[str, ...] = ("msg_id",),
 
 def hashtags(texts: DataFrame, keep: tuple[str, ...] = (), text: str = "text") -> DataFrame:
     """One row per hashtag occurrence (``keep`` columns and ``hashtag``)."""
-    tags = F.filter(split_keep_empty(text, TWEET_DELIMITERS), _is_hashtag)
-    return texts.select(*keep, F.explode(tags).alias("hashtag"))
+    tags = computed_once(texts.select(*keep, pieces_from(text, "#", TWEET_DELIMITERS).alias("_tags")), "_tags")
+    return tags.select(*keep, F.explode("_tags").alias("hashtag"))
 
 
 def hashtag_counts(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -142,9 +142,10 @@ def mentions(tweets: DataFrame) -> DataFrame:
     ``tweets`` has ``user`` and ``text``.  A piece of the text that starts with ``@`` mentions the
     user named by the rest of it; users don't mention themselves.
     """
-    pieces = F.filter(split_keep_empty("text", TWEET_DELIMITERS), lambda t: t.startswith("@"))
-    names = tweets.select("user", F.explode(pieces).alias("piece")).selectExpr("user AS src", "substring(piece, 2) AS dst")
-    named = names.select(normalized_user("src").alias("src"), normalized_user("dst").alias("dst"))
+    pieces = computed_once(tweets.select("user", pieces_from("text", "@", TWEET_DELIMITERS).alias("pieces")), "pieces")
+    srcs = computed_once(pieces.where("size(pieces) > 0").select(normalized_user().alias("src"), "pieces"), "src")
+    names = srcs.select("src", F.explode("pieces").alias("piece")).selectExpr("src", "substring(piece, 2) AS dst")
+    named = computed_once(names.select("src", normalized_user("dst").alias("dst")), "dst")
     return named.where("src <> '' AND dst <> '' AND src <> dst").distinct()
 
 
@@ -154,7 +155,7 @@ def hashtag_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
     Pairs are made row by row and counted before the shuffle, so a text with very many
     hashtags is never held as a list of pairs.
     """
-    tags = F.array_sort(F.array_distinct(F.filter(split_keep_empty(text, TWEET_DELIMITERS), _is_hashtag)))
+    tags = F.array_sort(F.array_distinct(pieces_from(text, "#", TWEET_DELIMITERS)))
     first = computed_once(texts.select(tags.alias("tags")), "tags").where("size(tags) > 1").select("tags", F.posexplode("tags").alias("place", "hashtag_a"))
     later = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = first.select("hashtag_a", F.explode(later).alias("hashtag_b"))

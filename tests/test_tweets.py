@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import sketches, social
 from sparkmine.plans import tweets
+from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tweets import feed_text, feed_user, feed_user_text, scan_quoted_feed, scan_retweets
 from sparkmine.streaming import feed
 
@@ -152,3 +153,14 @@ def test_no_filter_splits_lines_anew(spark, tmp_path, capsys, job):
     plan = capsys.readouterr().out.splitlines()
     assert any("regexp_extract_all" in line for line in plan)
     assert not any("regexp_extract_all" in line for line in plan if "Filter " in line)
+
+
+@pytest.mark.parametrize("job", [tweets.trending_hashtags, tweets.influential_users])
+def test_texts_are_cut_once(spark, tmp_path, monkeypatch, capsys, job):
+    _feed(spark, FEED_LINES).write.parquet(f"{tmp_path}/tweet_feed.parquet")
+    monkeypatch.setattr(tweets, "write_table", lambda df, path: (df.explain(), write_table(df, path)))
+    job(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out.splitlines()
+    costly = ("split(", "regexp_replace(", "regexp_extract_all(")
+    assert any(name in line for line in plan for name in costly)
+    assert not any(name in line for line in plan if "Filter " in line for name in costly)
