@@ -190,10 +190,7 @@ def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
     links = social.mentions(whole.select(feed_user("fields").alias("user"), feed_text("fields").alias("text")))
     path = run_path(spark, "mentions")
     write_table(links, path)
-    links = spark.read.parquet(path)
-    named = links.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("mentioned_by"))
-    return page_rank(links).join(named, "node", "left").select(
-        F.col("node").alias("user"), "score", F.coalesce("mentioned_by", F.lit(0)).cast("long").alias("mentioned_by"))
+    return page_rank(spark.read.parquet(path)).select(F.col("node").alias("user"), "score", F.col("linked_by").alias("mentioned_by"))
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators import communities, cores, suggestions
+from sparkmine.operators import communities, cores, influence, suggestions
 from sparkmine.operators.communities import detect_communities, modularity
 from sparkmine.operators.components import connected_components
 from sparkmine.operators.cores import core_numbers
@@ -108,6 +108,21 @@ def test_page_rank_equals_power_iteration(spark):
     assert page_rank(spark.createDataFrame([], "src long, dst long")).isEmpty()
 
 
+def test_page_rank_rounds_read_only_links_of_nodes_linked_both_ways(spark, monkeypatch):
+    write, sizes = influence.stored, []
+
+    def recorded(df, name):
+        table = write(df, name)
+        sizes.extend([table.count()] if table.columns == ["src", "dst"] else [])
+        return table
+
+    monkeypatch.setattr(influence, "stored", recorded)
+    links = [(i, 0) for i in range(2, 50)] + [(0, 1), (1, 0), (1, 99)]
+    got = {r.node: r.linked_by for r in page_rank(spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert sizes == [3]
+    assert got == {0: 49, 1: 1, 99: 1} | dict.fromkeys(range(2, 50), 0)
+
+
 def test_mentions_merge_spellings_and_skip_oneself(spark):
     # Made-up tweets.
     rows = [(" Ann", "hi @BOB, and @bob: @ @ann"), ("ann", "@bob's @Cy?"), ("", "@ann"), ("bob", None), (None, "@ann")]
