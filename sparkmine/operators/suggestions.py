@@ -20,6 +20,10 @@ from sparkmine.sources.sinks import stored
 HUBS = 4
 #: Neighbours of one node that are paired in one task.
 BLOCK = 1000
+#: Candidates that one task compares, so that its memory doesn't grow with the graph.
+ROWS = 500_000
+#: Places of each list of a combination of hubs that every task gets.
+TOP = 1000
 
 
 def suggest_links(simple: DataFrame, k: int = 10) -> DataFrame:
@@ -33,27 +37,37 @@ def suggest_links(simple: DataFrame, k: int = 10) -> DataFrame:
     if not hubs:
         return links.selectExpr("node", "neighbor AS suggestion", "node AS shared")
     bit = F.coalesce(*[F.when(F.col("neighbor") == hub, 1 << i) for i, hub in enumerate(hubs)], F.lit(0))
-    nodes = stored(links.groupBy("node").agg(F.bit_or(bit).alias("hubs")), "suggestions")
+    nodes = stored(links.groupBy("node").agg(F.bit_or(bit).alias("hubs"), F.count("*").alias("degree")), "suggestions")
+    others, size = nodes.agg(F.sum(F.when(~F.col("node").isin(hubs), F.col("degree") * F.col("degree"))), F.count("*")).first()
+    tasks = -(-((others or 0) + k * size) // ROWS)
+    nodes = nodes.drop("degree")
 
     known = links.union(nodes.select("node", "node")).toDF("node", "suggestion")
-    pairs = _through_others(links, hubs, nodes).union(_through_hubs(nodes, known, k))
-    best = Window.partitionBy("node").orderBy(F.col("shared").desc(), "suggestion")
-    found = pairs.groupBy("node", "suggestion").agg(F.max("shared").alias("shared")).join(
-        known, ["node", "suggestion"], "left_anti")
-    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
+    rows = _through_others(links, hubs, nodes).union(
+        _through_hubs(nodes, known, k).selectExpr("node", "suggestion", "0L AS others", "shared AS hubs", "false AS known")).union(
+        known.selectExpr("node", "suggestion", "0L", "0L", "true"))
+    # A hub has a large share of all nodes as candidates, so many tasks compare them.
+    part = F.when(F.col("node").isin(hubs), F.pmod(F.xxhash64("suggestion"), F.lit(tasks))).otherwise(0)
+    found = rows.withColumn("part", part).repartition(tasks, "node", "part").groupBy("node", "part", "suggestion").agg(
+        (F.sum("others") + F.max("hubs")).alias("shared"), F.max("known").alias("known")).where("NOT known").drop("known")
+    order = [F.col("shared").desc(), "suggestion"]
+    for group in (["node", "part"], ["node"]):
+        best = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        found = found.withColumn("place", best).where(F.col("place") <= k).drop("place")
+    return found.select("node", "suggestion", "shared")
 
 
 def _through_others(links: DataFrame, hubs: list[int], nodes: DataFrame) -> DataFrame:
-    """Pairs with a common neighbour that is no hub, both ways round, with all common neighbours counted."""
+    """A row for every common neighbour that is no hub, both ways round, with the number of common hubs."""
     middle = links.where(~F.col("node").isin(hubs))
-    pairs = spread_join(middle.withColumnRenamed("neighbor", "a"), middle.withColumnRenamed("neighbor", "b"), "node", BLOCK)
-    counted = pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-    for end in ("a", "b"):
-        counted = counted.join(nodes.select(F.col("node").alias(end), F.col("hubs").alias(f"hubs_{end}")), end)
-    shared = F.col("shared") + F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b")))
-    both = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("suggestion")),
-                             F.struct(F.col("b").alias("node"), F.col("a").alias("suggestion"))))
-    return counted.select(both.alias("pair"), shared.alias("shared")).select("pair.*", "shared")
+    ends = nodes.select(F.col("node").alias("neighbor"), "hubs")
+    # The hubs' own bits are written into the query: joined, all links of a hub would meet in one task.
+    own = {r["neighbor"]: r["hubs"] for r in ends.where(F.col("neighbor").isin(hubs)).collect()}
+    of_hub = F.coalesce(*[F.when(F.col("neighbor") == hub, bits) for hub, bits in own.items()])
+    middle = stored(middle.where(~F.col("neighbor").isin(hubs)).join(ends, "neighbor").select("node", "neighbor", "hubs").union(
+        middle.where(F.col("neighbor").isin(hubs)).select("node", "neighbor", of_hub)), "suggestions")
+    pairs = spread_join(middle.toDF("node", "a", "hubs_a"), middle.toDF("node", "b", "hubs_b"), "node", BLOCK).where("a <> b")
+    return pairs.selectExpr("a AS node", "b AS suggestion", "1L AS others", "CAST(bit_count(hubs_a & hubs_b) AS LONG) AS hubs", "false AS known")
 
 
 def _through_hubs(nodes: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -69,6 +83,10 @@ def _through_hubs(nodes: DataFrame, known: DataFrame, k: int) -> DataFrame:
     met = known.join(asking, "node").join(lists, ["kind", "suggestion"]).select("node", "rank")
     met = with_rank_in_group(met, "node", ["rank"], out="nth")
     skipped = met.where(F.col("rank") - F.col("nth") < k).groupBy("node").agg(F.count("*").alias("skipped"))
-    asked = asking.join(skipped, "node", "left").select(
-        "node", "kind", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k) + F.coalesce("skipped", F.lit(0)))).alias("rank"))
-    return asked.join(lists, ["kind", "rank"]).select("node", "suggestion", "shared")
+    asked = stored(asking.join(skipped, "node", "left").select(
+        "node", "kind", (F.lit(k) + F.coalesce("skipped", F.lit(0))).alias("last")), "suggestions")
+    # Nearly all nodes read the tops of the few lists, so these go to every task; only nodes that know many read on.
+    tops = asked.select("node", "kind", F.explode(F.sequence(F.lit(1).cast("long"), F.least("last", F.lit(TOP)))).alias("rank"))
+    rest = asked.where(F.col("last") > TOP).select("node", "kind", F.explode(F.sequence(F.lit(TOP + 1).cast("long"), "last")).alias("rank"))
+    found = tops.join(F.broadcast(lists.where(F.col("rank") <= TOP)), ["kind", "rank"]).select("node", "suggestion", "shared")
+    return found.union(rest.join(lists.where(F.col("rank") > TOP), ["kind", "rank"]).select("node", "suggestion", "shared"))

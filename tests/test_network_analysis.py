@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -149,6 +150,28 @@ def test_suggestions_equal_all_pairs(spark, monkeypatch, block):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+@pytest.mark.parametrize("top", [1000, 2])
+def test_candidates_are_dealt_by_their_number(spark, monkeypatch, capsys, top):
+    monkeypatch.setattr(suggestions, "ROWS", 100)
+    monkeypatch.setattr(suggestions, "TOP", top)
+    pairs = {(h, n) for h in range(4) for n in range(10, 70) if n % (h + 1) == 0} | {(n, n + 1) for n in range(10, 70)}
+    near = defaultdict(set)
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    expected = set()
+    for n in near:
+        shared = Counter(m for other in near[n] for m in near[other] if m != n and m not in near[n])
+        expected |= {(n, m, c) for m, c in sorted(shared.items(), key=lambda x: (-x[1], x[0]))[:10]}
+    found = suggestions.suggest_links(_links(spark, pairs))
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+    capsys.readouterr()
+    found.explain()
+    # 64 nodes with ten candidates each, and more through common neighbours.
+    dealt = re.findall(r"hashpartitioning\(node#\d+L?, part#\d+L?, (\d+)\)", capsys.readouterr().out)
+    assert dealt and all(int(n) > 6 for n in dealt)
+
+
 def test_no_suggestions_without_links(spark):
     assert suggestions.suggest_links(spark.createDataFrame([], "lo long, hi long")).isEmpty()
 
