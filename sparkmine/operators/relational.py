@@ -114,11 +114,12 @@ def with_rank_in_group(df: DataFrame, group: str, order: list[str | Column], out
     return indexed.join(first, group).withColumn(out, F.col("_index") - F.col("_first") + 1).drop("_index", "_first")
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, rows: int = 1000) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, key: str, rows: int = 1000, tasks: int | None = None) -> DataFrame:
     """The inner join on ``key`` of two tables without nulls there, for keys with very many pairs.
 
     The ``left`` rows of a key are dealt into blocks of about ``rows`` and its ``right`` rows are sent to each
-    of them, so the pairs of a frequent key come from many tasks.
+    of them, so the pairs of a frequent key come from many tasks.  Spark sizes tasks by what they read; give
+    the number of ``tasks`` where they make far more than that.
     """
     blocks = left.groupBy(key).agg(F.ceil(F.count("*") / rows).cast("long").alias("_blocks")).where("_blocks > 1")
     dealt = left.join(blocks, key, "left").withColumn(
@@ -126,4 +127,6 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, rows: int = 1000) -
     last = F.coalesce(F.col("_blocks") - 1, F.lit(0))
     sent = right.join(blocks, key, "left").withColumn(
         "_block", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("_blocks")
+    if tasks:
+        dealt, sent = (side.repartition(tasks, key, "_block") for side in (dealt, sent))
     return dealt.join(sent, [key, "_block"]).drop("_block")

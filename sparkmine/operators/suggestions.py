@@ -22,6 +22,8 @@ HUBS = 4
 BLOCK = 1000
 #: Candidates that one task compares, so that its memory doesn't grow with the graph.
 ROWS = 500_000
+#: Candidates that one task makes: it holds them until they are sorted for the tasks that compare them.
+MADE = 1_000_000
 #: Places of each list of a combination of hubs that every task gets.
 TOP = 1000
 
@@ -39,12 +41,13 @@ def suggest_links(simple: DataFrame, k: int = 10) -> DataFrame:
     bit = F.coalesce(*[F.when(F.col("neighbor") == hub, 1 << i) for i, hub in enumerate(hubs)], F.lit(0))
     nodes = stored(links.groupBy("node").agg(F.bit_or(bit).alias("hubs"), F.count("*").alias("degree")), "suggestions")
     others, size = nodes.agg(F.sum(F.when(~F.col("node").isin(hubs), F.col("degree") * F.col("degree"))), F.count("*")).first()
-    tasks = -(-((others or 0) + k * size) // ROWS)
+    others = others or 0
+    tasks = -(-(others + k * size) // ROWS)
     nodes = nodes.drop("degree")
 
     known = links.union(nodes.select("node", "node")).toDF("node", "suggestion")
-    rows = _through_others(links, hubs, nodes).union(
-        _through_hubs(nodes, known, k).selectExpr("node", "suggestion", "0L AS others", "shared AS hubs", "false AS known")).union(
+    rows = _through_others(links, hubs, nodes, 1 + others // MADE).union(
+        _through_hubs(nodes, known, k, 1 + k * size // MADE).selectExpr("node", "suggestion", "0L AS others", "shared AS hubs", "false AS known")).union(
         known.selectExpr("node", "suggestion", "0L", "0L", "true"))
     # A hub has a large share of all nodes as candidates, so many tasks compare them.
     part = F.when(F.col("node").isin(hubs), F.pmod(F.xxhash64("suggestion"), F.lit(tasks))).otherwise(0)
@@ -57,7 +60,7 @@ def suggest_links(simple: DataFrame, k: int = 10) -> DataFrame:
     return found.select("node", "suggestion", "shared")
 
 
-def _through_others(links: DataFrame, hubs: list[int], nodes: DataFrame) -> DataFrame:
+def _through_others(links: DataFrame, hubs: list[int], nodes: DataFrame, tasks: int) -> DataFrame:
     """A row for every common neighbour that is no hub, both ways round, with the number of common hubs."""
     middle = links.where(~F.col("node").isin(hubs))
     ends = nodes.select(F.col("node").alias("neighbor"), "hubs")
@@ -66,11 +69,11 @@ def _through_others(links: DataFrame, hubs: list[int], nodes: DataFrame) -> Data
     of_hub = F.coalesce(*[F.when(F.col("neighbor") == hub, bits) for hub, bits in own.items()])
     middle = stored(middle.where(~F.col("neighbor").isin(hubs)).join(ends, "neighbor").select("node", "neighbor", "hubs").union(
         middle.where(F.col("neighbor").isin(hubs)).select("node", "neighbor", of_hub)), "suggestions")
-    pairs = spread_join(middle.toDF("node", "a", "hubs_a"), middle.toDF("node", "b", "hubs_b"), "node", BLOCK).where("a <> b")
+    pairs = spread_join(middle.toDF("node", "a", "hubs_a"), middle.toDF("node", "b", "hubs_b"), "node", BLOCK, tasks).where("a <> b")
     return pairs.selectExpr("a AS node", "b AS suggestion", "1L AS others", "CAST(bit_count(hubs_a & hubs_b) AS LONG) AS hubs", "false AS known")
 
 
-def _through_hubs(nodes: DataFrame, known: DataFrame, k: int) -> DataFrame:
+def _through_hubs(nodes: DataFrame, known: DataFrame, k: int, tasks: int) -> DataFrame:
     """For every node linked to hubs, at least ``k`` nodes it isn't linked to that share most hubs with it."""
     kinds = nodes.where("hubs > 0").select(F.col("hubs").alias("kind")).distinct()
     common = F.bit_count(F.col("kind").bitwiseAND(F.col("hubs"))).cast("long")
@@ -86,7 +89,8 @@ def _through_hubs(nodes: DataFrame, known: DataFrame, k: int) -> DataFrame:
     asked = stored(asking.join(skipped, "node", "left").select(
         "node", "kind", (F.lit(k) + F.coalesce("skipped", F.lit(0))).alias("last")), "suggestions")
     # Nearly all nodes read the tops of the few lists, so these go to every task; only nodes that know many read on.
-    tops = asked.select("node", "kind", F.explode(F.sequence(F.lit(1).cast("long"), F.least("last", F.lit(TOP)))).alias("rank"))
+    tops = asked.repartition(tasks, "node").select(
+        "node", "kind", F.explode(F.sequence(F.lit(1).cast("long"), F.least("last", F.lit(TOP)))).alias("rank"))
     rest = asked.where(F.col("last") > TOP).select("node", "kind", F.explode(F.sequence(F.lit(TOP + 1).cast("long"), "last")).alias("rank"))
     found = tops.join(F.broadcast(lists.where(F.col("rank") <= TOP)), ["kind", "rank"]).select("node", "suggestion", "shared")
     return found.union(rest.join(lists.where(F.col("rank") > TOP), ["kind", "rank"]).select("node", "suggestion", "shared"))

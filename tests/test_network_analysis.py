@@ -172,6 +172,20 @@ def test_candidates_are_dealt_by_their_number(spark, monkeypatch, capsys, top):
     assert dealt and all(int(n) > 6 for n in dealt)
 
 
+def test_candidates_are_made_in_tasks_of_a_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(suggestions, "MADE", 50)
+    # Four hubs linked to everyone, and a ring: 40 nodes with six links each, so 40 * 36 pairs.
+    pairs = {(h, n) for h in range(4) for n in range(10, 50)} | {(n, n + 1) for n in range(10, 49)} | {(10, 49)}
+    found = suggestions.suggest_links(_links(spark, pairs))
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    paired = re.findall(r"hashpartitioning\(node#\d+L?, _block#\d+L?, (\d+)\)", plan)
+    assert paired and all(int(n) > 40 * 36 // 50 for n in paired)
+    # Each of the 44 nodes reads ten places of its list at least.
+    assert any(int(n) > 44 * 10 // 50 for n in re.findall(r"hashpartitioning\(node#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan))
+
+
 def test_no_suggestions_without_links(spark):
     assert suggestions.suggest_links(spark.createDataFrame([], "lo long, hi long")).isEmpty()
 
