@@ -119,9 +119,11 @@ def typed_tweets(feed: DataFrame) -> DataFrame:
     last = F.get("f", TEXT_FIELD)
     text = F.when(F.size("f") == MIN_FIELDS, F.substr(last, F.lit(1), F.length(last) - 1)).otherwise(last)
     digits = lambda i, kind: F.when(F.get("f", i).rlike(r"^[0-9]+\z"), F.get("f", i).try_cast(kind))
-    tweet_id, retweets, created = digits(0, "long"), digits(5, "int"), created_at("f")
-    good = (F.size("f") >= MIN_FIELDS) & tweet_id.isNotNull() & retweets.isNotNull() & created.isNotNull()
-    tweet = F.struct(tweet_id.alias("tweet_id"), created.alias("created_at"), _unquoted(F.get("f", USER_FIELD)).alias("user"),
+    # These have a projection of their own, as the record and the test of it would each work them out anew.
+    rows = rows.select("msg_id", "line", "f", digits(0, "long").alias("tweet_id"), created_at("f").alias("created_at"),
+                       digits(5, "int").alias("retweets"), text.alias("text"))
+    good = (F.size("f") >= MIN_FIELDS) & F.expr("tweet_id IS NOT NULL AND retweets IS NOT NULL AND created_at IS NOT NULL")
+    tweet = F.struct("tweet_id", "created_at", _unquoted(F.get("f", USER_FIELD)).alias("user"),
                      _unquoted(F.get("f", 3)).alias("lang"), _unquoted(F.get("f", 4)).alias("place"),
-                     retweets.alias("retweets"), _unquoted(text).alias("text"))
+                     "retweets", _unquoted(F.col("text")).alias("text"))
     return rows.select("msg_id", "line", F.when(good, tweet).alias("tweet"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmine.operators import sketches, social
 from sparkmine.plans import tweets
 from sparkmine.sources.sinks import write_table
-from sparkmine.sources.tweets import feed_text, feed_user, feed_user_text, scan_quoted_feed, scan_retweets
+from sparkmine.sources.tweets import feed_text, feed_user, feed_user_text, scan_quoted_feed, scan_retweets, typed_tweets
 from sparkmine.streaming import feed
 
 
@@ -164,3 +164,23 @@ def test_texts_are_cut_once(spark, tmp_path, monkeypatch, capsys, job):
     costly = ("split(", "regexp_replace(", "regexp_extract_all(")
     assert any(name in line for line in plan for name in costly)
     assert not any(name in line for line in plan if "Filter " in line for name in costly)
+
+
+def test_clean_tweets_parses_each_field_once_and_keeps_odd_rows(spark, tmp_path, monkeypatch, capsys):
+    # Made-up deliveries: a repeated tweet, quoted fields, an empty text, an eighth field, a bad date and id, and no line.
+    lines = {5: '7,2026-01-02 03:04:05,"a ""b""",en,,3,"x, y"', 4: "7,2026-01-02 03:04:05,ann,en,Rome,4,first", 6: "8,2026-01-02 03:04:05,bo,,,0,",
+             7: "9,2026-01-02 03:04:05,cy,en,,1,text,more", 8: "1,2026-02-30 03:04:05,dee,en,,1,text", 9: "x,2026-01-02 03:04:05,dee,en,,1,text", 10: None,
+             11: '10,2026-01-02 03:04:05,"a ""b""",en,,3,"x, y"'}
+    spark.createDataFrame([*lines.items()], "msg_id long, line string").write.parquet(f"{tmp_path}/tweet_feed.parquet")
+    written = {}
+    monkeypatch.setattr(tweets, "write_table", lambda df, path: (written.update({path.rpartition("/")[2]: df}), write_table(df, path)))
+    got = tweets.clean_tweets(spark, str(tmp_path)).select("tweet_id", "user", "lang", "place", "retweets", "text", "msg_id")
+    assert sorted(map(tuple, got.collect())) == [
+        (7, "ann", "en", "Rome", 4, "first", 4), (8, "bo", "", "", 0, "", 6), (9, "cy", "en", "", 1, "text", 7), (10, 'a "b"', "en", "", 3, "x, y", 11)]
+    assert sorted(map(tuple, written["quarantine"].collect())) == [(i, lines[i]) for i in (8, 9, 10)]
+    capsys.readouterr()
+    written["quarantine"].explain()
+    assert "tweet:struct<tweet_id:bigint>" in capsys.readouterr().out
+    typed_tweets(spark.read.parquet(f"{tmp_path}/tweet_feed.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("gettimestamp(") == 1 and plan.count("try_cast(") == 2
