@@ -119,13 +119,14 @@ def _surroundings(text: Column, span: Column) -> Column:
 def telling_terms(found: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Pairs (``key``, ``term``): the documents in which a term stands that gives personal data away.
 
+    Unless there are very many such terms, each pair comes with the ``text`` that holds the term.
     ``found`` has ``row``, a number for each row of ``docs``, ``entity`` and ``near``, the words around each
     piece of personal data.
     """
     pairs = (found.select("row", "entity", F.explode("near").alias("term")).distinct()
              .groupBy("entity", "term").agg(F.count("*").alias("together")).checkpoint())
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}@]+"))
-    holders = docs.select(key, F.explode(words).alias("term"))
+    holders = docs.select(key, text, F.explode(words).alias("term"))
     with_term = holders.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = found.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = docs.count()
@@ -135,8 +136,9 @@ def telling_terms(found: DataFrame, docs: DataFrame, key: str, text: str) -> Dat
                       & (F.log2(told * total / F.col("with_entity")) >= MIN_BITS_TOLD))
                .select("term").distinct().checkpoint())
     # Few terms go to every task, so that no other word of any document is shuffled; many are joined.
-    few = telling.count() <= FEW_TERMS
-    return holders.join(F.broadcast(telling) if few else telling, "term", "left_semi")
+    if telling.count() <= FEW_TERMS:
+        return holders.join(F.broadcast(telling), "term", "left_semi")
+    return holders.drop(text).join(telling, "term", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,12 +157,18 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         _surroundings(F.col("text"), s).alias("near"))).alias("spans")).checkpoint()
     found = (spans.select(F.monotonically_increasing_id().alias("row"), "spans")
              .select("row", F.explode("spans").alias("s")).select("row", "s.entity", "s.near"))
-    terms = telling_terms(found, docs, key, "text").groupBy(key).agg(F.collect_set("term").alias("terms"))
+    terms = telling_terms(found, docs, key, "text")
+    repeats = _repeats(spans, key)
+    if "text" in terms.columns and not repeats:
+        # Only the few texts that hold a term are shuffled.
+        marked = terms.groupBy(key, "text").agg(F.collect_set("term").alias("terms")).withColumn("text_hash", F.xxhash64("text"))
+    else:
+        # Texts with the same key share their terms.
+        marked = docs.withColumn("text_hash", F.xxhash64("text"))
+        marked = marked.dropDuplicates([key, "text_hash"]) if repeats else marked
+        marked = marked.join(terms.groupBy(key).agg(F.collect_set("term").alias("terms")), key)
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}@])"))
-    marked = docs.withColumn("text_hash", F.xxhash64("text"))
-    marked = marked.dropDuplicates([key, "text_hash"]) if _repeats(spans, key) else marked
-    marked = marked.join(terms, key).select(
-        key, "text_hash", _spans(F.col("text"), len(PATTERNS), pattern).alias("more"))
+    marked = marked.select(key, "text_hash", _spans(F.col("text"), len(PATTERNS), pattern).alias("more"))
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     return spans.join(marked, [key, "text_hash"], "left").select(key, "text_hash", F.concat(
         F.transform("spans", place),

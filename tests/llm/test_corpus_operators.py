@@ -153,6 +153,21 @@ def test_a_name_beside_an_address_in_a_single_text_is_masked(spark):
     assert [r.text for r in masked] == ["write to <TERM> at <EMAIL> today", "write to us at noon today"]
 
 
+def test_texts_are_not_joined_by_key_to_find_terms_unless_keys_repeat(spark, capsys):
+    # A made-up name, in one place spelled with a long s, and a made-up address.
+    texts = [(0, "write to smithx at sx@host.org today"), (1, "\u017fmithx is out"), (None, "ask smithx at sx@host.org"), *[(i, "write to us at noon today") for i in range(2, 200)]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    terms = lambda df: sorted((r.doc_id, s.start, s.end) for r in df.where("doc_id < 2").collect() for s in r.spans if sanitising.KINDS[s.kind] == "term")
+    found = sanitising.find_personal_data(docs)
+    assert terms(found) == [(0, 9, 15)] and [s.kind for s in found.where("doc_id IS NULL").first().spans] == [0]
+    capsys.readouterr()
+    found.explain()
+    assert "Inner" not in capsys.readouterr().out
+    # Texts with one key share their terms, in any spelling.
+    again = sanitising.find_personal_data(docs.withColumn("doc_id", F.expr("if(doc_id = 1, 0, doc_id)")))
+    assert terms(again) == [(0, 0, 6), (0, 9, 15)]
+
+
 def test_a_word_often_beside_an_address_in_one_text_is_no_telling_term(spark):
     # A made-up address.
     texts = [" ".join(f"gateway 10.1.2.3 {a}{b}x" for a in "abcdefgh" for b in "abcdefgh")]
